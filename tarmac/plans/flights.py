@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import cleaning, profile, rankings, sketches, versions
-from tarmac.plans.common import CLEAN_PREDICATE_SQL, CLEANED_SQL, cleaned
+from tarmac.plans.common import CLEAN_PREDICATE_SQL, CLEANED_SQL, TRIPS_SQL, cleaned
 from tarmac.schema import FLIGHT_NAMES, REPORT_NAMES
 from tarmac.session import job_dir
 from tarmac.sources.tables import period_extract as _period, read_flights
@@ -50,15 +50,7 @@ def trip_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.trip_table(cleaned(spark, tables_dir))
 
 
-TRIP_TABLE_SQL = f"""
-SELECT DAY_OF_WEEK, FL_DATE, OP_UNIQUE_CARRIER, ORIGIN_AIRPORT_ID, ORIGIN AS src,
-       ORIGIN_STATE_ABR AS state_src, DEST_AIRPORT_ID, DEST AS dst, DEST_STATE_ABR AS state_dst,
-       ARR_DELAY, AIR_TIME, DISTANCE, CARRIER_DELAY, NAS_DELAY, WEATHER_DELAY, SECURITY_DELAY,
-       LATE_AIRCRAFT_DELAY, DEP_DELAY_NEW AS delay,
-       split_part(ORIGIN_CITY_NAME, ',', 1) AS city_src, split_part(DEST_CITY_NAME, ',', 1) AS city_dst,
-       'USA' AS Country
-FROM ontime WHERE {CLEAN_PREDICATE_SQL}
-"""
+TRIP_TABLE_SQL = TRIPS_SQL
 
 
 def carrier_delay_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
