@@ -26,8 +26,9 @@ from tarmac.schema import REPORT_COLUMNS, REPORT_NAMES
 
 N_FIELDS = len(REPORT_COLUMNS)
 
-# One field followed by its comma: a quoted field without inner quotes, or bare text without commas or quotes.
-FIELD_PATTERN = r'("[^"]*"|[^,"]*),'
+# One field followed by its comma: group 1 is the text of a quoted field (no inner quotes),
+# group 2 the text of a bare field (no commas or quotes).
+FIELD_PATTERN = r'(?:"([^"]*)"|([^,"]*)),'
 # A whole data line: 35 such fields and nothing after the last comma (the empty 36th field).
 LINE_PATTERN = r'^(?:"[^"]*",|[^,"]*,){%d}$' % N_FIELDS
 
@@ -75,15 +76,14 @@ def parse_lines(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
     classified = classify_lines(lines, file_col)
     is_data = F.col("kind") == "data"
     shape_ok = F.col("line").rlike(LINE_PATTERN)
-    raw = F.regexp_extract_all(F.col("line"), F.lit(FIELD_PATTERN), 1)
-    with_fields = classified.withColumn("_shape", is_data & shape_ok).withColumn(
-        "_f", F.when(F.col("_shape"), raw)
-    )
+    with_fields = classified.withColumn("_shape", is_data & shape_ok)
+    quoted = F.when(F.col("_shape"), F.regexp_extract_all(F.col("line"), F.lit(FIELD_PATTERN), 1))
+    bare = F.when(F.col("_shape"), F.regexp_extract_all(F.col("line"), F.lit(FIELD_PATTERN), 2))
+    with_fields = with_fields.withColumn("_q", quoted).withColumn("_b", bare)
     texts = []
     for i in range(N_FIELDS):
-        field = F.col("_f")[i]
-        unquoted = F.regexp_replace(field, r'^"(.*)"$', "$1")
-        texts.append(F.when(unquoted != "", unquoted).alias(f"_t{i}"))
+        text = F.concat_ws("", F.col("_q")[i], F.col("_b")[i])
+        texts.append(F.when(F.col("_shape") & (text != ""), text).alias(f"_t{i}"))
     with_text = with_fields.select("*", *texts)
     typed = [convert_field(F.col(f"_t{i}"), dtype).alias(name) for i, (name, dtype) in enumerate(REPORT_COLUMNS)]
     converted = with_text.select("*", *typed)

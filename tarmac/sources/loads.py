@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.cleaning import clean_flights, cleaning_counts
 from tarmac.operators.profile import describe_columns
-from tarmac.schema import REPORT_NAMES
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from tarmac.schema import REPORT_NAMES, REPORT_SCHEMA
 from tarmac.sources import archives as zips
 from tarmac.sources.extract_text import load_audit, loaded_rows, parse_lines, rejected_lines
 
@@ -28,17 +30,27 @@ MANIFEST = "_committed"
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        df = spark.read.parquet(path)
     except Exception:  # nothing written yet
         return None
+    return df
+
 
+def committed(spark: SparkSession, table_dir: str, name: str, file_col: str, columns: list[str],
+              schema: StructType | None = None) -> DataFrame:
+    """Rows of output ``name`` that belong to committed load runs, as ``columns``.
 
-def committed(spark: SparkSession, table_dir: str, name: str, file_col: str, columns: list[str]) -> DataFrame:
-    """Rows of output ``name`` that belong to committed load runs, as ``columns``."""
+    A partitioned output to which no run has written a row has no files yet;
+    it reads as an empty table of ``schema``.
+    """
     manifest = _read_or_none(spark, f"{table_dir}/{MANIFEST}")
-    df = _read_or_none(spark, f"{table_dir}/{name}")
-    if manifest is None or df is None:
+    if manifest is None:
         raise FileNotFoundError(f"no committed load under {table_dir}")
+    df = _read_or_none(spark, f"{table_dir}/{name}")
+    if df is None:
+        if schema is None:
+            raise FileNotFoundError(f"no {name} under {table_dir}")
+        return spark.createDataFrame([], schema).select(*columns)
     keys = manifest.select(F.col("file").alias(file_col), "load_id")
     return df.join(keys, [file_col, "load_id"], "left_semi").select(*columns)
 
@@ -61,6 +73,9 @@ def _commit(files: DataFrame, table_dir: str, file_col: str, load_id: str) -> No
 
 
 FLIGHT_OUTPUT = REPORT_NAMES + ["source_file", "line_no"]
+FLIGHT_OUTPUT_SCHEMA = StructType(
+    REPORT_SCHEMA.fields + [StructField("source_file", StringType()), StructField("line_no", LongType())]
+)
 QUARANTINE_OUTPUT = ["file_name", "line_no", "line"]
 AUDIT_OUTPUT = ["file_name", "received_at", "lines", "header_lines", "empty_lines", "loaded", "rejected"]
 
@@ -90,7 +105,7 @@ def load_extract_files(spark: SparkSession, lines: DataFrame, table_dir: str, lo
 
 
 def loaded_flights(spark: SparkSession, table_dir: str) -> DataFrame:
-    return committed(spark, table_dir, "flights", "source_file", FLIGHT_OUTPUT)
+    return committed(spark, table_dir, "flights", "source_file", FLIGHT_OUTPUT, FLIGHT_OUTPUT_SCHEMA)
 
 
 def quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -122,6 +137,11 @@ def load_and_clean(spark: SparkSession, lines: DataFrame, table_dir: str) -> Dat
 
 
 ARCHIVE_FLIGHT_OUTPUT = REPORT_NAMES + ["archive_name", "member", "line_no"]
+ARCHIVE_FLIGHT_OUTPUT_SCHEMA = StructType(
+    REPORT_SCHEMA.fields
+    + [StructField("archive_name", StringType()), StructField("member", StringType()),
+       StructField("line_no", LongType())]
+)
 ARCHIVE_QUARANTINE_OUTPUT = ["archive_name", "member", "line_no", "line"]
 ARCHIVE_AUDIT_OUTPUT = ["archive_name", "opened", "member", "loaded", "rejected"]
 
@@ -169,7 +189,7 @@ def load_archives(spark: SparkSession, archives: DataFrame, table_dir: str, load
 
 
 def archive_flights(spark: SparkSession, table_dir: str) -> DataFrame:
-    return committed(spark, table_dir, "flights", "archive_name", ARCHIVE_FLIGHT_OUTPUT)
+    return committed(spark, table_dir, "flights", "archive_name", ARCHIVE_FLIGHT_OUTPUT, ARCHIVE_FLIGHT_OUTPUT_SCHEMA)
 
 
 def archive_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
