@@ -1,14 +1,12 @@
 """Column profiles of a flight table: summary statistics and pairwise correlation.
 
-Both profiles are a single global aggregate over one scan: every statistic of
-every column is a separate aggregate expression, so Spark computes them all in
-one pass with partial aggregates per task and a one-row final merge.
+Both profiles read the table once and unpivot it into one record per column
+(or column pair) per row, then aggregate by column name; partial aggregation
+leaves a handful of rows per task, so the shuffle is tiny whatever the table size.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,47 +23,56 @@ def describe_columns(df: DataFrame, columns: list[str] = REPORT_NAMES) -> DataFr
     number, so it makes the mean, deviation and maximum NaN.  Text columns fill
     ``text_min``/``text_max`` by byte order; date columns give them as
     ``yyyy-mm-dd``.  A column without values has ``value_count`` 0 and nulls.
+
+    The columns are unpivoted into ``(column_name, value)`` rows, one stream
+    for numbers and one for text, and each is aggregated by column name: a
+    handful of small aggregates per row instead of one very wide aggregate,
+    which keeps the generated code compact.  Partial aggregation collapses the
+    unpivoted rows inside each task, so only one row per column is shuffled.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = []
-    rows = []
+    numeric = [c for c in columns if isinstance(types[c], _NUMERIC)]
+    textual = [c for c in columns if c not in numeric]
+
+    def as_text(name: str):
+        if isinstance(types[name], (T.DateType, T.TimestampType)):
+            return F.date_format(F.col(name), "yyyy-MM-dd")
+        return F.col(name).cast("string")
+
     null_d = F.lit(None).cast("double")
     null_s = F.lit(None).cast("string")
-    for i, name in enumerate(columns):
-        c = F.col(name)
-        dtype = types[name]
-        aggs.append(F.count(c).alias(f"n{i}"))
-        if isinstance(dtype, _NUMERIC):
-            x = c.cast("double")
-            aggs += [
-                F.avg(x).alias(f"mean{i}"),
-                F.stddev_samp(x).alias(f"sd{i}"),
-                F.min(x).alias(f"lo{i}"),
-                F.max(x).alias(f"hi{i}"),
-            ]
-            rows.append((name, i, F.col(f"mean{i}"), F.col(f"sd{i}"), F.col(f"lo{i}"), F.col(f"hi{i}"), null_s, null_s))
-        else:
-            if isinstance(dtype, (T.DateType, T.TimestampType)):
-                lo, hi = F.date_format(F.min(c), "yyyy-MM-dd"), F.date_format(F.max(c), "yyyy-MM-dd")
-            else:
-                lo, hi = F.min(c.cast("string")), F.max(c.cast("string"))
-            aggs += [lo.alias(f"tlo{i}"), hi.alias(f"thi{i}")]
-            rows.append((name, i, null_d, null_d, null_d, null_d, F.col(f"tlo{i}"), F.col(f"thi{i}")))
-    summary = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(f"n{i}").cast("bigint").alias("value_count"),
-            mean.alias("mean"),
-            sd.alias("stddev"),
-            lo.alias("min_value"),
-            hi.alias("max_value"),
-            tlo.alias("text_min"),
-            thi.alias("text_max"),
+    parts = []
+    if numeric:
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in numeric])
+        nums = df.select(F.inline(pairs)).groupBy("column_name").agg(
+            F.count("v").alias("value_count"),
+            F.avg("v").alias("mean"),
+            F.stddev_samp("v").alias("stddev"),
+            F.min("v").alias("min_value"),
+            F.max("v").alias("max_value"),
+        )
+        parts.append(nums.select("*", null_s.alias("text_min"), null_s.alias("text_max")))
+    if textual:
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), as_text(c).alias("t")) for c in textual])
+        texts = df.select(F.inline(pairs)).groupBy("column_name").agg(
+            F.count("t").alias("value_count"), F.min("t").alias("text_min"), F.max("t").alias("text_max")
+        )
+        parts.append(
+            texts.select(
+                "column_name", "value_count", null_d.alias("mean"), null_d.alias("stddev"),
+                null_d.alias("min_value"), null_d.alias("max_value"), "text_min", "text_max",
+            )
         )
-        for name, i, mean, sd, lo, hi, tlo, thi in rows
-    ]
-    return summary.select(F.inline(F.array(*structs)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    # Every requested column gets a row, also when the table has no rows at all.
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(out, "column_name", "left").select(
+        "column_name",
+        F.coalesce(F.col("value_count"), F.lit(0)).cast("bigint").alias("value_count"),
+        "mean", "stddev", "min_value", "max_value", "text_min", "text_max",
+    )
 
 
 def correlation_matrix(df: DataFrame, columns: list[str] = MODEL_NUMERIC_COLUMNS) -> DataFrame:
@@ -74,29 +81,30 @@ def correlation_matrix(df: DataFrame, columns: list[str] = MODEL_NUMERIC_COLUMNS
     Each pair uses the rows where both values are non-null.  ``r`` is null with
     fewer than two such rows or when either column is constant over them; the
     diagonal is 1 or null and ``r(a, b) = r(b, a)`` exactly, since each
-    unordered pair is computed once.  Uses co-moment aggregates
-    (``regr_sxy``/``regr_sxx``/``regr_syy``), which never divide by zero.
+    unordered pair is computed once and mirrored.  Rows are unpivoted into one
+    ``(a, b, x, y)`` record per unordered pair and grouped by pair with
+    co-moment aggregates (``regr_sxy``/``regr_sxx``/``regr_syy``), which never
+    divide by zero; partial aggregation leaves one row per pair and task.
     """
-    aggs = []
-    for i, a in enumerate(columns):
-        x = F.col(a).cast("double")
-        aggs.append(F.regr_sxx(x, x).alias(f"v{i}"))
-    for i, j in combinations(range(len(columns)), 2):
-        x, y = F.col(columns[i]).cast("double"), F.col(columns[j]).cast("double")
-        aggs += [
-            F.regr_sxy(y, x).alias(f"sxy{i}_{j}"),
-            F.regr_sxx(y, x).alias(f"sxx{i}_{j}"),
-            F.regr_syy(y, x).alias(f"syy{i}_{j}"),
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    records = F.array(
+        *[
+            F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                     F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+            for a, b in pairs
         ]
-    summary = df.agg(*aggs)
-    structs = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            if i == j:
-                r = F.when(F.col(f"v{i}") > 0, F.lit(1.0))
-            else:
-                p, q = min(i, j), max(i, j)
-                sxx, syy, sxy = F.col(f"sxx{p}_{q}"), F.col(f"syy{p}_{q}"), F.col(f"sxy{p}_{q}")
-                r = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-            structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.cast("double").alias("r")))
-    return summary.select(F.inline(F.array(*structs)))
+    )
+    moments = df.select(F.inline(records)).groupBy("a", "b").agg(
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy")
+    )
+    r = F.when(
+        F.col("a") == F.col("b"), F.when(F.col("sxx") > 0, F.lit(1.0))
+    ).otherwise(F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+    upper = moments.select("a", "b", r.cast("double").alias("r"))
+    mirrored = upper.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "r")
+    everything = upper.unionByName(mirrored)
+    # Every ordered pair gets a row, also when the table has no rows at all.
+    grid = df.sparkSession.createDataFrame([(a, b) for a in columns for b in columns], "a string, b string")
+    return grid.join(everything, ["a", "b"], "left").select(
+        F.col("a").alias("col_a"), F.col("b").alias("col_b"), "r"
+    )

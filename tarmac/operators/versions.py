@@ -13,16 +13,22 @@ from pyspark.sql import functions as F
 from tarmac.schema import FLIGHT_KEY
 
 
-def latest_versions(flights: DataFrame, key: list[str] = FLIGHT_KEY, version: str = "loaded_at") -> DataFrame:
+def latest_versions(
+    flights: DataFrame, key: list[str] = FLIGHT_KEY, version: str = "loaded_at", spread: bool = True
+) -> DataFrame:
     """One row per flight: the row with the greatest ``loaded_at``.
 
     Rows of one flight with equal ``loaded_at`` are identical, so any of them is
-    returned.  Planned as ``row_number() = 1``: Spark adds a partial
-    ``WindowGroupLimit`` before the shuffle, so repeats and older versions are
-    dropped map-side and only one row per flight and task crosses the network.
+    returned.  Rows are hash-partitioned by the flight key once and the
+    ``row_number() = 1`` window runs inside each partition.  Revisions and
+    repeats are a few percent of deliveries, so a map-side group limit would
+    sort every row to drop almost none; a flight key holds a handful of rows,
+    so the partitioning cannot be skewed.  Pass ``spread=False`` when the input
+    is already partitioned by a function of the key.
     """
     w = Window.partitionBy(*key).orderBy(F.col(version).desc())
-    return flights.withColumn("_v", F.row_number().over(w)).where("_v = 1").drop("_v")
+    rows = flights.repartition(*key) if spread else flights
+    return rows.withColumn("_v", F.row_number().over(w)).where("_v = 1").drop("_v")
 
 
 def revision_audit(flights: DataFrame, key: list[str] = FLIGHT_KEY) -> DataFrame:
@@ -94,7 +100,11 @@ def merge_latest(
         combined = existing.unionByName(incoming.select(*columns, "key_bucket"))
     else:
         combined = incoming.select(*columns, "key_bucket")
-    merged = latest_versions(combined, key)
+    # One shuffle by bucket: the bucket is a function of the key, so the
+    # per-flight window runs on this partitioning, and each bucket is written
+    # by one task as one file.  Size ``buckets`` so a bucket is about one task's
+    # worth of data (thousands of buckets for a multi-terabyte table).
+    merged = latest_versions(combined.repartition(buckets, "key_bucket"), ["key_bucket", *key], spread=False)
     merged.write.mode("overwrite").partitionBy("key_bucket").parquet(staged_path)
     (
         spark.read.parquet(staged_path)

@@ -1,152 +1,133 @@
 """Streaming aggregates over the current version of each flight.
 
-Deliveries re-issue flights with corrected values, months late.  A per-flight
-state (``applyInPandasWithState``) remembers the ``loaded_at`` of the version
-currently counted and its contribution to the aggregate.  When a newer version
-arrives the operator emits the old contribution with a minus sign and the new
-one with a plus sign; older versions and exact repeats emit nothing.  Each
-micro-batch's deltas are summed per output group and written to a delta log
-partitioned by batch id, overwriting that batch's partition, so a re-executed
-batch replaces its own output.  The current result is the sum of the log.
-
-State holds one small row per flight and lives in Spark's checkpointed state
-store (use the RocksDB provider on clusters); flights are spread over the
-shuffle partitions by key, so a hot carrier or airport is not one task's work.
+Deliveries re-issue flights with corrected values, months after the flight.
+The stream keeps a *current-version table* (the latest ``loaded_at`` of every
+flight) partitioned by ``YEAR`` and ``MONTH`` of the flight date, and beside it
+aggregates partitioned the same way.  Each micro-batch:
+
+1. keeps the latest version per flight within the batch;
+2. reads the current rows of the months the batch touches (partition pruning),
+   unions them with the batch and keeps the latest version per flight;
+3. stages that merged month data under the batch id, then swaps it into the
+   current table with dynamic partition overwrite;
+4. recomputes the daily-origin aggregates and the per-carrier partial sums of
+   the touched months from the staged data and overwrites those partitions.
+
+Everything runs as Spark SQL in the JVM, and a batch's work is proportional to
+the months it touches, not to the whole history.  A newer version replaces an
+older one, never the reverse; exact repeats change nothing.  A batch executed
+again after a failure finds its staged data complete and only redoes the swap
+and the aggregates, so reprocessing never loses or double counts a flight.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tarmac.functions import causes_recorded
-from tarmac.schema import FLIGHT_KEY
-
-# Ship the state function to Python workers by value (workers need only pandas).
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-KEY_SCHEMA = "FL_DATE date, OP_UNIQUE_CARRIER string, OP_CARRIER_FL_NUM int, ORIGIN string"
-
-
-def _delta_function(names: list[str]):
-    def emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        latest = rows.loc[rows["loaded_at"].idxmax()]
-        version = pd.Timestamp(latest["loaded_at"]).value
-        new = [float(latest[n]) for n in names]
-        out = []
-        if state.exists:
-            old_version, *old = state.get
-            if version <= old_version:
-                return
-            out.append([-v for v in old])
-        out.append(new)
-        state.update(tuple([version] + new))
-        frame = pd.DataFrame(out, columns=names)
-        for i, k in enumerate(FLIGHT_KEY):
-            frame.insert(i, k, [key[i]] * len(frame))
-        yield frame
-
-    return emit
-
-
-def current_version_deltas(deliveries: DataFrame, contributions: dict[str, Column]) -> DataFrame:
-    """Signed contribution deltas per flight as newer versions arrive (streaming or batch input)."""
-    names = list(contributions)
-    slim = deliveries.select(*FLIGHT_KEY, "loaded_at", *[c.cast("double").alias(n) for n, c in contributions.items()])
-    out_schema = KEY_SCHEMA + "".join(f", {n} double" for n in names)
-    state_schema = "version long" + "".join(f", {n} double" for n in names)
-    return slim.groupBy(*FLIGHT_KEY).applyInPandasWithState(
-        _delta_function(names), out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+from tarmac.operators.versions import latest_versions
+
+PARTITIONS = ["YEAR", "MONTH"]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def _overwrite_partitions(df: DataFrame, path: str) -> None:
+    (
+        df.hint("rebalance", *PARTITIONS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*PARTITIONS)
+        .parquet(path)
+    )
+
+
+def daily_aggregates(current: DataFrame) -> DataFrame:
+    """Per day and origin: current flights, departed, delayed (DEP_DEL15 = 1) and total delay."""
+    return current.groupBy(*PARTITIONS, "FL_DATE", "ORIGIN").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count("DEP_DELAY").alias("departed"),
+        F.count_if(F.col("DEP_DEL15") == 1).cast("bigint").alias("delayed"),
+        F.coalesce(F.sum("DEP_DELAY_NEW"), F.lit(0.0)).alias("total_delay"),
+    )
+
+
+def carrier_partials(current: DataFrame) -> DataFrame:
+    """Per month and carrier, over current versions kept by cleaning: delay sum, values and flights."""
+    kept = current.where(causes_recorded())
+    return kept.groupBy(*PARTITIONS, "OP_UNIQUE_CARRIER").agg(
+        F.sum("DEP_DELAY_NEW").alias("total_delay"),
+        F.count(F.lit(1)).alias("flights"),
     )
 
 
-def run_delta_stream(
+def apply_batch(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Merge one delivery batch into the current table and refresh the touched months' aggregates."""
+    staged = f"{out_dir}/_staged/batch_id={batch_id}"
+    if not _exists(spark, f"{staged}/_SUCCESS"):
+        incoming = latest_versions(batch)
+        columns = incoming.columns
+        if _exists(spark, f"{out_dir}/current"):
+            months = incoming.select(*PARTITIONS).distinct()
+            current = spark.read.parquet(f"{out_dir}/current").join(months, PARTITIONS, "left_semi")
+            combined = current.select(*columns).unionByName(incoming)
+        else:
+            combined = incoming
+        # Rebalance by month before writing: adaptive execution merges small
+        # month slices into one file and splits a month too large for one task.
+        merged = latest_versions(combined).hint("rebalance", *PARTITIONS)
+        merged.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(staged)
+    merged = spark.read.parquet(staged)
+    _overwrite_partitions(merged, f"{out_dir}/current")
+    _overwrite_partitions(daily_aggregates(merged), f"{out_dir}/daily")
+    _overwrite_partitions(carrier_partials(merged), f"{out_dir}/carrier")
+
+
+def run_current_version_stream(
+    spark: SparkSession,
     deliveries: DataFrame,
-    contributions: dict[str, Column],
-    group_by: list[str],
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream that appends per-batch delta sums to ``out_dir/deltas``."""
-    deltas = current_version_deltas(deliveries, contributions)
-    names = list(contributions)
+    """Start the stream that keeps the current-version table and its aggregates under ``out_dir``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy(*group_by).agg(*[F.sum(n).alias(n) for n in names])
-        summed.write.mode("overwrite").parquet(f"{out_dir}/deltas/batch_id={batch_id}")
+        apply_batch(spark, batch, out_dir, batch_id)
 
-    writer = deltas.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    writer = deliveries.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def summed_deltas(spark: SparkSession, out_dir: str, group_by: list[str], names: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/deltas").groupBy(*group_by).agg(*[F.sum(n).alias(n) for n in names])
-
-
-DAILY_NAMES = ["flights", "departed", "delayed", "total_delay"]
-CARRIER_NAMES = ["flights", "total_delay", "delay_values"]
-
-
-def daily_contributions() -> dict[str, Column]:
-    """Contributions of a flight version to the daily per-origin counts."""
-    return {
-        "flights": F.lit(1.0),
-        "departed": F.when(F.col("DEP_DELAY").isNotNull(), 1.0).otherwise(0.0),
-        "delayed": F.when(F.col("DEP_DEL15") == 1, 1.0).otherwise(0.0),
-        "total_delay": F.coalesce(F.col("DEP_DELAY_NEW"), F.lit(0.0)),
-    }
-
-
-def carrier_contributions() -> dict[str, Column]:
-    """Contributions of a flight version to per-carrier totals: only versions kept by cleaning count."""
-    kept = causes_recorded()
-    return {
-        "flights": F.when(kept, 1.0).otherwise(0.0),
-        "total_delay": F.when(kept, F.coalesce(F.col("DEP_DELAY_NEW"), F.lit(0.0))).otherwise(0.0),
-        "delay_values": F.when(kept & F.col("DEP_DELAY_NEW").isNotNull(), 1.0).otherwise(0.0),
-    }
-
-
-def run_daily_origin_delays(deliveries: DataFrame, out_dir: str, checkpoint_dir: str,
-                            available_now: bool = True) -> StreamingQuery:
-    """Per day and origin: current flights, departed, delayed and total delay, as deliveries stream in."""
-    return run_delta_stream(deliveries, daily_contributions(), ["FL_DATE", "ORIGIN"], out_dir, checkpoint_dir,
-                            available_now)
+def current_flights(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current version of every flight delivered so far."""
+    return spark.read.parquet(f"{out_dir}/current")
 
 
 def daily_origin_delays(spark: SparkSession, out_dir: str) -> DataFrame:
-    sums = summed_deltas(spark, out_dir, ["FL_DATE", "ORIGIN"], DAILY_NAMES)
-    return sums.where(F.col("flights") > 0).select(
+    """Per (FL_DATE, ORIGIN): flights, departed, delayed and total delay over current versions."""
+    return spark.read.parquet(f"{out_dir}/daily").select(
         "FL_DATE",
         "ORIGIN",
         F.col("flights").cast("bigint"),
         F.col("departed").cast("bigint"),
         F.col("delayed").cast("bigint"),
-        F.col("total_delay"),
+        "total_delay",
     )
 
 
-def run_carrier_delay_totals(deliveries: DataFrame, out_dir: str, checkpoint_dir: str,
-                             available_now: bool = True) -> StreamingQuery:
-    """Per carrier: delay total and flights over current versions kept by cleaning, as deliveries stream in."""
-    return run_delta_stream(deliveries, carrier_contributions(), ["OP_UNIQUE_CARRIER"], out_dir, checkpoint_dir,
-                            available_now)
-
-
 def carrier_delay_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    sums = summed_deltas(spark, out_dir, ["OP_UNIQUE_CARRIER"], CARRIER_NAMES)
-    return sums.where(F.col("flights") > 0).select(
-        "OP_UNIQUE_CARRIER",
-        F.when(F.col("delay_values") > 0, F.col("total_delay")).alias("total_delay"),
-        F.col("flights").cast("bigint"),
+    """Per carrier: total delay and flights over current versions kept by cleaning."""
+    partials = spark.read.parquet(f"{out_dir}/carrier")
+    return partials.groupBy("OP_UNIQUE_CARRIER").agg(
+        F.sum("total_delay").alias("total_delay"),
+        F.sum("flights").cast("bigint").alias("flights"),
     )

@@ -38,6 +38,21 @@ def _current(flights):
     return versions.latest_versions(flights)
 
 
+def _expected_daily(flights):
+    return _current(flights).groupBy("FL_DATE", "ORIGIN").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count("DEP_DELAY").alias("departed"),
+        F.count_if(F.col("DEP_DEL15") == 1).cast("bigint").alias("delayed"),
+        F.coalesce(F.sum("DEP_DELAY_NEW"), F.lit(0.0)).alias("total_delay"),
+    )
+
+
+def _expected_carrier(flights):
+    return clean_flights(_current(flights)).groupBy("OP_UNIQUE_CARRIER").agg(
+        F.sum("DEP_DELAY_NEW").alias("total_delay"), F.count(F.lit(1)).alias("flights")
+    )
+
+
 def test_delay_streams_count_latest_versions_whatever_the_arrival_order(spark, tmp_path, small_dir):
     flights = read_flights(spark, small_dir)
     stamps = sorted(r[0] for r in flights.select("loaded_at").distinct().collect())
@@ -46,49 +61,49 @@ def test_delay_streams_count_latest_versions_whatever_the_arrival_order(spark, t
     newest, oldest = stamps[len(stamps) // 2 :], stamps[: len(stamps) // 2]
     flights.where(F.col("loaded_at").isin(newest)).repartition(3, "loaded_at").write.parquet(f"{landing}/1")
     schema = flights.schema
-    daily_out, carrier_out = str(tmp_path / "daily"), str(tmp_path / "carrier")
-    current_versions.run_daily_origin_delays(
-        _stream(spark, f"{landing}/*", schema), daily_out, str(tmp_path / "c1")).awaitTermination()
-    current_versions.run_carrier_delay_totals(
-        _stream(spark, f"{landing}/*", schema), carrier_out, str(tmp_path / "c2")).awaitTermination()
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    current_versions.run_current_version_stream(spark, _stream(spark, f"{landing}/*", schema), out, ckpt).awaitTermination()
     flights.where(F.col("loaded_at").isin(oldest)).repartition(3, "loaded_at").write.parquet(f"{landing}/2")
     flights.where(F.col("loaded_at").isin(newest[:2])).write.parquet(f"{landing}/3")  # a repeated delivery
-    current_versions.run_daily_origin_delays(
-        _stream(spark, f"{landing}/*", schema, 2), daily_out, str(tmp_path / "c1")).awaitTermination()
-    current_versions.run_carrier_delay_totals(
-        _stream(spark, f"{landing}/*", schema, 2), carrier_out, str(tmp_path / "c2")).awaitTermination()
+    current_versions.run_current_version_stream(
+        spark, _stream(spark, f"{landing}/*", schema, 2), out, ckpt).awaitTermination()
+    assert rows_of(current_versions.daily_origin_delays(spark, out)) == rows_of(_expected_daily(flights))
+    assert rows_of(current_versions.carrier_delay_totals(spark, out)) == rows_of(_expected_carrier(flights))
+    assert rows_of(current_versions.current_flights(spark, out).select(*flights.columns)) == rows_of(_current(flights))
 
-    cur = _current(flights)
-    daily = cur.groupBy("FL_DATE", "ORIGIN").agg(
-        F.count(F.lit(1)).alias("flights"),
-        F.count("DEP_DELAY").alias("departed"),
-        F.count_if(F.col("DEP_DEL15") == 1).cast("bigint").alias("delayed"),
-        F.coalesce(F.sum("DEP_DELAY_NEW"), F.lit(0.0)).alias("total_delay"),
-    )
-    assert rows_of(current_versions.daily_origin_delays(spark, daily_out)) == rows_of(daily)
-    carrier = clean_flights(cur).groupBy("OP_UNIQUE_CARRIER").agg(
-        F.sum("DEP_DELAY_NEW").alias("total_delay"), F.count(F.lit(1)).alias("flights")
-    )
-    assert rows_of(current_versions.carrier_delay_totals(spark, carrier_out)) == rows_of(carrier)
+
+def test_reexecuted_batch_changes_nothing(spark, tmp_path, small_dir):
+    flights = read_flights(spark, small_dir)
+    out = str(tmp_path / "out")
+    stamps = sorted(r[0] for r in flights.select("loaded_at").distinct().collect())
+    first = flights.where(F.col("loaded_at").isin(stamps[::2]))
+    second = flights.where(~F.col("loaded_at").isin(stamps[::2]))
+    current_versions.apply_batch(spark, first, out, 0)
+    current_versions.apply_batch(spark, second, out, 1)
+    # Batch 1 runs again, as after a failure before its commit: its staged merge is reused.
+    current_versions.apply_batch(spark, second, out, 1)
+    current_versions.apply_batch(spark, first, out, 2)
+    assert rows_of(current_versions.daily_origin_delays(spark, out)) == rows_of(_expected_daily(flights))
+    assert rows_of(current_versions.carrier_delay_totals(spark, out)) == rows_of(_expected_carrier(flights))
 
 
 def test_revised_flight_replaces_its_contribution(spark, tmp_path):
     import datetime as dt
 
     # Made-up deliveries of one flight: the revision removes its cause minutes.
-    schema = ("FL_DATE date, OP_UNIQUE_CARRIER string, OP_CARRIER_FL_NUM int, ORIGIN string, DEP_DELAY double, "
-              "DEP_DELAY_NEW double, DEP_DEL15 double, CARRIER_DELAY double, WEATHER_DELAY double, "
+    schema = ("YEAR int, MONTH int, FL_DATE date, OP_UNIQUE_CARRIER string, OP_CARRIER_FL_NUM int, ORIGIN string, "
+              "DEP_DELAY double, DEP_DELAY_NEW double, DEP_DEL15 double, CARRIER_DELAY double, WEATHER_DELAY double, "
               "NAS_DELAY double, SECURITY_DELAY double, LATE_AIRCRAFT_DELAY double, loaded_at timestamp")
     d = dt.date(2019, 1, 1)
-    first = (d, "AA", 1, "ATL", 30.0, 30.0, 1.0, 10.0, 0.0, 0.0, 0.0, 20.0, dt.datetime(2019, 2, 1))
-    second = (d, "AA", 1, "ATL", 30.0, 30.0, 1.0, None, None, None, None, None, dt.datetime(2019, 4, 1))
-    other = (d, "AA", 2, "ATL", 5.0, 5.0, 0.0, 1.0, 1.0, 1.0, 1.0, 1.0, dt.datetime(2019, 2, 1))
-    landing = str(tmp_path / "in")
-    spark.createDataFrame([first, other], schema).write.parquet(f"{landing}/1")
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    sch = spark.read.parquet(f"{landing}/1").schema
-    current_versions.run_carrier_delay_totals(_stream(spark, f"{landing}/*", sch), out, ckpt).awaitTermination()
-    assert [(r.total_delay, r.flights) for r in current_versions.carrier_delay_totals(spark, out).collect()] == [(35.0, 2)]
-    spark.createDataFrame([second, first], schema).write.parquet(f"{landing}/2")
-    current_versions.run_carrier_delay_totals(_stream(spark, f"{landing}/*", sch), out, ckpt).awaitTermination()
-    assert [(r.total_delay, r.flights) for r in current_versions.carrier_delay_totals(spark, out).collect()] == [(5.0, 1)]
+    first = (2019, 1, d, "AA", 1, "ATL", 30.0, 30.0, 1.0, 10.0, 0.0, 0.0, 0.0, 20.0, dt.datetime(2019, 2, 1))
+    second = (2019, 1, d, "AA", 1, "ATL", 30.0, 30.0, 1.0, None, None, None, None, None, dt.datetime(2019, 4, 1))
+    other = (2019, 1, d, "AA", 2, "ATL", 5.0, 5.0, 0.0, 1.0, 1.0, 1.0, 1.0, 1.0, dt.datetime(2019, 2, 1))
+    out = str(tmp_path / "out")
+    current_versions.apply_batch(spark, spark.createDataFrame([first, other], schema), out, 0)
+    got = [(r.total_delay, r.flights) for r in current_versions.carrier_delay_totals(spark, out).collect()]
+    assert got == [(35.0, 2)]
+    current_versions.apply_batch(spark, spark.createDataFrame([second, first], schema), out, 1)
+    got = [(r.total_delay, r.flights) for r in current_versions.carrier_delay_totals(spark, out).collect()]
+    assert got == [(5.0, 1)]
+    daily = current_versions.daily_origin_delays(spark, out).collect()
+    assert [(r.flights, r.delayed, r.total_delay) for r in daily] == [(2, 1, 35.0)]
