@@ -73,3 +73,38 @@ def top_routes(trip_counts: DataFrame, k: int = 20) -> DataFrame:
     order = [F.col("trips").desc(), F.col("src").asc(), F.col("dst").asc()]
     top = trip_counts.orderBy(*order).limit(k)
     return _numbered(top, order).select("rank", "src", "dst", "trips")
+
+
+def delay_cause_breakdown(cleaned: DataFrame, carrier: str = CARRIER) -> DataFrame:
+    """Minutes of delay by cause per carrier, with each cause's share of the carrier's cause minutes.
+
+    One row per (carrier, cause).  The five cause columns are unpivoted and
+    summed by (carrier, cause); the share divides by the carrier's total over
+    the five causes (null when that total is 0).
+    """
+    causes = {
+        "carrier": "CARRIER_DELAY",
+        "weather": "WEATHER_DELAY",
+        "nas": "NAS_DELAY",
+        "security": "SECURITY_DELAY",
+        "late_aircraft": "LATE_AIRCRAFT_DELAY",
+    }
+    records = F.array(*[F.struct(F.lit(k).alias("cause"), F.col(v).alias("m")) for k, v in causes.items()])
+    sums = cleaned.select(carrier, F.inline(records)).groupBy(carrier, "cause").agg(F.sum("m").alias("minutes"))
+    total = F.sum("minutes").over(Window.partitionBy(carrier))
+    return sums.select(carrier, "cause", "minutes", F.when(total != 0, F.col("minutes") / total).alias("share"))
+
+
+def origin_on_time_rate(current: DataFrame) -> DataFrame:
+    """Per year, month and origin: flights, departures and the share departing less than 15 minutes late.
+
+    Runs over current flight versions (all flights, not only cleaned ones, since
+    on-time flights carry no cause minutes).  ``on_time_rate`` is null when no
+    flight departed.
+    """
+    agg = current.groupBy("YEAR", "MONTH", "ORIGIN").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count("DEP_DELAY").alias("departed"),
+        F.count_if(F.col("DEP_DEL15") == 0).cast("bigint").alias("on_time"),
+    )
+    return agg.select("*", F.when(F.col("departed") > 0, F.col("on_time") / F.col("departed")).alias("on_time_rate"))

@@ -205,3 +205,37 @@ WHERE first.loaded_at = f.first_loaded_at AND last.loaded_at = f.last_loaded_at
 
 def approx_distinct_routes_per_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_distinct_routes(read_flights(spark, tables_dir))
+
+
+def delay_cause_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes of delay by cause per carrier over cleaned flights, with shares."""
+    return rankings.delay_cause_breakdown(cleaned(spark, tables_dir))
+
+
+DELAY_CAUSE_BREAKDOWN_SQL = f"""
+WITH c AS ({CLEANED_SQL}),
+s AS (
+  SELECT OP_UNIQUE_CARRIER, 'carrier' AS cause, sum(CARRIER_DELAY) AS minutes FROM c GROUP BY 1
+  UNION ALL SELECT OP_UNIQUE_CARRIER, 'weather', sum(WEATHER_DELAY) FROM c GROUP BY 1
+  UNION ALL SELECT OP_UNIQUE_CARRIER, 'nas', sum(NAS_DELAY) FROM c GROUP BY 1
+  UNION ALL SELECT OP_UNIQUE_CARRIER, 'security', sum(SECURITY_DELAY) FROM c GROUP BY 1
+  UNION ALL SELECT OP_UNIQUE_CARRIER, 'late_aircraft', sum(LATE_AIRCRAFT_DELAY) FROM c GROUP BY 1)
+SELECT OP_UNIQUE_CARRIER, cause, minutes,
+       CASE WHEN sum(minutes) OVER (PARTITION BY OP_UNIQUE_CARRIER) <> 0
+            THEN minutes / sum(minutes) OVER (PARTITION BY OP_UNIQUE_CARRIER) END AS share
+FROM s
+"""
+
+
+def origin_on_time_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly on-time departure rate per origin over the current version of every flight."""
+    return rankings.origin_on_time_rate(versions.latest_versions(read_flights(spark, tables_dir)))
+
+
+ORIGIN_ON_TIME_RATE_SQL = f"""
+SELECT YEAR, MONTH, ORIGIN, count(*)::BIGINT AS flights, count(DEP_DELAY)::BIGINT AS departed,
+       count(*) FILTER (WHERE DEP_DEL15 = 0)::BIGINT AS on_time,
+       CASE WHEN count(DEP_DELAY) > 0 THEN (count(*) FILTER (WHERE DEP_DEL15 = 0)) / count(DEP_DELAY) END
+         AS on_time_rate
+FROM ({UPSERT_FLIGHT_RECORDS_SQL}) GROUP BY YEAR, MONTH, ORIGIN
+"""

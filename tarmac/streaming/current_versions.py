@@ -39,10 +39,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def _overwrite_partitions(df: DataFrame, path: str) -> None:
+def _overwrite_partitions(df: DataFrame, path: str, rebalance: bool = True) -> None:
+    rows = df.hint("rebalance", *PARTITIONS) if rebalance else df
     (
-        df.hint("rebalance", *PARTITIONS)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
         .parquet(path)
@@ -72,20 +72,20 @@ def apply_batch(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: i
     """Merge one delivery batch into the current table and refresh the touched months' aggregates."""
     staged = f"{out_dir}/_staged/batch_id={batch_id}"
     if not _exists(spark, f"{staged}/_SUCCESS"):
-        incoming = latest_versions(batch)
-        columns = incoming.columns
+        columns = batch.columns
         if _exists(spark, f"{out_dir}/current"):
-            months = incoming.select(*PARTITIONS).distinct()
+            months = batch.select(*PARTITIONS).distinct()
             current = spark.read.parquet(f"{out_dir}/current").join(months, PARTITIONS, "left_semi")
-            combined = current.select(*columns).unionByName(incoming)
+            combined = current.select(*columns).unionByName(batch)
         else:
-            combined = incoming
+            combined = batch
         # Rebalance by month before writing: adaptive execution merges small
         # month slices into one file and splits a month too large for one task.
         merged = latest_versions(combined).hint("rebalance", *PARTITIONS)
         merged.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(staged)
     merged = spark.read.parquet(staged)
-    _overwrite_partitions(merged, f"{out_dir}/current")
+    # The staged files are already laid out by month: copy them without a shuffle.
+    _overwrite_partitions(merged, f"{out_dir}/current", rebalance=False)
     _overwrite_partitions(daily_aggregates(merged), f"{out_dir}/daily")
     _overwrite_partitions(carrier_partials(merged), f"{out_dir}/carrier")
 

@@ -24,6 +24,8 @@ SQL_QUERIES = [
     ("correlation_matrix", flights.correlation_matrix, flights.CORRELATION_MATRIX_SQL),
     ("upsert_flight_records", flights.upsert_flight_records, flights.UPSERT_FLIGHT_RECORDS_SQL),
     ("flight_revision_audit", flights.flight_revision_audit, flights.FLIGHT_REVISION_AUDIT_SQL),
+    ("delay_cause_breakdown", flights.delay_cause_breakdown, flights.DELAY_CAUSE_BREAKDOWN_SQL),
+    ("origin_on_time_rate", flights.origin_on_time_rate, flights.ORIGIN_ON_TIME_RATE_SQL),
 ]
 
 

@@ -149,3 +149,20 @@ def test_archive_member_choice_and_damaged_archives(spark):
     assert st == {"ok.zip": (True, "a.csv"), "cut.zip": (False, None)}
     kinds = sorted((r.line_no, r.kind) for r in parsed.collect())
     assert kinds == [(1, "header"), (2, "loaded"), (3, "rejected")]
+
+
+def test_csv_files_round_trip_to_the_same_parse(spark, tmp_path, small_dir):
+    from tarmac.sources.csv_files import read_extract_files
+
+    lines = spark.read.parquet(os.path.join(small_dir, "extract_lines.parquet"))
+    by_file = {}
+    for r in lines.collect():
+        by_file.setdefault(r.file_name, []).append((r.line_no, r.line))
+    for name, rows in by_file.items():
+        text = "\n".join(line for _, line in sorted(rows)) + "\n"
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    read = read_extract_files(spark, str(tmp_path))
+    assert rows_of(read.select("file_name", "line_no", "line")) == rows_of(lines.select("file_name", "line_no", "line"))
+    expected = parse_lines(lines).select("file_name", "line_no", "kind")
+    got = parse_lines(read).select("file_name", "line_no", "kind")
+    assert rows_of(got) == rows_of(expected)
