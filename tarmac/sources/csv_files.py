@@ -20,7 +20,7 @@ def read_extract_files(spark: SparkSession, paths: str | list[str]) -> DataFrame
     ``received_at`` is the file's modification time.  A final line feed does not
     start another line.
     """
-    whole = spark.read.option("wholetext", True).text(paths).select(
+    whole = spark.read.text(paths, wholetext=True).select(
         F.col("value"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
