@@ -29,11 +29,6 @@ def airport_vertices(trips: DataFrame, country: str = "USA") -> DataFrame:
     )
 
 
-def all_endpoint_vertices(edges: DataFrame) -> DataFrame:
-    """Every airport at either end of an edge, as ``id``."""
-    return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-
-
 def airport_attribute_conflicts(trips: DataFrame) -> DataFrame:
     """Origins recorded under more than one (city, state) pair, with the pairs as labels.
 
@@ -53,18 +48,31 @@ def route_weights(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("flights"))
 
 
-def edges_without_vertex(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+def edges_without_vertex(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """Per airport code with no vertex, the number of edges touching it.
 
     Edges are collapsed to routes first; each route's endpoints (a self-loop
-    counts once) are matched against the vertex ids with an anti join.
+    counts once) are matched against the vertex ids with an anti join.  Without
+    ``vertices`` the vertices are the origins of the edges, taken from the
+    same route table so the flights are read once.
     """
     routes = route_weights(edges)
+    ids = origin_ids(routes) if vertices is None else vertices.select("id")
     ends = routes.select(F.explode(F.array_distinct(F.array("src", "dst"))).alias("airport"), "flights")
-    missing = ends.join(vertices.select(F.col("id").alias("airport")), "airport", "left_anti")
+    missing = ends.join(ids.select(F.col("id").alias("airport")), "airport", "left_anti")
     return missing.groupBy("airport").agg(F.sum("flights").cast("bigint").alias("edges"))
 
 
+def origin_ids(routes: DataFrame) -> DataFrame:
+    """Vertex ids of the origin airports of a route table."""
+    return routes.select(F.col("src").alias("id")).distinct()
+
+
+def endpoint_ids(routes: DataFrame) -> DataFrame:
+    """Vertex ids of every airport at either end of a route table."""
+    return routes.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+
+
 def graph_size(edges: DataFrame) -> DataFrame:
     """Vertex and edge counts in one aggregate.
 
@@ -79,11 +87,13 @@ def graph_size(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    vertices: DataFrame,
+    vertices: DataFrame | None,
     edges: DataFrame,
     max_iter: int = 5,
     reset_probability: float = 0.15,
     checkpoint: bool = True,
+    all_endpoints: bool = False,
+    checkpoint_interval: int = 5,
 ) -> DataFrame:
     """Static PageRank over a multigraph whose parallel edges act as weights.
 
@@ -92,26 +102,31 @@ def pagerank(
     once, where ``w`` counts edges between vertices and ``W(u)`` is the out-weight
     of ``u``; vertices with no out-edge pass nothing on.  Finally ranks are scaled
     to sum to the number of vertices.  Edges with an endpoint that is not a
-    vertex are ignored.
-
-    Flights are collapsed to normalised route weights once (one shuffle with
-    map-side combine) and checkpointed; each iteration is then a join of the
-    small rank table with the route table plus one aggregate per destination.
+    vertex are ignored.  With ``vertices=None`` the vertices are the origins of
+    the edges (every endpoint with ``all_endpoints``).
+
+    Flights are collapsed to route weights once (one shuffle with map-side
+    combine) and checkpointed to the shared checkpoint folder; the route table
+    holds at most one row per airport pair, so each iteration is a join of two
+    small tables plus one aggregate per destination, and the flights are read once.
+    Ranks are checkpointed every ``checkpoint_interval`` iterations, which keeps
+    the lineage of long runs short.
     """
-    ids = vertices.select("id").distinct()
-    routes = (
-        route_weights(edges)
-        .join(ids.select(F.col("id").alias("src")), "src", "left_semi")
-        .join(ids.select(F.col("id").alias("dst")), "dst", "left_semi")
+    routes = route_weights(edges)
+    if checkpoint:
+        ensure_checkpoint_dir(edges.sparkSession)
+        routes = routes.checkpoint()
+    if vertices is None:
+        ids = endpoint_ids(routes) if all_endpoints else origin_ids(routes)
+    else:
+        ids = vertices.select("id").distinct()
+    routes = routes.join(ids.select(F.col("id").alias("src")), "src", "left_semi").join(
+        ids.select(F.col("id").alias("dst")), "dst", "left_semi"
     )
     out_weight = Window.partitionBy("src")
     norm = routes.select("src", "dst", (F.col("flights") / F.sum("flights").over(out_weight)).alias("p"))
-    if checkpoint:
-        ensure_checkpoint_dir(ids.sparkSession)
-        norm = norm.checkpoint()
-        ids = ids.checkpoint()
     ranks = ids.select("id", F.lit(1.0).alias("r"))
-    for _ in range(max_iter):
+    for step in range(1, max_iter + 1):
         inflow = (
             norm.join(ranks.select(F.col("id").alias("src"), "r"), "src")
             .groupBy("dst")
@@ -120,7 +135,7 @@ def pagerank(
         ranks = ids.join(inflow.select(F.col("dst").alias("id"), "inflow"), "id", "left").select(
             "id", (F.lit(reset_probability) + F.lit(1.0 - reset_probability) * F.coalesce("inflow", F.lit(0.0))).alias("r")
         )
-        if checkpoint:
+        if checkpoint and (step % checkpoint_interval == 0 or step == max_iter):
             ranks = ranks.checkpoint()
     # Rescale so ranks sum to the vertex count; the window spans the rank
     # table, which holds one row per airport.

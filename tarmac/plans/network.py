@@ -10,7 +10,7 @@ from tarmac.operators import graph, route_map, routes
 from tarmac.operators.cleaning import trip_table
 from tarmac.plans.common import EDGES_SQL, TRIPS_SQL, cleaned, edges, trips
 from tarmac.plans.routes import DELAYED_ROUTE_COUNTS_SQL
-from tarmac.session import job_dir
+from tarmac.session import ensure_checkpoint_dir, job_dir
 from tarmac.sources.tables import read_table
 
 
@@ -35,8 +35,8 @@ FROM (SELECT DISTINCT src, city_src, state_src FROM ({TRIPS_SQL})) GROUP BY src
 
 
 def edges_without_vertex(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = trips(spark, tables_dir)
-    return graph.edges_without_vertex(routes.flight_edges(t), graph.airport_vertices(t))
+    """Edges per destination code that is not a vertex (vertices are the origins of the same edges)."""
+    return graph.edges_without_vertex(edges(spark, tables_dir))
 
 
 EDGES_WITHOUT_VERTEX_SQL = f"""
@@ -55,13 +55,13 @@ GRAPH_SIZE_SQL = f"SELECT count(DISTINCT src)::BIGINT AS vertices, count(*)::BIG
 
 
 def airport_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = trips(spark, tables_dir)
-    return graph.pagerank(graph.airport_vertices(t), routes.flight_edges(t))
+    """PageRank with the origin airports as vertices (the ids of ``airport_vertices``)."""
+    return graph.pagerank(None, edges(spark, tables_dir))
 
 
 def airport_pagerank_all_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    e = edges(spark, tables_dir)
-    return graph.pagerank(graph.all_endpoint_vertices(e), e)
+    """PageRank with every airport at either end of a flight as a vertex."""
+    return graph.pagerank(None, edges(spark, tables_dir), all_endpoints=True)
 
 
 def _pagerank_sql(vertices_sql: str, iterations: int = 5, reset: float = 0.15) -> str:
@@ -92,7 +92,7 @@ AIRPORT_PAGERANK_ALL_ENDPOINTS_SQL = _pagerank_sql("SELECT src AS id FROM e UNIO
 def top_ranked_airports(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     t = trips(spark, tables_dir)
     vertices = graph.airport_vertices(t)
-    return graph.top_ranked_airports(graph.pagerank(vertices, routes.flight_edges(t)), vertices, k)
+    return graph.top_ranked_airports(graph.pagerank(None, routes.flight_edges(t)), vertices, k)
 
 
 TOP_RANKED_AIRPORTS_SQL = f"""
@@ -115,7 +115,14 @@ FROM r AS r1 JOIN r AS r2 ON r1.dst = r2.src WHERE r1.src <> r2.dst
 
 
 def _route_counts(spark: SparkSession, tables_dir: str, origins: Sequence[str]) -> DataFrame:
-    return routes.delayed_route_counts(spark, routes.delayed_edges(edges(spark, tables_dir)), origins)
+    """Delayed route counts from the origins, checkpointed: the map queries read them several times.
+
+    The table holds at most one row per airport pair, so the checkpoint is
+    small while the flight scan behind it runs once.
+    """
+    counts = routes.delayed_route_counts(spark, routes.delayed_edges(edges(spark, tables_dir)), origins)
+    ensure_checkpoint_dir(spark)
+    return counts.checkpoint()
 
 
 def route_endpoints(spark: SparkSession, tables_dir: str, origins: Sequence[str] = ("PHL",)) -> DataFrame:
@@ -214,6 +221,7 @@ def airport_network_report(spark: SparkSession, tables_dir: str, origins: Sequen
     node-link JSON document per origin and the route map rows.
     """
     out = job_dir(spark, "airport_network_report", tables_dir)
+    ensure_checkpoint_dir(spark)
     t = trip_table(cleaned(spark, tables_dir))
     graph.airport_vertices(t).write.mode("overwrite").parquet(f"{out}/vertices")
     routes.flight_edges(t).write.mode("overwrite").parquet(f"{out}/edges")
@@ -221,12 +229,12 @@ def airport_network_report(spark: SparkSession, tables_dir: str, origins: Sequen
     edge_table = spark.read.parquet(f"{out}/edges")
     graph.graph_size(edge_table).write.mode("overwrite").parquet(f"{out}/graph_size")
     graph.edges_without_vertex(edge_table, vertices).write.mode("overwrite").parquet(f"{out}/edges_without_vertex")
-    counts = routes.delayed_route_counts(spark, routes.delayed_edges(edge_table), origins)
+    counts = routes.delayed_route_counts(spark, routes.delayed_edges(edge_table), origins).checkpoint()
     docs = route_map.node_link_export(counts)
     docs.select("origin", "document").write.mode("overwrite").partitionBy("origin").text(f"{out}/node_link_json")
     airports = read_table(spark, tables_dir, "airports")
     route_map.route_map_data(counts, airports).write.mode("overwrite").parquet(f"{out}/route_map_data")
-    ranked = graph.top_ranked_airports(graph.pagerank(vertices, edge_table), vertices, 20)
+    ranked = graph.top_ranked_airports(graph.pagerank(None, edge_table), vertices, 20)
     ranked.write.mode("overwrite").parquet(f"{out}/top_ranked_airports")
     return spark.read.parquet(f"{out}/top_ranked_airports").orderBy("rank")
 
