@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,8 @@ def shared_root(spark: SparkSession) -> str:
 
     ``spark.tarmac.work.dir`` wins; otherwise the cluster's ``spark.checkpoint.dir``.
     The folder must be visible to every executor (HDFS, object store, NFS).
+    A local-mode session with neither setting gets a fresh folder of its own,
+    since its only executor is this machine; a cluster session must name one.
     """
     root = spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -44,6 +47,9 @@ def shared_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:  # Spark Connect sessions have no SparkContext
             root = None
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="tarmac-work-")
+        spark.conf.set(WORK_DIR_CONF, root)
     if not root:
         raise ValueError(
             "set spark.checkpoint.dir (or spark.tarmac.work.dir) to a folder shared by the cluster"
