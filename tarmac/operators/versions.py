@@ -78,16 +78,16 @@ def merge_latest(
     """Merge a delivery into the current table at ``table_dir``, in place by flight key.
 
     The table is stored partitioned by ``key_bucket = pmod(xxhash64(key), buckets)``.
-    Only the buckets the batch touches are rewritten, with dynamic partition
-    overwrite: the current rows of those buckets and the batch are combined and
-    the latest version of each flight is kept.  The merged buckets are first
-    written to a staging table under ``table_dir`` and then swapped in, so the
-    table is never read and overwritten by the same job.  A newer version
-    replaces an older one, never the reverse; applying the same batch again, or
-    rerunning after a stop, gives the same table.
+    Only the buckets the batch touches are read (partition pruning through the
+    semi join) and rewritten: their current rows and the batch are combined, the
+    latest version of each flight is kept, and the result replaces those bucket
+    folders with dynamic partition overwrite.  Spark writes the new files to a
+    staging folder and swaps the bucket folders only at job commit, after every
+    task has read the old ones.  A newer version replaces an older one, never
+    the reverse; applying the same batch again, or rerunning after a stop,
+    gives the same table.
     """
     current_path = f"{table_dir}/current"
-    staged_path = f"{table_dir}/_staged"
     columns = batch.columns
     incoming = _with_bucket(batch, key, buckets)
     try:
@@ -105,11 +105,8 @@ def merge_latest(
     # by one task as one file.  Size ``buckets`` so a bucket is about one task's
     # worth of data (thousands of buckets for a multi-terabyte table).
     merged = latest_versions(combined.repartition(buckets, "key_bucket"), ["key_bucket", *key], spread=False)
-    merged.write.mode("overwrite").partitionBy("key_bucket").parquet(staged_path)
     (
-        spark.read.parquet(staged_path)
-        .select(*columns, "key_bucket")
-        .write.mode("overwrite")
+        merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("key_bucket")
         .parquet(current_path)

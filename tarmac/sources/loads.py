@@ -83,15 +83,20 @@ AUDIT_OUTPUT = ["file_name", "received_at", "lines", "header_lines", "empty_line
 def load_extract_files(spark: SparkSession, lines: DataFrame, table_dir: str, load_id: str | None = None) -> str:
     """Load the uncommitted files of ``lines`` (``file_name, line_no, line, received_at``).
 
-    Writes ``flights`` (partitioned by YEAR and MONTH), ``quarantine`` and
-    ``audit`` under ``table_dir`` and then commits the files.  Returns the run id.
+    Writes ``flights`` (partitioned by YEAR and MONTH, rebalanced so each month
+    gets right-sized files), ``quarantine`` and ``audit`` under ``table_dir`` and
+    then commits the files.  With nothing pending it writes nothing.  Returns
+    the run id.
     """
     load_id = load_id or uuid.uuid4().hex
     pending = _pending(spark, lines, table_dir, "file_name")
+    if pending.isEmpty():
+        return load_id
     parsed = parse_lines(pending).withColumn("load_id", F.lit(load_id)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (
             loaded_rows(parsed).withColumn("load_id", F.lit(load_id))
+            .hint("rebalance", "YEAR", "MONTH")
             .write.mode("append").partitionBy("YEAR", "MONTH").parquet(f"{table_dir}/flights")
         )
         rejected_lines(parsed).withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(
@@ -150,6 +155,8 @@ def load_archives(spark: SparkSession, archives: DataFrame, table_dir: str, load
     """Load the uncommitted archives: typed rows, quarantine, unopened archives and audit."""
     load_id = load_id or uuid.uuid4().hex
     pending = _pending(spark, archives.select("archive_name", "content", "received_at"), table_dir, "archive_name")
+    if pending.select("archive_name").isEmpty():
+        return load_id
     status, parsed = zips.parse_archives(pending)
     status = status.persist(StorageLevel.MEMORY_AND_DISK)
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
@@ -158,6 +165,7 @@ def load_archives(spark: SparkSession, archives: DataFrame, table_dir: str, load
         (
             parsed.where(F.col("kind") == "loaded")
             .select(*REPORT_NAMES, "archive_name", "member", F.col("line_no").cast("bigint"), tag)
+            .hint("rebalance", "YEAR", "MONTH")
             .write.mode("append").partitionBy("YEAR", "MONTH").parquet(f"{table_dir}/flights")
         )
         (
