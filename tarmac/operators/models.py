@@ -26,7 +26,7 @@ from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.schema import CARRIER, LABEL, MODEL_COLUMNS
+from tarmac.schema import LABEL, MODEL_COLUMNS
 
 HASH_BUCKETS = 1_000_000
 
