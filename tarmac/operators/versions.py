@@ -7,10 +7,13 @@ audit revisions and merge new deliveries into a current table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.schema import FLIGHT_KEY
+from tarmac.sources.partition_log import PartitionLog
 
 
 def latest_versions(
@@ -77,44 +80,37 @@ def merge_latest(
 ) -> DataFrame:
     """Merge a delivery into the current table at ``table_dir``, in place by flight key.
 
-    The table is stored partitioned by ``key_bucket = pmod(xxhash64(key), buckets)``.
-    Only the buckets the batch touches are read (partition pruning through the
-    semi join) and rewritten: their current rows and the batch are combined, the
-    latest version of each flight is kept, and the result replaces those bucket
-    folders with dynamic partition overwrite.  Spark writes the new files to a
-    staging folder and swaps the bucket folders only at job commit, after every
-    task has read the old ones.  A newer version replaces an older one, never
-    the reverse; applying the same batch again, or rerunning after a stop,
-    gives the same table.
+    Rows are grouped into ``key_bucket = pmod(xxhash64(key), buckets)``.  Only
+    the buckets the batch touches are read and replaced: their current rows and
+    the batch are combined and the latest version of each flight is kept.  The
+    merged buckets are written as a new run and then committed (see
+    ``PartitionLog``), so a merge stopped at any point leaves the previous table
+    intact and a rerun completes it.  A newer version replaces an older one,
+    never the reverse; applying the same batch again gives the same table.
     """
-    current_path = f"{table_dir}/current"
+    log = PartitionLog(spark, table_dir, ["key_bucket"])
     columns = batch.columns
-    incoming = _with_bucket(batch, key, buckets)
-    try:
-        existing = spark.read.parquet(current_path)
-    except Exception:  # first delivery: no table yet
-        existing = None
+    incoming = _with_bucket(batch, key, buckets).select(*columns, "key_bucket")
+    existing = log.read()
     if existing is not None:
         touched = incoming.select("key_bucket").distinct()
-        existing = existing.join(touched, "key_bucket", "left_semi").select(*columns, "key_bucket")
-        combined = existing.unionByName(incoming.select(*columns, "key_bucket"))
+        combined = existing.join(touched, "key_bucket", "left_semi").select(*columns, "key_bucket").unionByName(incoming)
     else:
-        combined = incoming.select(*columns, "key_bucket")
+        combined = incoming
     # One shuffle by bucket: the bucket is a function of the key, so the
-    # per-flight window runs on this partitioning, and each bucket is written
-    # by one task as one file.  Size ``buckets`` so a bucket is about one task's
-    # worth of data (thousands of buckets for a multi-terabyte table).
+    # per-flight window runs on this partitioning.  Size ``buckets`` so a bucket
+    # is about one task's worth of data (thousands for a multi-terabyte table).
     merged = latest_versions(combined.repartition(buckets, "key_bucket"), ["key_bucket", *key], spread=False)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("key_bucket")
-        .parquet(current_path)
-    )
+    run = uuid.uuid4().hex
+    seq = log.next_seq()
+    log.write(merged, f"r{run}")
+    log.commit(f"r{run}", seq, spark.read.parquet(f"{table_dir}/data/run=r{run}").select("key_bucket"))
     return read_current(spark, table_dir, columns)
 
 
 def read_current(spark: SparkSession, table_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The current-version table written by ``merge_latest``."""
-    df = spark.read.parquet(f"{table_dir}/current")
+    df = PartitionLog(spark, table_dir, ["key_bucket"]).read()
+    if df is None:
+        raise FileNotFoundError(f"no current table under {table_dir}")
     return df.select(*(columns or [c for c in df.columns if c != "key_bucket"]))

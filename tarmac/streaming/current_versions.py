@@ -5,19 +5,18 @@ The stream keeps a *current-version table* (the latest ``loaded_at`` of every
 flight) partitioned by ``YEAR`` and ``MONTH`` of the flight date, and beside it
 aggregates partitioned the same way.  Each micro-batch:
 
-1. keeps the latest version per flight within the batch;
-2. reads the current rows of the months the batch touches (partition pruning),
+1. reads the current rows of the months the batch touches (partition pruning),
    unions them with the batch and keeps the latest version per flight;
-3. stages that merged month data under the batch id, then swaps it into the
-   current table with dynamic partition overwrite;
-4. recomputes the daily-origin aggregates and the per-carrier partial sums of
-   the touched months from the staged data and overwrites those partitions.
+2. writes those months, their daily-origin aggregates and their per-carrier
+   partial sums as a new run named after the batch id;
+3. commits the run for the touched months (see ``PartitionLog``).
 
 Everything runs as Spark SQL in the JVM, and a batch's work is proportional to
 the months it touches, not to the whole history.  A newer version replaces an
-older one, never the reverse; exact repeats change nothing.  A batch executed
-again after a failure finds its staged data complete and only redoes the swap
-and the aggregates, so reprocessing never loses or double counts a flight.
+older one, never the reverse; exact repeats change nothing.  Nothing is
+overwritten in place: a batch stopped before its commit is invisible and is
+executed again from its checkpointed offsets, and a batch already committed is
+skipped, so reprocessing never loses or double counts a flight.
 """
 
 from __future__ import annotations
@@ -28,27 +27,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions import causes_recorded
 from tarmac.operators.versions import latest_versions
+from tarmac.sources.partition_log import PartitionLog
 
 PARTITIONS = ["YEAR", "MONTH"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
-def _overwrite_partitions(df: DataFrame, path: str, rebalance: bool = True) -> None:
-    rows = df.hint("rebalance", *PARTITIONS) if rebalance else df
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(path)
-    )
-
-
 def daily_aggregates(current: DataFrame) -> DataFrame:
     """Per day and origin: current flights, departed, delayed (DEP_DEL15 = 1) and total delay."""
     return current.groupBy(*PARTITIONS, "FL_DATE", "ORIGIN").agg(
@@ -68,26 +51,30 @@ def carrier_partials(current: DataFrame) -> DataFrame:
     )
 
 
+def _logs(spark: SparkSession, out_dir: str) -> dict[str, PartitionLog]:
+    commits = f"{out_dir}/_commits"
+    return {name: PartitionLog(spark, f"{out_dir}/{name}", PARTITIONS, commits) for name in TABLES}
+
+
+TABLES = ["current", "daily", "carrier"]
+
+
 def apply_batch(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: int) -> None:
     """Merge one delivery batch into the current table and refresh the touched months' aggregates."""
-    staged = f"{out_dir}/_staged/batch_id={batch_id}"
-    if not _exists(spark, f"{staged}/_SUCCESS"):
-        columns = batch.columns
-        if _exists(spark, f"{out_dir}/current"):
-            months = batch.select(*PARTITIONS).distinct()
-            current = spark.read.parquet(f"{out_dir}/current").join(months, PARTITIONS, "left_semi")
-            combined = current.select(*columns).unionByName(batch)
-        else:
-            combined = batch
-        # Rebalance by month before writing: adaptive execution merges small
-        # month slices into one file and splits a month too large for one task.
-        merged = latest_versions(combined).hint("rebalance", *PARTITIONS)
-        merged.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(staged)
-    merged = spark.read.parquet(staged)
-    # The staged files are already laid out by month: copy them without a shuffle.
-    _overwrite_partitions(merged, f"{out_dir}/current", rebalance=False)
-    _overwrite_partitions(daily_aggregates(merged), f"{out_dir}/daily")
-    _overwrite_partitions(carrier_partials(merged), f"{out_dir}/carrier")
+    logs = _logs(spark, out_dir)
+    if logs["current"].is_committed(batch_id):
+        return
+    run = f"b{batch_id:012d}"
+    months = batch.select(*PARTITIONS).distinct()
+    existing = logs["current"].read()
+    combined = batch
+    if existing is not None:
+        combined = existing.join(months, PARTITIONS, "left_semi").select(*batch.columns).unionByName(batch)
+    logs["current"].write(latest_versions(combined), run)
+    merged = spark.read.parquet(f"{out_dir}/current/data/run={run}")
+    logs["daily"].write(daily_aggregates(merged), run)
+    logs["carrier"].write(carrier_partials(merged), run)
+    logs["current"].commit(run, batch_id, merged.select(*PARTITIONS))
 
 
 def run_current_version_stream(
@@ -107,14 +94,21 @@ def run_current_version_stream(
     return writer.start()
 
 
+def _read(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    df = _logs(spark, out_dir)[name].read()
+    if df is None:
+        raise FileNotFoundError(f"no committed batch under {out_dir}")
+    return df
+
+
 def current_flights(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current version of every flight delivered so far."""
-    return spark.read.parquet(f"{out_dir}/current")
+    return _read(spark, out_dir, "current")
 
 
 def daily_origin_delays(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per (FL_DATE, ORIGIN): flights, departed, delayed and total delay over current versions."""
-    return spark.read.parquet(f"{out_dir}/daily").select(
+    return _read(spark, out_dir, "daily").select(
         "FL_DATE",
         "ORIGIN",
         F.col("flights").cast("bigint"),
@@ -126,7 +120,7 @@ def daily_origin_delays(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def carrier_delay_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per carrier: total delay and flights over current versions kept by cleaning."""
-    partials = spark.read.parquet(f"{out_dir}/carrier")
+    partials = _read(spark, out_dir, "carrier")
     return partials.groupBy("OP_UNIQUE_CARRIER").agg(
         F.sum("total_delay").alias("total_delay"),
         F.sum("flights").cast("bigint").alias("flights"),

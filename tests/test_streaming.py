@@ -106,3 +106,35 @@ def test_revised_flight_replaces_its_contribution(spark, tmp_path):
     assert got == [(5.0, 1)]
     daily = current_versions.daily_origin_delays(spark, out).collect()
     assert [(r.flights, r.delayed, r.total_delay) for r in daily] == [(2, 1, 35.0)]
+
+
+def test_batch_stopped_before_commit_is_invisible_and_redone(spark, tmp_path, small_dir):
+    flights = read_flights(spark, small_dir)
+    out = str(tmp_path / "out")
+    stamps = sorted(r[0] for r in flights.select("loaded_at").distinct().collect())
+    first = flights.where(F.col("loaded_at").isin(stamps[::2]))
+    second = flights.where(~F.col("loaded_at").isin(stamps[::2]))
+    current_versions.apply_batch(spark, first, out, 0)
+    # Batch 1 wrote its current rows, then stopped before its aggregates and commit.
+    logs = current_versions._logs(spark, out)
+    logs["current"].write(_current(second.limit(5)), "b000000000001")
+    assert rows_of(current_versions.current_flights(spark, out).select(*flights.columns)) == rows_of(_current(first))
+    current_versions.apply_batch(spark, second, out, 1)
+    assert rows_of(current_versions.daily_origin_delays(spark, out)) == rows_of(_expected_daily(flights))
+    assert rows_of(current_versions.current_flights(spark, out).select(*flights.columns)) == rows_of(_current(flights))
+
+
+def test_merge_stopped_before_commit_leaves_the_table_intact(spark, tmp_path, small_dir):
+    from tarmac.sources.partition_log import PartitionLog
+
+    flights = read_flights(spark, small_dir)
+    table = str(tmp_path / "current")
+    first = versions.merge_latest(spark, flights.where("MONTH <= 6"), table)
+    before = rows_of(first)
+    # A merge that wrote its run but never committed it.
+    PartitionLog(spark, table, ["key_bucket"]).write(
+        versions._with_bucket(flights.limit(10), versions.FLIGHT_KEY, 64), "rstopped"
+    )
+    assert rows_of(versions.read_current(spark, table, flights.columns)) == before
+    done = versions.merge_latest(spark, flights, table)
+    assert rows_of(done) == rows_of(_current(flights))
