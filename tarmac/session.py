@@ -22,6 +22,11 @@ RECOMMENDED_CONF: dict[str, str] = {
 
 WORK_DIR_CONF = "spark.tarmac.work.dir"
 
+# Version of the layout of job folders (tables, commit logs, stream checkpoints).
+# Bump it whenever stored state changes shape or meaning, so that a new release
+# never resumes from state an older one wrote.
+LAYOUT_VERSION = "v2"
+
 
 def build_session(master: str | None = None, app_name: str = "tarmac", **conf: str) -> SparkSession:
     """Create or get a session with the library's recommended settings."""
@@ -64,7 +69,7 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     checkpoints and tables of the previous run and resumes instead of starting over.
     """
     digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/tarmac/{job}/{digest}"
+    return f"{shared_root(spark)}/tarmac/{LAYOUT_VERSION}/{job}/{digest}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
