@@ -16,34 +16,27 @@ from tarmac.schema import FLIGHT_KEY
 from tarmac.sources.partition_log import PartitionLog
 
 
-def latest_versions(
-    flights: DataFrame, key: list[str] = FLIGHT_KEY, version: str = "loaded_at", spread: bool = True
-) -> DataFrame:
+def latest_versions(flights: DataFrame, key: list[str] = FLIGHT_KEY, version: str = "loaded_at") -> DataFrame:
     """One row per flight: the row with the greatest ``loaded_at``.
 
     Rows of one flight with equal ``loaded_at`` are identical, so any of them is
-    returned.  Rows are hash-partitioned by the flight key once and the
-    ``row_number() = 1`` window runs inside each partition.  Revisions and
-    repeats are a few percent of deliveries, so a map-side group limit would
-    sort every row to drop almost none; a flight key holds a handful of rows,
-    so the partitioning cannot be skewed.  Pass ``spread=False`` when the input
-    is already partitioned by a function of the key.
+    returned.  Planned as ``row_number() = 1`` over a window per flight: Spark
+    adds a partial ``WindowGroupLimit`` before the shuffle, so each task keeps
+    only its latest row per flight and a flight repeated millions of times
+    sends one row per task across the network, never a hot partition.
     """
     w = Window.partitionBy(*key).orderBy(F.col(version).desc())
-    rows = flights.repartition(*key) if spread else flights
-    return rows.withColumn("_v", F.row_number().over(w)).where("_v = 1").drop("_v")
+    return flights.withColumn("_v", F.row_number().over(w)).where("_v = 1").drop("_v")
 
 
 def revision_audit(flights: DataFrame, key: list[str] = FLIGHT_KEY) -> DataFrame:
     """Flights delivered in at least two versions, with first/last arrival and the ARR_DELAY change.
 
-    The three needed columns are hash-partitioned by the flight key once; both
-    aggregation levels (per version, which collapses exact repeats, then per
-    flight) run on that partitioning without a second shuffle.  A flight key
-    holds a handful of rows, so the partitioning cannot be skewed.
+    Two aggregation levels, each with map-side partial aggregation: per
+    (flight, version), which collapses exact repeats inside each task before
+    the shuffle, then per flight over at most one row per version.
     """
-    slim = flights.select(*key, "loaded_at", "ARR_DELAY").repartition(*key)
-    per_version = slim.groupBy(*key, "loaded_at").agg(
+    per_version = flights.groupBy(*key, "loaded_at").agg(
         F.count(F.lit(1)).alias("n"),
         F.max("ARR_DELAY").alias("arr_delay"),
     )
@@ -97,10 +90,11 @@ def merge_latest(
         combined = existing.join(touched, "key_bucket", "left_semi").select(*columns, "key_bucket").unionByName(incoming)
     else:
         combined = incoming
-    # One shuffle by bucket: the bucket is a function of the key, so the
-    # per-flight window runs on this partitioning.  Size ``buckets`` so a bucket
-    # is about one task's worth of data (thousands for a multi-terabyte table).
-    merged = latest_versions(combined.repartition(buckets, "key_bucket"), ["key_bucket", *key], spread=False)
+    # The bucket is a function of the key, so adding it to the window keeps the
+    # groups the flights; the write rebalances the merged rows by bucket.  Size
+    # ``buckets`` so a bucket is about one task's worth of data (thousands for a
+    # multi-terabyte table).
+    merged = latest_versions(combined, ["key_bucket", *key])
     run = uuid.uuid4().hex
     seq = log.next_seq()
     log.write(merged, f"r{run}")
