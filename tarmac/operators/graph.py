@@ -137,12 +137,11 @@ def pagerank(
         )
         if checkpoint and (step % checkpoint_interval == 0 or step == max_iter):
             ranks = ranks.checkpoint()
-    # Rescale so ranks sum to the vertex count; the window spans the rank
-    # table, which holds one row per airport.
-    everything = Window.partitionBy()
-    return ranks.select(
-        "id", (F.col("r") * F.count(F.lit(1)).over(everything) / F.sum("r").over(everything)).alias("pagerank")
-    )
+    # Rescale so ranks sum to the vertex count: one aggregate row gives the
+    # factor, applied to every rank as a literal.
+    total, count = ranks.agg(F.sum("r"), F.count(F.lit(1))).first()
+    factor = count / total if total else 1.0
+    return ranks.select("id", (F.col("r") * F.lit(factor)).alias("pagerank"))
 
 
 def top_ranked_airports(ranks: DataFrame, vertices: DataFrame, k: int = 20) -> DataFrame:

@@ -134,3 +134,23 @@ def test_month_scoring_reruns_without_duplicates(spark, small_dir):
     assert second.count() == len(first)
     assert second.select("FL_DATE", "OP_UNIQUE_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN").distinct().count() == len(first)
     assert sorted(first) == sorted(second.collect())
+
+
+def test_tree_and_forest_queries_report_importances(spark, small_dir):
+    for query in (model_plans.decision_tree_delay_model, model_plans.random_forest_delay_model):
+        rows = query(spark, small_dir).collect()
+        names = [r.term for r in rows]
+        assert names[:2] == ["DAY_OF_MONTH", "DAY_OF_WEEK"] and names[-1] == "LATE_AIRCRAFT_DELAY"
+        assert sum(r.importance for r in rows) == pytest.approx(1.0)
+        assert all(r.importance >= 0 for r in rows)
+
+
+def test_linear_query_saves_its_pipeline(spark, small_dir):
+    from pyspark.ml import PipelineModel
+
+    from tarmac.session import job_dir
+
+    coefs = {r.term: r.coefficient for r in model_plans.linear_delay_model(spark, small_dir).collect()}
+    assert "intercept" in coefs and len(coefs) > 10
+    saved = PipelineModel.load(f"{job_dir(spark, 'linear_delay_model', small_dir)}/model")
+    assert saved.stages[-1].intercept == pytest.approx(coefs["intercept"])
