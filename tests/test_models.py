@@ -154,3 +154,10 @@ def test_linear_query_saves_its_pipeline(spark, small_dir):
     assert "intercept" in coefs and len(coefs) > 10
     saved = PipelineModel.load(f"{job_dir(spark, 'linear_delay_model', small_dir)}/model")
     assert saved.stages[-1].intercept == pytest.approx(coefs["intercept"])
+
+
+def test_unseen_carrier_is_an_error(spark, model_rows):
+    encoder = models.fit_encoder(model_rows)
+    unseen = model_rows.limit(2).withColumn("OP_UNIQUE_CARRIER", F.lit("ZZ(9)"))
+    with pytest.raises(Exception):
+        models.encoded_features(models.encode(encoder, unseen)).collect()

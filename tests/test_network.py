@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.operators import graph, route_map, routes
 from tarmac.plans import network
@@ -110,3 +111,27 @@ def test_vertices_take_smallest_spelling_and_report_conflicts(spark):
     assert v == {"A": ("Ay", "S2"), "B": ("Bee", "S3")}
     c = graph.airport_attribute_conflicts(trips).collect()
     assert [(r.id, r.variants, r.labels) for r in c] == [("A", 2, ["Ay, S2", "Zed, S1"])]
+
+
+def test_top_routes_tie_at_the_cut_goes_to_smaller_codes(spark):
+    from tarmac.operators.rankings import top_routes
+
+    counts = spark.createDataFrame(
+        [("B", "A", 5), ("A", "C", 5), ("A", "B", 5), ("C", "A", 1)], "src string, dst string, trips bigint"
+    )
+    got = [(r["rank"], r.src, r.dst) for r in top_routes(counts, k=2).collect()]
+    assert got == [(1, "A", "B"), (2, "A", "C")]
+
+
+def test_destination_only_airport_has_no_vertex_but_its_edges_are_reported(spark):
+    e = spark.createDataFrame(
+        [(1.0, "A", "B", "", ""), (0.0, "B", "A", "", ""), (2.0, "A", "Z", "", ""), (3.0, "B", "Z", "", "")],
+        EDGE_SCHEMA,
+    )
+    trips = e.select("src", F.lit("c").alias("city_src"), F.lit("s").alias("state_src"))
+    ids = sorted(r.id for r in graph.airport_vertices(trips).collect())
+    assert ids == ["A", "B"]
+    missing = {r.airport: r.edges for r in graph.edges_without_vertex(e).collect()}
+    assert missing == {"Z": 2}
+    size = graph.graph_size(e).first()
+    assert (size.vertices, size.edges) == (2, 4)
