@@ -11,9 +11,10 @@ field).  A data line is well-formed when
   ``NaN``) for doubles.
 
 Header lines (line 1 and later lines equal to it) and empty lines are skipped;
-every other line is either loaded or rejected.  All of it is plain Spark SQL
-(regular expressions and ``try_cast``), so parsing runs in generated code on
-the executors and never infers a schema.
+every other line is either loaded or rejected.  One regular expression checks
+a line's shape and every field's format; Spark's CSV reader (``from_csv``)
+splits the lines that pass, and ``try_cast`` converts the fields.  Everything
+runs in the JVM on the executors and no schema is ever inferred.
 """
 
 from __future__ import annotations
@@ -26,28 +27,41 @@ from tarmac.schema import REPORT_COLUMNS, REPORT_NAMES
 
 N_FIELDS = len(REPORT_COLUMNS)
 
-# One field followed by its comma: group 1 is the text of a quoted field (no inner quotes),
-# group 2 the text of a bare field (no commas or quotes).
-FIELD_PATTERN = r'(?:"([^"]*)"|([^,"]*)),'
-# A whole data line: 35 such fields and nothing after the last comma (the empty 36th field).
-LINE_PATTERN = r'^(?:"[^"]*",|[^,"]*,){%d}$' % N_FIELDS
+# Text of a value of each column type: integers (leading zeros allowed),
+# decimal numbers or NaN, and yyyy-mm-dd dates.
+INT_TEXT = r"[+-]?[0-9]+"
+DECIMAL_TEXT = r"(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)|NaN)"
+DATE_TEXT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-HEADER, EMPTY, LOADED, REJECTED = "header", "empty", "loaded", "rejected"
+def _typed_field(dtype: T.DataType) -> str:
+    if isinstance(dtype, T.StringType):
+        return r'(?:"[^"]*"|[^,"]*)'
+    core = {T.IntegerType: INT_TEXT, T.DoubleType: DECIMAL_TEXT, T.DateType: DATE_TEXT}[type(dtype)]
+    return f'(?:"(?:{core})?"|(?:{core})?)'
 
 
-def convert_field(text: Column, dtype: T.DataType) -> Column:
-    """Convert one unquoted field to ``dtype``; null when the text is not of that type."""
-    if isinstance(dtype, T.IntegerType):
-        return F.when(text.rlike(INT_PATTERN), text.try_cast("int"))
-    if isinstance(dtype, T.DoubleType):
-        return F.when(text.rlike(DECIMAL_PATTERN) | (text == F.lit("NaN")), text.try_cast("double"))
-    if isinstance(dtype, T.DateType):
-        return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
-    return text
+# A whole well-formed data line: the 35 fields in order, each empty or of its
+# column's type (quoted or bare), each followed by a comma, and nothing after
+# the last comma (the empty 36th field).  One match checks shape and types.
+LINE_PATTERN = "^" + "".join(_typed_field(dtype) + "," for _, dtype in REPORT_COLUMNS) + "$"
+
+# All 36 fields as text, for splitting lines that match LINE_PATTERN.
+_RAW_SCHEMA = ", ".join(f"f{i} string" for i in range(N_FIELDS + 1))
+
+# Lines that match LINE_PATTERN hold no quote inside a quoted field, so the
+# quote doubles as the escape character (backslashes stay ordinary text) and
+# whitespace is kept as it is.
+_CSV_OPTIONS = {
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "PERMISSIVE",
+}
+
+HEADER, EMPTY, LOADED, REJECTED = "header", "empty", "loaded", "rejected"
 
 
 def classify_lines(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
@@ -71,21 +85,26 @@ def parse_lines(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
     """Classify every line and convert the data lines.
 
     Returns the input columns plus ``kind`` (header/empty/loaded/rejected) and
-    the 35 typed report columns (null unless loaded).
+    the 35 typed report columns (null unless loaded).  A data line is matched
+    once against ``LINE_PATTERN`` (shape and every field's format), split by
+    ``from_csv`` and converted with ``try_cast``; a value that still fails to
+    convert (an integer out of range, a date such as 2018-02-30) makes the line
+    malformed.  Empty fields, quoted or not, are null.
     """
     classified = classify_lines(lines, file_col)
     is_data = F.col("kind") == "data"
-    shape_ok = F.col("line").rlike(LINE_PATTERN)
-    with_fields = classified.withColumn("_shape", is_data & shape_ok)
-    quoted = F.when(F.col("_shape"), F.regexp_extract_all(F.col("line"), F.lit(FIELD_PATTERN), 1))
-    bare = F.when(F.col("_shape"), F.regexp_extract_all(F.col("line"), F.lit(FIELD_PATTERN), 2))
-    with_fields = with_fields.withColumn("_q", quoted).withColumn("_b", bare)
+    shaped = classified.withColumn("_shape", is_data & F.col("line").rlike(LINE_PATTERN))
+    record = F.when(F.col("_shape"), F.from_csv(F.col("line"), _RAW_SCHEMA, _CSV_OPTIONS))
+    with_fields = shaped.withColumn("_r", record)
     texts = []
     for i in range(N_FIELDS):
-        text = F.concat_ws("", F.col("_q")[i], F.col("_b")[i])
-        texts.append(F.when(F.col("_shape") & (text != ""), text).alias(f"_t{i}"))
+        field = F.col("_r")[f"f{i}"]
+        texts.append(F.when(field != "", field).alias(f"_t{i}"))
     with_text = with_fields.select("*", *texts)
-    typed = [convert_field(F.col(f"_t{i}"), dtype).alias(name) for i, (name, dtype) in enumerate(REPORT_COLUMNS)]
+    typed = [
+        (F.col(f"_t{i}") if isinstance(dtype, T.StringType) else F.col(f"_t{i}").try_cast(dtype)).alias(name)
+        for i, (name, dtype) in enumerate(REPORT_COLUMNS)
+    ]
     converted = with_text.select("*", *typed)
     ok = F.col("_shape")
     for i, name in enumerate(REPORT_NAMES):

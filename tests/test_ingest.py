@@ -52,15 +52,17 @@ def test_parser_rules_on_hand_made_lines(spark):
         GOOD.replace('"Atlanta, GA"', '"Atlanta, GA'),
         GOOD.replace("2019-01-05", "2019-02-30"),
         GOOD.replace('"AA"', '""'),
+        GOOD.replace('"GA"', '"GA\\"'),
     ]
     parsed = {r.line_no: r for r in parse_lines(_lines(spark, texts)).collect()}
     kinds = [parsed[i].kind for i in range(1, len(texts) + 1)]
     assert kinds == ["header", "loaded", "empty", "header", "rejected", "rejected", "rejected", "rejected",
-                     "rejected", "rejected", "loaded"]
+                     "rejected", "rejected", "loaded", "loaded"]
     good = parsed[2]
     assert good.ORIGIN_CITY_NAME == "Atlanta, GA" and good.DEP_TIME == 5 and good.OP_CARRIER_FL_NUM == 101
     assert good.FL_DATE == dt.date(2019, 1, 5) and str(good.ARR_DELAY) == "nan" and good.CARRIER_DELAY is None
     assert parsed[11].OP_UNIQUE_CARRIER is None
+    assert parsed[12].ORIGIN_STATE_ABR == "GA\\" and parsed[12].ORIGIN == "ATL"
 
 
 def test_every_nonempty_nonheader_line_is_loaded_or_quarantined(spark, odd_dir):
