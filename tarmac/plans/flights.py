@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.operators import cleaning, profile, rankings, sketches, versions
 from tarmac.plans.common import CLEAN_PREDICATE_SQL, CLEANED_SQL, TRIPS_SQL, cleaned
 from tarmac.schema import FLIGHT_NAMES, REPORT_NAMES
-from tarmac.session import job_dir
+from tarmac.session import job_dir, run_dir
 from tarmac.sources.tables import period_extract as _period, read_flights
 
 _ALL = ", ".join(FLIGHT_NAMES)
 
 
 def clean_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned flights, written as a table under the work folder and read back."""
-    out = f"{job_dir(spark, 'clean_flights', tables_dir)}/cleaned"
-    cleaned(spark, tables_dir).write.mode("overwrite").parquet(out)
+    """Cleaned flights, written as a table in a new run folder and read back."""
+    out = f"{run_dir(spark, 'clean_flights', tables_dir)}/cleaned"
+    cleaned(spark, tables_dir).write.parquet(out)
     return spark.read.parquet(out)
 
 

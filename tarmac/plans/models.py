@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from tarmac.operators import cleaning, models, versions
 from tarmac.plans.common import CLEAN_PREDICATE_SQL, cleaned
 from tarmac.schema import FLIGHT_KEY, MODEL_COLUMNS
-from tarmac.session import job_dir
+from tarmac.session import job_dir, latest_run, run_dir
+from tarmac.sources.partition_log import PartitionLog
 from tarmac.sources.tables import read_flights
 
 SEED = 24
@@ -66,7 +68,7 @@ def _fit_linear(spark: SparkSession, rows: DataFrame, reg: float) -> DataFrame:
 def linear_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """OLS coefficients over the whole model table; the fitted pipeline is saved with its encoding."""
     coefs, pipeline = _fit_linear(spark, _model_rows(spark, tables_dir), 0.0)
-    pipeline.write().overwrite().save(f"{job_dir(spark, 'linear_delay_model', tables_dir)}/model")
+    pipeline.save(f"{run_dir(spark, 'linear_delay_model', tables_dir)}/model")
     return coefs
 
 
@@ -141,8 +143,8 @@ def _scored_test(sel: Selection) -> DataFrame:
 
 def score_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test rows scored by the winner refitted on the training part; predictions are written."""
-    out = f"{job_dir(spark, 'score_flights', tables_dir)}/predictions"
-    _scored_test(select_model(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    out = f"{run_dir(spark, 'score_flights', tables_dir)}/predictions"
+    _scored_test(select_model(spark, tables_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -171,34 +173,41 @@ def prediction_density(spark: SparkSession, tables_dir: str, width: float = 10.0
 def delay_model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model job: clean, split, cross-validate, refit the best, score the test part and report.
 
-    Writes under the job folder: the winning pipeline (encoder and model)
-    under ``model``, the leaderboard, the test predictions and the metrics of
-    the OLS baseline and the winner.  Seeds are fixed, so reruns repeat.
+    Writes a new run folder: the leaderboard, the test predictions, the
+    metrics of the OLS baseline and the winner, and last the winning pipeline
+    (encoder and model) under ``model``; a run is complete once its model is
+    saved.  Seeds are fixed, so reruns repeat.
     """
-    out = job_dir(spark, "delay_model_selection", tables_dir)
+    out = run_dir(spark, "delay_model_selection", tables_dir)
     sel = select_model(spark, tables_dir)
-    sel.winner.write().overwrite().save(f"{out}/model")
     best = int(max(range(len(sel.cv_model.avgMetrics)), key=lambda i: (sel.cv_model.avgMetrics[i], -i)))
     board = sel.board.withColumn("chosen", F.col("candidate") == best)
-    board.write.mode("overwrite").parquet(f"{out}/leaderboard")
-    _scored_test(sel).write.mode("overwrite").parquet(f"{out}/predictions")
-    _metrics(sel).write.mode("overwrite").parquet(f"{out}/metrics")
+    board.write.parquet(f"{out}/leaderboard")
+    _scored_test(sel).write.parquet(f"{out}/predictions")
+    _metrics(sel).write.parquet(f"{out}/metrics")
+    sel.winner.save(f"{out}/model")
     sel.train.unpersist()
     return spark.read.parquet(f"{out}/leaderboard").orderBy("candidate")
 
 
-def saved_model_path(spark: SparkSession, tables_dir: str) -> str:
-    return f"{job_dir(spark, 'delay_model_selection', tables_dir)}/model"
+MODEL_SAVED = "model/metadata/_SUCCESS"
+
+
+def saved_model_path(spark: SparkSession, tables_dir: str) -> str | None:
+    """The winning pipeline of the newest complete model-selection run, if any."""
+    run = latest_run(spark, "delay_model_selection", tables_dir, MODEL_SAVED)
+    return None if run is None else f"{run}/model"
 
 
 def score_month(spark: SparkSession, flights: DataFrame, model: PipelineModel, year: int, month: int,
                 out_dir: str) -> DataFrame:
-    """Score the current cleaned flights of one month with a saved pipeline; rewrite that month's output.
+    """Score the current cleaned flights of one month with a saved pipeline and replace that month's output.
 
     All versions of a flight share its date, so the month filter is applied
-    before picking the latest version.  The output is partitioned by YEAR and
-    MONTH and written with dynamic partition overwrite: a rerun replaces the
-    month, never adds to it.
+    before picking the latest version.  The predictions table is partitioned
+    by YEAR and MONTH and replaced month by month through a commit log: a run
+    writes its month as a new run and commits it last, so a rerun after a stop
+    replaces the month and never adds to it.
     """
     month_rows = flights.where((F.col("YEAR") == year) & (F.col("MONTH") == month))
     current = cleaning.clean_flights(versions.latest_versions(month_rows))
@@ -210,17 +219,15 @@ def score_month(spark: SparkSession, flights: DataFrame, model: PipelineModel, y
         *FLIGHT_KEY,
         F.col("label").cast("double"),
         F.col("prediction").cast("double"),
-        F.col("YEAR"),
-        F.col("MONTH"),
+        F.lit(year).alias("YEAR"),
+        F.lit(month).alias("MONTH"),
     )
-    (
-        result.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("YEAR", "MONTH")
-        .parquet(out_dir)
-    )
-    written = spark.read.parquet(out_dir)
-    return written.where((F.col("YEAR") == year) & (F.col("MONTH") == month)).select(
+    log = PartitionLog(spark, out_dir, ["YEAR", "MONTH"])
+    run = f"r{uuid.uuid4().hex}"
+    log.write(result, run)
+    this_month = spark.createDataFrame([(year, month)], "YEAR int, MONTH int")
+    log.commit(run, log.next_seq(), this_month)
+    return log.read().where((F.col("YEAR") == year) & (F.col("MONTH") == month)).select(
         *FLIGHT_KEY, "label", "prediction"
     )
 
@@ -228,10 +235,9 @@ def score_month(spark: SparkSession, flights: DataFrame, model: PipelineModel, y
 def score_loaded_flights(spark: SparkSession, tables_dir: str, year: int = 2019, month: int = 1) -> DataFrame:
     """Batch scoring run: load the saved winning model (training it first if none is saved) and score a month."""
     path = saved_model_path(spark, tables_dir)
-    try:
-        model = PipelineModel.load(path)
-    except Exception:  # no saved model yet: run the selection job once
+    if path is None:  # no saved model yet: run the selection job once
         delay_model_selection(spark, tables_dir)
-        model = PipelineModel.load(path)
+        path = saved_model_path(spark, tables_dir)
+    model = PipelineModel.load(path)
     out = f"{job_dir(spark, 'score_loaded_flights', tables_dir)}/predictions"
     return score_month(spark, read_flights(spark, tables_dir), model, year, month, out)

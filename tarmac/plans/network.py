@@ -10,7 +10,7 @@ from tarmac.operators import graph, route_map, routes
 from tarmac.operators.cleaning import trip_table
 from tarmac.plans.common import EDGES_SQL, TRIPS_SQL, cleaned, edges, trips
 from tarmac.plans.routes import DELAYED_ROUTE_COUNTS_SQL
-from tarmac.session import ensure_checkpoint_dir, job_dir
+from tarmac.session import ensure_checkpoint_dir, run_dir
 from tarmac.sources.tables import read_table
 
 
@@ -215,27 +215,27 @@ FROM loc LEFT JOIN deg ON deg.airport = loc.name LEFT JOIN adj ON adj.origin = l
 def airport_network_report(spark: SparkSession, tables_dir: str, origins: Sequence[str] = ("PHL",)) -> DataFrame:
     """The graph job: build the airport graph, rank airports and export the delayed-route map.
 
-    Vertices and edges are written once under the job folder and every later
+    Vertices and edges are written once in the run's folder and every later
     step reads them back, so the flight table is scanned and cleaned once.
     Side outputs: graph size, edges to airports without a vertex, one
     node-link JSON document per origin and the route map rows.
     """
-    out = job_dir(spark, "airport_network_report", tables_dir)
+    out = run_dir(spark, "airport_network_report", tables_dir)
     ensure_checkpoint_dir(spark)
     t = trip_table(cleaned(spark, tables_dir))
-    graph.airport_vertices(t).write.mode("overwrite").parquet(f"{out}/vertices")
-    routes.flight_edges(t).write.mode("overwrite").parquet(f"{out}/edges")
+    graph.airport_vertices(t).write.parquet(f"{out}/vertices")
+    routes.flight_edges(t).write.parquet(f"{out}/edges")
     vertices = spark.read.parquet(f"{out}/vertices")
     edge_table = spark.read.parquet(f"{out}/edges")
-    graph.graph_size(edge_table).write.mode("overwrite").parquet(f"{out}/graph_size")
-    graph.edges_without_vertex(edge_table, vertices).write.mode("overwrite").parquet(f"{out}/edges_without_vertex")
+    graph.graph_size(edge_table).write.parquet(f"{out}/graph_size")
+    graph.edges_without_vertex(edge_table, vertices).write.parquet(f"{out}/edges_without_vertex")
     counts = routes.delayed_route_counts(spark, routes.delayed_edges(edge_table), origins).checkpoint()
     docs = route_map.node_link_export(counts)
-    docs.select("origin", "document").write.mode("overwrite").partitionBy("origin").text(f"{out}/node_link_json")
+    docs.select("origin", "document").write.partitionBy("origin").text(f"{out}/node_link_json")
     airports = read_table(spark, tables_dir, "airports")
-    route_map.route_map_data(counts, airports).write.mode("overwrite").parquet(f"{out}/route_map_data")
+    route_map.route_map_data(counts, airports).write.parquet(f"{out}/route_map_data")
     ranked = graph.top_ranked_airports(graph.pagerank(None, edge_table), vertices, 20)
-    ranked.write.mode("overwrite").parquet(f"{out}/top_ranked_airports")
+    ranked.write.parquet(f"{out}/top_ranked_airports")
     return spark.read.parquet(f"{out}/top_ranked_airports").orderBy("rank")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.operators import rankings, routes
 from tarmac.plans.common import CLEANED_SQL, EDGES_SQL, cleaned, edges
 from tarmac.operators.cleaning import trip_table
-from tarmac.session import job_dir
+from tarmac.session import run_dir
 from tarmac.sources.tables import read_table
 
 _EDGE_COLS = "delay, src, dst, city_dst, state_dst"
@@ -107,12 +107,12 @@ def delay_ranking_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Flights are cleaned once and the edge table is written and reused by the
     four side outputs (ATL route means, top 20 routes, delayed SFO flights and
-    PHL delayed route counts), each written as a table under the job folder.
+    PHL delayed route counts), each written as a table in the run's folder.
     """
-    out = job_dir(spark, "delay_ranking_report", tables_dir)
+    out = run_dir(spark, "delay_ranking_report", tables_dir)
     clean = cleaned(spark, tables_dir)
     trips = trip_table(clean)
-    routes.flight_edges(trips).write.mode("overwrite").parquet(f"{out}/edges")
+    routes.flight_edges(trips).write.parquet(f"{out}/edges")
     edge_table = spark.read.parquet(f"{out}/edges")
     side = {
         "route_mean_delay_ATL": rankings.route_mean_delay(edge_table, "ATL"),
@@ -121,10 +121,10 @@ def delay_ranking_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "delayed_route_counts_PHL": routes.delayed_route_counts(spark, routes.delayed_edges(edge_table), ["PHL"]),
     }
     for name, df in side.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.parquet(f"{out}/{name}")
     ranked = rankings.top_delay_carriers(rankings.carrier_delay_totals(clean), 10)
     report = rankings.attach_carrier_names(ranked, read_table(spark, tables_dir, "carriers"))
-    report.write.mode("overwrite").parquet(f"{out}/top_delay_carriers")
+    report.write.parquet(f"{out}/top_delay_carriers")
     return spark.read.parquet(f"{out}/top_delay_carriers").orderBy("rank")
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -25,7 +27,7 @@ WORK_DIR_CONF = "spark.tarmac.work.dir"
 # Version of the layout of job folders (tables, commit logs, stream checkpoints).
 # Bump it whenever stored state changes shape or meaning, so that a new release
 # never resumes from state an older one wrote.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 def build_session(master: str | None = None, app_name: str = "tarmac", **conf: str) -> SparkSession:
@@ -77,3 +79,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{shared_root(spark)}/tarmac/_rdd_checkpoints")
+
+
+def run_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A new folder for one run of a job; names sort by start time.
+
+    Report jobs write every output of a run here instead of overwriting the
+    previous run's files, so no earlier output is ever deleted.
+    """
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{job_dir(spark, job, source)}/runs/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_run(spark: SparkSession, job: str, source: str, complete_marker: str) -> str | None:
+    """The newest run folder of a job holding ``complete_marker`` (a relative path), if any."""
+    jvm = spark.sparkContext._jvm
+    runs = jvm.org.apache.hadoop.fs.Path(f"{job_dir(spark, job, source)}/runs")
+    fs = runs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(runs):
+        return None
+    names = sorted((status.getPath().toString() for status in fs.listStatus(runs)), reverse=True)
+    for name in names:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{name}/{complete_marker}")):
+            return name
+    return None

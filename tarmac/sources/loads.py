@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tarmac.schema import REPORT_NAMES, REPORT_SCHEMA
 from tarmac.sources import archives as zips
 from tarmac.sources.extract_text import load_audit, loaded_rows, parse_lines, rejected_lines
+from tarmac.sources.partition_log import PartitionLog
 
 MANIFEST = "_committed"
 
@@ -125,19 +126,22 @@ def load_and_clean(spark: SparkSession, lines: DataFrame, table_dir: str) -> Dat
     """Load extract files, keep flights with all five causes recorded, write the cleaned table and its profile.
 
     Side outputs under ``table_dir``: ``cleaned`` (partitioned by YEAR and
-    MONTH), ``clean_counts`` (rows before and after cleaning) and ``profile``
-    (``describe_columns`` of the cleaned rows).  They are derived from the
-    committed load, so rerunning after a stop rewrites them without adding a
-    row twice.
+    MONTH, replaced through a commit log), and per run under ``reports/<run>``
+    the rows before and after cleaning (``clean_counts``) and the profile of
+    the cleaned rows (``profile``, as ``describe_columns``).  Everything is
+    derived from the committed load, so rerunning after a stop adds no row twice.
     """
     load_extract_files(spark, lines, table_dir)
     flights = loaded_flights(spark, table_dir)
-    clean = clean_flights(flights)
-    clean.write.mode("overwrite").partitionBy("YEAR", "MONTH").parquet(f"{table_dir}/cleaned")
-    cleaned = spark.read.parquet(f"{table_dir}/cleaned").select(*FLIGHT_OUTPUT)
-    counts = cleaning_counts(flights)
-    counts.write.mode("overwrite").parquet(f"{table_dir}/clean_counts")
-    describe_columns(cleaned).write.mode("overwrite").parquet(f"{table_dir}/profile")
+    run = f"r{uuid.uuid4().hex}"
+    log = PartitionLog(spark, f"{table_dir}/cleaned", ["YEAR", "MONTH"])
+    log.write(clean_flights(flights), run)
+    written = spark.read.parquet(f"{table_dir}/cleaned/data/run={run}")
+    log.commit(run, log.next_seq(), written.select("YEAR", "MONTH"))
+    current = log.read()
+    cleaned = (current if current is not None else written).select(*FLIGHT_OUTPUT)
+    cleaning_counts(flights).write.parquet(f"{table_dir}/reports/{run}/clean_counts")
+    describe_columns(cleaned).write.parquet(f"{table_dir}/reports/{run}/profile")
     return cleaned
 
 

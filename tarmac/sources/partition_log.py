@@ -59,7 +59,12 @@ class PartitionLog:
         return data.join(runs, [*self.partitions, "run"], "left_semi").drop("run")
 
     def write(self, rows: DataFrame, run: str) -> None:
-        """Write ``rows`` (which hold the partition columns) as run ``run``; not yet visible."""
+        """Write ``rows`` (which hold the partition columns) as run ``run``; not yet visible.
+
+        Run names are new for every run (a random id, or a stream's batch id);
+        writing a name again only replaces an uncommitted earlier attempt of
+        the same run.
+        """
         (
             rows.hint("rebalance", *self.partitions)
             .write.mode("overwrite")

@@ -9,7 +9,7 @@ import os
 from pyspark.ml import PipelineModel
 
 from tarmac.plans import models, network, routes
-from tarmac.session import job_dir
+from tarmac.session import latest_run
 
 
 def _local(path: str) -> str:
@@ -19,7 +19,7 @@ def _local(path: str) -> str:
 def test_network_job_writes_graph_and_map_outputs(spark, small_dir):
     top = network.airport_network_report(spark, small_dir).collect()
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
-    out = job_dir(spark, "airport_network_report", small_dir)
+    out = latest_run(spark, "airport_network_report", small_dir, "top_ranked_airports/_SUCCESS")
     for name in ["vertices", "edges", "graph_size", "edges_without_vertex", "route_map_data", "top_ranked_airports"]:
         assert spark.read.parquet(f"{out}/{name}").count() >= 0
     size = spark.read.parquet(f"{out}/graph_size").first()
@@ -34,7 +34,7 @@ def test_network_job_writes_graph_and_map_outputs(spark, small_dir):
 def test_ranking_job_writes_route_rankings(spark, small_dir):
     report = routes.delay_ranking_report(spark, small_dir).collect()
     assert len(report) == 10 and all(r.carrier_name is not None for r in report)
-    out = job_dir(spark, "delay_ranking_report", small_dir)
+    out = latest_run(spark, "delay_ranking_report", small_dir, "top_delay_carriers/_SUCCESS")
     assert spark.read.parquet(f"{out}/top_routes").count() == 20
     assert spark.read.parquet(f"{out}/delayed_from_SFO").where("src <> 'SFO' OR delay <= 0").count() == 0
     assert spark.read.parquet(f"{out}/route_mean_delay_ATL").where("src <> 'ATL'").count() == 0
@@ -46,7 +46,7 @@ def test_model_job_saves_winner_and_reports(spark, small_dir):
     assert [r.candidate for r in board] == [0, 1, 2, 3]
     chosen = [r for r in board if r.chosen]
     assert len(chosen) == 1 and chosen[0].mean_r2 == max(r.mean_r2 for r in board)
-    out = job_dir(spark, "delay_model_selection", small_dir)
+    out = latest_run(spark, "delay_model_selection", small_dir, "model/metadata/_SUCCESS")
     model = PipelineModel.load(f"{out}/model")
     assert len(model.stages) >= 2
     assert spark.read.parquet(f"{out}/predictions").count() > 0

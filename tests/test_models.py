@@ -148,11 +148,12 @@ def test_tree_and_forest_queries_report_importances(spark, small_dir):
 def test_linear_query_saves_its_pipeline(spark, small_dir):
     from pyspark.ml import PipelineModel
 
-    from tarmac.session import job_dir
+    from tarmac.session import latest_run
 
     coefs = {r.term: r.coefficient for r in model_plans.linear_delay_model(spark, small_dir).collect()}
     assert "intercept" in coefs and len(coefs) > 10
-    saved = PipelineModel.load(f"{job_dir(spark, 'linear_delay_model', small_dir)}/model")
+    run = latest_run(spark, "linear_delay_model", small_dir, "model/metadata/_SUCCESS")
+    saved = PipelineModel.load(f"{run}/model")
     assert saved.stages[-1].intercept == pytest.approx(coefs["intercept"])
 
 
