@@ -108,3 +108,24 @@ def origin_on_time_rate(current: DataFrame) -> DataFrame:
         F.count_if(F.col("DEP_DEL15") == 0).cast("bigint").alias("on_time"),
     )
     return agg.select("*", F.when(F.col("departed") > 0, F.col("on_time") / F.col("departed")).alias("on_time_rate"))
+
+
+def carrier_on_time_trend(current: DataFrame, carrier: str = CARRIER) -> DataFrame:
+    """Monthly on-time arrival rate per carrier and its change from the carrier's previous month.
+
+    Runs over current flight versions.  ``arrived`` counts flights with a
+    recorded ``ARR_DEL15``, ``on_time`` those with ``ARR_DEL15 = 0``;
+    ``on_time_rate`` is null when nothing arrived, and ``rate_change`` compares
+    with the carrier's previous month present in the data (null for its first).
+    The window is partitioned by carrier and ordered by month, so each task
+    holds one carrier's months, never flights.
+    """
+    monthly = current.groupBy("YEAR", "MONTH", carrier).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count("ARR_DEL15").alias("arrived"),
+        F.count_if(F.col("ARR_DEL15") == 0).cast("bigint").alias("on_time"),
+    )
+    rate = F.when(F.col("arrived") > 0, F.col("on_time") / F.col("arrived"))
+    with_rate = monthly.withColumn("on_time_rate", rate)
+    previous = F.lag("on_time_rate").over(Window.partitionBy(carrier).orderBy("YEAR", "MONTH"))
+    return with_rate.withColumn("rate_change", F.col("on_time_rate") - previous)

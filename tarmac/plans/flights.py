@@ -239,3 +239,19 @@ SELECT YEAR, MONTH, ORIGIN, count(*)::BIGINT AS flights, count(DEP_DELAY)::BIGIN
          AS on_time_rate
 FROM ({UPSERT_FLIGHT_RECORDS_SQL}) GROUP BY YEAR, MONTH, ORIGIN
 """
+
+
+def carrier_on_time_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly on-time arrival rate per carrier over current flight versions, with month-on-month change."""
+    return rankings.carrier_on_time_trend(versions.latest_versions(read_flights(spark, tables_dir)))
+
+
+CARRIER_ON_TIME_TREND_SQL = f"""
+WITH m AS (
+  SELECT YEAR, MONTH, OP_UNIQUE_CARRIER, count(*)::BIGINT AS flights, count(ARR_DEL15)::BIGINT AS arrived,
+         count(*) FILTER (WHERE ARR_DEL15 = 0)::BIGINT AS on_time
+  FROM ({UPSERT_FLIGHT_RECORDS_SQL}) GROUP BY YEAR, MONTH, OP_UNIQUE_CARRIER),
+r AS (SELECT *, CASE WHEN arrived > 0 THEN on_time / arrived END AS on_time_rate FROM m)
+SELECT *, on_time_rate - lag(on_time_rate) OVER (PARTITION BY OP_UNIQUE_CARRIER ORDER BY YEAR, MONTH) AS rate_change
+FROM r
+"""

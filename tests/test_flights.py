@@ -26,6 +26,7 @@ SQL_QUERIES = [
     ("flight_revision_audit", flights.flight_revision_audit, flights.FLIGHT_REVISION_AUDIT_SQL),
     ("delay_cause_breakdown", flights.delay_cause_breakdown, flights.DELAY_CAUSE_BREAKDOWN_SQL),
     ("origin_on_time_rate", flights.origin_on_time_rate, flights.ORIGIN_ON_TIME_RATE_SQL),
+    ("carrier_on_time_trend", flights.carrier_on_time_trend, flights.CARRIER_ON_TIME_TREND_SQL),
 ]
 
 
