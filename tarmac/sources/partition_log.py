@@ -2,7 +2,8 @@
 
 A write never touches existing files: each run writes its rows under
 ``data/run=<run>/<partition columns>`` and then appends one commit row per
-partition it replaces, with a sequence number.  Readers take, for every
+partition it replaces, with a sequence number.  Partition columns hold
+integers or plain text (they become folder names).  Readers take, for every
 partition, the committed run with the highest sequence.  A run stopped before
 its commit is invisible, and a rerun writes again under its own run name, so
 replacing partitions is crash-safe without deleting or renaming anything.
@@ -51,12 +52,28 @@ class PartitionLog:
         return 0 if top is None else int(top) + 1
 
     def read(self) -> DataFrame | None:
-        """The current rows: every partition from its latest committed run."""
+        """The current rows: every partition from its latest committed run.
+
+        Only the folders of the committed runs are listed and read, so reading
+        costs the same however many superseded runs lie beside them.  The
+        commit table holds one row per partition (months, key buckets), small
+        enough to gather on the driver to build the folder list.
+        """
         runs = self.committed_runs()
         if runs is None:
             return None
-        data = self.spark.read.parquet(f"{self.table_dir}/data")
-        return data.join(runs, [*self.partitions, "run"], "left_semi").drop("run")
+        data = f"{self.table_dir}/data"
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        paths = []
+        for row in runs.collect():
+            path = f"{data}/run={row['run']}/" + "/".join(f"{c}={row[c]}" for c in self.partitions)
+            hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+            if hadoop_path.getFileSystem(conf).exists(hadoop_path):
+                paths.append(path)
+        if not paths:
+            return None
+        return self.spark.read.option("basePath", data).parquet(*paths).drop("run")
 
     def write(self, rows: DataFrame, run: str) -> None:
         """Write ``rows`` (which hold the partition columns) as run ``run``; not yet visible.

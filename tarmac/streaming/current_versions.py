@@ -94,9 +94,19 @@ def run_current_version_stream(
     return writer.start()
 
 
+# Schemas of the stored tables, for reading a table no batch has written rows to yet.
+_EMPTY = {
+    "daily": "YEAR int, MONTH int, FL_DATE date, ORIGIN string, flights bigint, departed bigint, "
+    "delayed bigint, total_delay double",
+    "carrier": "YEAR int, MONTH int, OP_UNIQUE_CARRIER string, total_delay double, flights bigint",
+}
+
+
 def _read(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     df = _logs(spark, out_dir)[name].read()
     if df is None:
+        if name in _EMPTY:
+            return spark.createDataFrame([], _EMPTY[name])
         raise FileNotFoundError(f"no committed batch under {out_dir}")
     return df
 

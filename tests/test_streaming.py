@@ -138,3 +138,18 @@ def test_merge_stopped_before_commit_leaves_the_table_intact(spark, tmp_path, sm
     assert rows_of(versions.read_current(spark, table, flights.columns)) == before
     done = versions.merge_latest(spark, flights, table)
     assert rows_of(done) == rows_of(_current(flights))
+
+
+def test_carrier_totals_empty_until_a_clean_flight_arrives(spark, tmp_path):
+    import datetime as dt
+
+    # A made-up delivery whose only flight has no cause minutes.
+    schema = ("YEAR int, MONTH int, FL_DATE date, OP_UNIQUE_CARRIER string, OP_CARRIER_FL_NUM int, ORIGIN string, "
+              "DEP_DELAY double, DEP_DELAY_NEW double, DEP_DEL15 double, CARRIER_DELAY double, WEATHER_DELAY double, "
+              "NAS_DELAY double, SECURITY_DELAY double, LATE_AIRCRAFT_DELAY double, loaded_at timestamp")
+    row = (2019, 1, dt.date(2019, 1, 1), "AA", 1, "ATL", 3.0, 3.0, 0.0, None, None, None, None, None,
+           dt.datetime(2019, 2, 1))
+    out = str(tmp_path / "out")
+    current_versions.apply_batch(spark, spark.createDataFrame([row], schema), out, 0)
+    assert current_versions.carrier_delay_totals(spark, out).count() == 0
+    assert current_versions.daily_origin_delays(spark, out).count() == 1
