@@ -67,8 +67,9 @@ def checked_label(df: DataFrame, label: str = LABEL) -> DataFrame:
     return df.withColumn(label, checked)
 
 
-def fit_encoder(df: DataFrame, label: str = LABEL) -> PipelineModel:
-    return Pipeline(stages=[formula(label)]).fit(df)
+def fit_encoder(df: DataFrame, label: str = LABEL, columns: list[str] = MODEL_COLUMNS) -> PipelineModel:
+    """Fit the formula ``label ~ columns`` (carrier order, vector layout) on ``df``."""
+    return Pipeline(stages=[formula(label, columns)]).fit(df)
 
 
 def encode(encoder: PipelineModel, df: DataFrame, label: str = LABEL) -> DataFrame:

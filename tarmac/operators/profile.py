@@ -24,51 +24,37 @@ def describe_columns(df: DataFrame, columns: list[str] = REPORT_NAMES) -> DataFr
     ``text_min``/``text_max`` by byte order; date columns give them as
     ``yyyy-mm-dd``.  A column without values has ``value_count`` 0 and nulls.
 
-    The columns are unpivoted into ``(column_name, value)`` rows, one stream
-    for numbers and one for text, and each is aggregated by column name: a
+    The columns are unpivoted into ``(column_name, number, text)`` rows (one
+    slot filled per column) and aggregated by column name in one pass: a
     handful of small aggregates per row instead of one very wide aggregate,
     which keeps the generated code compact.  Partial aggregation collapses the
     unpivoted rows inside each task, so only one row per column is shuffled.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    numeric = [c for c in columns if isinstance(types[c], _NUMERIC)]
-    textual = [c for c in columns if c not in numeric]
 
-    def as_text(name: str):
+    def value(name: str):
+        if isinstance(types[name], _NUMERIC):
+            return F.col(name).cast("double"), F.lit(None).cast("string")
         if isinstance(types[name], (T.DateType, T.TimestampType)):
-            return F.date_format(F.col(name), "yyyy-MM-dd")
-        return F.col(name).cast("string")
+            return F.lit(None).cast("double"), F.date_format(F.col(name), "yyyy-MM-dd")
+        return F.lit(None).cast("double"), F.col(name).cast("string")
 
-    null_d = F.lit(None).cast("double")
-    null_s = F.lit(None).cast("string")
-    parts = []
-    if numeric:
-        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in numeric])
-        nums = df.select(F.inline(pairs)).groupBy("column_name").agg(
-            F.count("v").alias("value_count"),
-            F.avg("v").alias("mean"),
-            F.stddev_samp("v").alias("stddev"),
-            F.min("v").alias("min_value"),
-            F.max("v").alias("max_value"),
-        )
-        parts.append(nums.select("*", null_s.alias("text_min"), null_s.alias("text_max")))
-    if textual:
-        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), as_text(c).alias("t")) for c in textual])
-        texts = df.select(F.inline(pairs)).groupBy("column_name").agg(
-            F.count("t").alias("value_count"), F.min("t").alias("text_min"), F.max("t").alias("text_max")
-        )
-        parts.append(
-            texts.select(
-                "column_name", "value_count", null_d.alias("mean"), null_d.alias("stddev"),
-                null_d.alias("min_value"), null_d.alias("max_value"), "text_min", "text_max",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    records = []
+    for name in columns:
+        v, t = value(name)
+        records.append(F.struct(F.lit(name).alias("column_name"), v.alias("v"), t.alias("t")))
+    stats = df.select(F.inline(F.array(*records))).groupBy("column_name").agg(
+        (F.count("v") + F.count("t")).alias("value_count"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("stddev"),
+        F.min("v").alias("min_value"),
+        F.max("v").alias("max_value"),
+        F.min("t").alias("text_min"),
+        F.max("t").alias("text_max"),
+    )
     # Every requested column gets a row, also when the table has no rows at all.
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return names.join(out, "column_name", "left").select(
+    return names.join(stats, "column_name", "left").select(
         "column_name",
         F.coalesce(F.col("value_count"), F.lit(0)).cast("bigint").alias("value_count"),
         "mean", "stddev", "min_value", "max_value", "text_min", "text_max",
@@ -101,8 +87,10 @@ def correlation_matrix(df: DataFrame, columns: list[str] = MODEL_NUMERIC_COLUMNS
         F.col("a") == F.col("b"), F.when(F.col("sxx") > 0, F.lit(1.0))
     ).otherwise(F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
     upper = moments.select("a", "b", r.cast("double").alias("r"))
-    mirrored = upper.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "r")
-    everything = upper.unionByName(mirrored)
+    forward = F.struct(F.col("a").alias("a"), F.col("b").alias("b"), F.col("r").alias("r"))
+    backward = F.struct(F.col("b").alias("a"), F.col("a").alias("b"), F.col("r").alias("r"))
+    both = F.when(F.col("a") == F.col("b"), F.array(forward)).otherwise(F.array(forward, backward))
+    everything = upper.select(F.inline(both))
     # Every ordered pair gets a row, also when the table has no rows at all.
     grid = df.sparkSession.createDataFrame([(a, b) for a in columns for b in columns], "a string, b string")
     return grid.join(everything, ["a", "b"], "left").select(

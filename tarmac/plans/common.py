@@ -8,7 +8,7 @@ from tarmac.operators.cleaning import clean_flights, trip_table
 from tarmac.operators.routes import flight_edges
 from tarmac.sources.tables import read_flights
 
-# SQL predicate of a cleaned flight, shared by the reference SQL of the plans.
+# SQL predicate of a cleaned flight, shared by the SQL statements the plans are checked against.
 CLEAN_PREDICATE_SQL = " AND ".join(
     f"{c} IS NOT NULL AND NOT isnan({c})"
     for c in ["CARRIER_DELAY", "WEATHER_DELAY", "NAS_DELAY", "SECURITY_DELAY", "LATE_AIRCRAFT_DELAY"]
