@@ -51,15 +51,27 @@ def route_weights(edges: DataFrame) -> DataFrame:
 def edges_without_vertex(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """Per airport code with no vertex, the number of edges touching it.
 
-    Edges are collapsed to routes first; each route's endpoints (a self-loop
-    counts once) are matched against the vertex ids with an anti join.  Without
-    ``vertices`` the vertices are the origins of the edges, taken from the
-    same route table so the flights are read once.
+    Edges are collapsed to routes first; each route contributes its flights to
+    each of its endpoints (a self-loop counts once).  Without ``vertices`` the
+    vertices are the origins of the edges: one aggregate per endpoint marks
+    whether it ever is an origin, so the flights are read once and no join is
+    needed.  With ``vertices`` the endpoints are matched with an anti join.
     """
     routes = route_weights(edges)
-    ids = origin_ids(routes) if vertices is None else vertices.select("id")
-    ends = routes.select(F.explode(F.array_distinct(F.array("src", "dst"))).alias("airport"), "flights")
-    missing = ends.join(ids.select(F.col("id").alias("airport")), "airport", "left_anti")
+    ends = routes.select(
+        F.explode(
+            F.when(F.col("src") == F.col("dst"), F.array(F.struct(F.col("src").alias("airport"), F.lit(True).alias("origin"))))
+            .otherwise(F.array(F.struct(F.col("src").alias("airport"), F.lit(True).alias("origin")),
+                               F.struct(F.col("dst").alias("airport"), F.lit(False).alias("origin"))))
+        ).alias("end"),
+        "flights",
+    ).select("end.airport", "end.origin", "flights")
+    if vertices is None:
+        per_airport = ends.groupBy("airport").agg(
+            F.max("origin").alias("is_origin"), F.sum("flights").cast("bigint").alias("edges")
+        )
+        return per_airport.where(~F.col("is_origin")).select("airport", "edges")
+    missing = ends.join(vertices.select(F.col("id").alias("airport")), "airport", "left_anti")
     return missing.groupBy("airport").agg(F.sum("flights").cast("bigint").alias("edges"))
 
 
@@ -162,12 +174,15 @@ def top_ranked_airports(ranks: DataFrame, vertices: DataFrame, k: int = 20) -> D
 def two_hop_routes(edges: DataFrame) -> DataFrame:
     """Two-hop connections ``a -> b -> c`` with ``a != c`` and the flights on each leg.
 
-    Flights are collapsed to routes before the self-join, so the join runs on at
-    most one row per airport pair; its output is inherently one row per
+    Flights are collapsed to routes and checkpointed before the self-join, so
+    the flights are read once and the join runs on at most one row per airport
+    pair; its output is inherently one row per
     (in-route, out-route) pair through ``b``, bounded by the square of the number
     of airports per ``b``.
     """
     routes = route_weights(edges)
+    ensure_checkpoint_dir(edges.sparkSession)
+    routes = routes.checkpoint()
     first = routes.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("flights").alias("flights_ab"))
     second = routes.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("flights").alias("flights_bc"))
     return (

@@ -53,3 +53,8 @@ def test_map_queries_read_checkpointed_route_counts(spark, small_dir):
 
 def test_pagerank_iterations_run_on_checkpointed_routes(spark, small_dir):
     assert "ontime.parquet" not in _plan(network.airport_pagerank(spark, small_dir))
+
+
+def test_graph_queries_read_the_flights_once(spark, small_dir):
+    assert _plan(network.edges_without_vertex(spark, small_dir)).count("ontime.parquet") == 1
+    assert "ontime.parquet" not in _plan(network.route_motif_two_hop(spark, small_dir))
