@@ -1,8 +1,9 @@
 """Column profiles of a flight table: summary statistics and pairwise correlation.
 
-Both profiles read the table once and unpivot it into one record per column
-(or column pair) per row, then aggregate by column name; partial aggregation
-leaves a handful of rows per task, so the shuffle is tiny whatever the table size.
+Both profiles read each column once and unpivot numbers into one record per
+column (or column pair) per row, then aggregate by column name; partial
+aggregation leaves a handful of rows per task, so the shuffle is tiny whatever
+the table size.
 """
 
 from __future__ import annotations
@@ -24,34 +25,55 @@ def describe_columns(df: DataFrame, columns: list[str] = REPORT_NAMES) -> DataFr
     ``text_min``/``text_max`` by byte order; date columns give them as
     ``yyyy-mm-dd``.  A column without values has ``value_count`` 0 and nulls.
 
-    The columns are unpivoted into ``(column_name, number, text)`` rows (one
-    slot filled per column) and aggregated by column name in one pass: a
-    handful of small aggregates per row instead of one very wide aggregate,
-    which keeps the generated code compact.  Partial aggregation collapses the
-    unpivoted rows inside each task, so only one row per column is shuffled.
+    Numeric columns are unpivoted into ``(column_name, value)`` rows and
+    aggregated by name: fixed-width buffers, so a hash aggregate with partial
+    aggregation per task.  Text columns (whose min and max need variable-width
+    buffers, which a grouped aggregate would have to sort) get one global
+    aggregate with no grouping.  The two passes read disjoint columns, so
+    together they read each column once.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
+    numeric = [c for c in columns if isinstance(types[c], _NUMERIC)]
+    textual = [c for c in columns if c not in numeric]
+    null_d = F.lit(None).cast("double")
+    null_s = F.lit(None).cast("string")
+    parts = []
+    if numeric:
+        records = F.array(
+            *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in numeric]
+        )
+        nums = df.select(F.inline(records)).groupBy("column_name").agg(
+            F.count("v").alias("value_count"),
+            F.avg("v").alias("mean"),
+            F.stddev_samp("v").alias("stddev"),
+            F.min("v").alias("min_value"),
+            F.max("v").alias("max_value"),
+        )
+        parts.append(nums.select("*", null_s.alias("text_min"), null_s.alias("text_max")))
+    if textual:
 
-    def value(name: str):
-        if isinstance(types[name], _NUMERIC):
-            return F.col(name).cast("double"), F.lit(None).cast("string")
-        if isinstance(types[name], (T.DateType, T.TimestampType)):
-            return F.lit(None).cast("double"), F.date_format(F.col(name), "yyyy-MM-dd")
-        return F.lit(None).cast("double"), F.col(name).cast("string")
+        def as_text(name: str):
+            if isinstance(types[name], (T.DateType, T.TimestampType)):
+                return F.date_format(F.col(name), "yyyy-MM-dd")
+            return F.col(name).cast("string")
 
-    records = []
-    for name in columns:
-        v, t = value(name)
-        records.append(F.struct(F.lit(name).alias("column_name"), v.alias("v"), t.alias("t")))
-    stats = df.select(F.inline(F.array(*records))).groupBy("column_name").agg(
-        (F.count("v") + F.count("t")).alias("value_count"),
-        F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("stddev"),
-        F.min("v").alias("min_value"),
-        F.max("v").alias("max_value"),
-        F.min("t").alias("text_min"),
-        F.max("t").alias("text_max"),
-    )
+        aggs = []
+        for i, c in enumerate(textual):
+            aggs += [F.count(c).alias(f"n{i}"), F.min(as_text(c)).alias(f"lo{i}"), F.max(as_text(c)).alias(f"hi{i}")]
+        rows = F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"), F.col(f"n{i}").alias("value_count"),
+                    null_d.alias("mean"), null_d.alias("stddev"), null_d.alias("min_value"), null_d.alias("max_value"),
+                    F.col(f"lo{i}").alias("text_min"), F.col(f"hi{i}").alias("text_max"),
+                )
+                for i, c in enumerate(textual)
+            ]
+        )
+        parts.append(df.agg(*aggs).select(F.inline(rows)))
+    stats = parts[0]
+    for part in parts[1:]:
+        stats = stats.unionByName(part)
     # Every requested column gets a row, also when the table has no rows at all.
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return names.join(stats, "column_name", "left").select(

@@ -40,10 +40,17 @@ def test_latest_versions_limit_rows_before_the_shuffle(spark, small_dir):
     assert "Partial" in plan[partial:] and plan.count("Exchange") == 1
 
 
-def test_profiles_read_the_table_once(spark, small_dir):
-    for df in (flights.describe_columns(spark, small_dir), flights.correlation_matrix(spark, small_dir)):
-        plan = _plan(df)
-        assert plan.count("ontime.parquet") == 1
+def test_profiles_read_each_column_once(spark, small_dir):
+    assert _plan(flights.correlation_matrix(spark, small_dir)).count("ontime.parquet") == 1
+    plan = _plan(flights.describe_columns(spark, small_dir))
+    schemas = [part.split(">")[0] for part in plan.split("ReadSchema: struct<")[1:]]
+    report = ["YEAR", "FL_DATE", "ORIGIN", "DEST_CITY_NAME", "LATE_AIRCRAFT_DELAY"]
+    for name in report:
+        # Each report column is read by exactly one of the scans (the cause columns also feed the cleaning filter).
+        hits = sum(f"{name}:" in schema for schema in schemas)
+        assert hits == (len(schemas) if name == "LATE_AIRCRAFT_DELAY" else 1)
+    # Text stats are one global aggregate: no grouping key, so nothing is sorted.
+    assert all("key=[]" in line for line in plan.splitlines() if "SortAggregate" in line)
 
 
 def test_map_queries_read_checkpointed_route_counts(spark, small_dir):
