@@ -19,8 +19,12 @@ def airport_vertices(trips: DataFrame, country: str = "USA") -> DataFrame:
 
     An airport recorded under several (city, state) pairs keeps the smallest
     pair, so every id occurs once.  Destination-only airports get no vertex.
+    The distinct (airport, city, state) triples are found first with a hash
+    aggregate (map-side partial), so the minimum over text pairs, which needs a
+    sort-based aggregate, runs only on a handful of spellings per airport.
     """
-    smallest = trips.groupBy("src").agg(F.min(F.struct("city_src", "state_src")).alias("_a"))
+    spellings = trips.select("src", "city_src", "state_src").distinct()
+    smallest = spellings.groupBy("src").agg(F.min(F.struct("city_src", "state_src")).alias("_a"))
     return smallest.select(
         F.col("src").alias("id"),
         F.col("_a.city_src").alias("City"),
