@@ -20,15 +20,16 @@ def airport_vertices(trips: DataFrame, country: str = "USA") -> DataFrame:
     An airport recorded under several (city, state) pairs keeps the smallest
     pair, so every id occurs once.  Destination-only airports get no vertex.
     The distinct (airport, city, state) triples are found first with a hash
-    aggregate (map-side partial), so the minimum over text pairs, which needs a
-    sort-based aggregate, runs only on a handful of spellings per airport.
+    aggregate (map-side partial); the smallest pair per airport is then picked
+    by a window over those few spellings, so no sort runs over the flights.
     """
     spellings = trips.select("src", "city_src", "state_src").distinct()
-    smallest = spellings.groupBy("src").agg(F.min(F.struct("city_src", "state_src")).alias("_a"))
+    first = Window.partitionBy("src").orderBy(F.col("city_src").asc(), F.col("state_src").asc())
+    smallest = spellings.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
     return smallest.select(
         F.col("src").alias("id"),
-        F.col("_a.city_src").alias("City"),
-        F.col("_a.state_src").alias("State"),
+        F.col("city_src").alias("City"),
+        F.col("state_src").alias("State"),
         F.lit(country).alias("Country"),
     )
 

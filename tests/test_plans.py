@@ -67,9 +67,7 @@ def test_graph_queries_read_the_flights_once(spark, small_dir):
     assert "ontime.parquet" not in _plan(network.route_motif_two_hop(spark, small_dir))
 
 
-def test_vertex_spellings_are_deduplicated_before_the_sorted_minimum(spark, small_dir):
+def test_vertex_spellings_are_deduplicated_before_picking_the_smallest(spark, small_dir):
     plan = _plan(network.airport_vertices(spark, small_dir))
-    lines = plan.splitlines()
-    sort_at = min(i for i, line in enumerate(lines) if "SortAggregate" in line)
-    below = "\n".join(lines[sort_at:])
-    assert "HashAggregate(keys=[src" in below and "city_src" in below
+    assert "SortAggregate" not in plan
+    assert "HashAggregate(keys=[src" in plan and "Window" in plan
