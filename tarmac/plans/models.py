@@ -23,9 +23,14 @@ REG_PARAMS = (0.01, 0.04)
 
 def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = cleaning.model_table(cleaned(spark, tables_dir))
-    # Small Parquet inputs arrive as one partition; spread the rows by a hash of
-    # their values so every fit runs in parallel with a repeatable layout.
-    return rows.repartition(spark.sparkContext.defaultParallelism, *MODEL_COLUMNS)
+    # A small table can arrive as fewer partitions than the cluster has cores
+    # (one Parquet row group is one task); only then spread the rows by a hash
+    # of their values, so every fit runs in parallel with a repeatable layout.
+    # A large table keeps its scan partitioning and pays no extra shuffle.
+    cores = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores, *MODEL_COLUMNS)
+    return rows
 
 
 def train_test_split(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
