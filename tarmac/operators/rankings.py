@@ -129,3 +129,17 @@ def carrier_on_time_trend(current: DataFrame, carrier: str = CARRIER) -> DataFra
     with_rate = monthly.withColumn("on_time_rate", rate)
     previous = F.lag("on_time_rate").over(Window.partitionBy(carrier).orderBy("YEAR", "MONTH"))
     return with_rate.withColumn("rate_change", F.col("on_time_rate") - previous)
+
+
+def route_on_time_rate(current: DataFrame) -> DataFrame:
+    """Per year, month and directed route: flights, arrivals and the share arriving under 15 minutes late.
+
+    Runs over current flight versions.  ``arrived`` counts flights with a
+    recorded ``ARR_DEL15``; ``on_time_rate`` is null when nothing arrived.
+    """
+    agg = current.groupBy("YEAR", "MONTH", F.col("ORIGIN").alias("src"), F.col("DEST").alias("dst")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count("ARR_DEL15").alias("arrived"),
+        F.count_if(F.col("ARR_DEL15") == 0).cast("bigint").alias("on_time"),
+    )
+    return agg.select("*", F.when(F.col("arrived") > 0, F.col("on_time") / F.col("arrived")).alias("on_time_rate"))

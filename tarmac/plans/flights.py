@@ -255,3 +255,17 @@ r AS (SELECT *, CASE WHEN arrived > 0 THEN on_time / arrived END AS on_time_rate
 SELECT *, on_time_rate - lag(on_time_rate) OVER (PARTITION BY OP_UNIQUE_CARRIER ORDER BY YEAR, MONTH) AS rate_change
 FROM r
 """
+
+
+def route_on_time_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly on-time arrival rate per directed route over current flight versions."""
+    return rankings.route_on_time_rate(versions.latest_versions(read_flights(spark, tables_dir)))
+
+
+ROUTE_ON_TIME_RATE_SQL = f"""
+SELECT YEAR, MONTH, ORIGIN AS src, DEST AS dst, count(*)::BIGINT AS flights, count(ARR_DEL15)::BIGINT AS arrived,
+       count(*) FILTER (WHERE ARR_DEL15 = 0)::BIGINT AS on_time,
+       CASE WHEN count(ARR_DEL15) > 0 THEN (count(*) FILTER (WHERE ARR_DEL15 = 0)) / count(ARR_DEL15) END
+         AS on_time_rate
+FROM ({UPSERT_FLIGHT_RECORDS_SQL}) GROUP BY YEAR, MONTH, ORIGIN, DEST
+"""

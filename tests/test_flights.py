@@ -27,6 +27,7 @@ SQL_QUERIES = [
     ("delay_cause_breakdown", flights.delay_cause_breakdown, flights.DELAY_CAUSE_BREAKDOWN_SQL),
     ("origin_on_time_rate", flights.origin_on_time_rate, flights.ORIGIN_ON_TIME_RATE_SQL),
     ("carrier_on_time_trend", flights.carrier_on_time_trend, flights.CARRIER_ON_TIME_TREND_SQL),
+    ("route_on_time_rate", flights.route_on_time_rate, flights.ROUTE_ON_TIME_RATE_SQL),
 ]
 
 
