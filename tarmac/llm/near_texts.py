@@ -7,9 +7,9 @@ Texts that agree in a whole band of coordinates are candidates, and a candidate
 pair is a link only if the Jaccard similarity of the full sets is high enough.
 
 A band value shared by many texts does not expand into all pairs.  Its texts
-are compared with one of them first; only those that are not yet connected are
-compared further, with as many new centres as needed, until every text has been
-a centre or all that remain are connected.
+are first compared with one of them.  Only if they then still belong to several
+components are the texts outside the largest one compared with the others, in
+blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import text as tx
 from tarmac.llm.components import connected_components
-from tarmac.llm.tables import written
+from tarmac.llm.tables import slot_counts, written
 
 BANDS, ROWS = 25, 5  # a pair at a similarity of 0.8 shares no band once in 20,000
-CENTRES = 16  # centres of a band value in its second round; four times as many in each later one
+BLOCK_TEXTS = 128  # texts compared with each other in one group; larger band values are split into pairs of blocks
+INVOLVED_SLOTS = 1 << 22
 
 _SKETCH = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"
 
@@ -103,12 +104,26 @@ def _sketch(length: int):
     return sketch
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compress texts, which are shuffled up to three times."""
-    packer = zstandard.ZstdCompressor(level=1)
-    for batch in batches:
-        packed = [packer.compress(t.as_buffer()) for t in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], names=["text_id", "packed"])
+def _packed_texts(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """(text_id, packed) of the texts with one of ``ids``, compressed since they are shuffled several times.
+
+    A table of slots, fixed in size, first sets aside most texts that are not
+    asked for; the join after it is exact.
+    """
+    ids = written(ids.distinct().toDF("involved"), "involved-texts")
+    asked = slot_counts(ids.select(F.xxhash64("involved")), INVOLVED_SLOTS) > 0
+    shift = 65 - INVOLVED_SLOTS.bit_length()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            slots = batch.column("slot").to_numpy().view(np.uint64) >> np.uint64(shift)
+            batch = batch.filter(pa.array(asked[slots.astype(np.int64)]))
+            packed = [packer.compress(t.as_buffer()) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], names=["text_id", "packed"])
+
+    hashed = texts.where("text IS NOT NULL").select("doc_id", "text", F.xxhash64("doc_id").alias("slot"))
+    return written(hashed.mapInArrow(pack, "text_id bigint, packed binary").join(ids, F.col("text_id") == F.col("involved"), "left_semi"), "packed-texts")
 
 
 def _verify(length: int, percent: int):
@@ -149,7 +164,7 @@ def link_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: in
     firsts = sets.select("first_id", F.col("set_a").alias("own_a"), F.col("set_b").alias("own_b"))
     distinct = sketches.join(firsts, (F.col("doc_id") == F.col("first_id")) & (F.col("set_a") == F.col("own_a")) & (F.col("set_b") == F.col("own_b")), "left_semi")
     entries = distinct.select(F.explode("bands").alias("band"), F.col("doc_id").alias("doc"), F.col("n_shingles").cast("int").alias("size"))
-    components = connected_components(_verified_links(entries, texts, shingle_words, percent)).withColumnRenamed("id", "linked")
+    components = connected_components(verified_links(entries, texts, shingle_words, percent)).withColumnRenamed("id", "linked")
     classes = (
         sets.join(components, F.col("first_id") == F.col("linked"), "left")
         .where("copies > 1 OR component IS NOT NULL")
@@ -161,12 +176,15 @@ def link_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: in
     return sketches.join(classes, in_class, "left").select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
-def _verified_links(entries: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """Links that connect all texts whose candidate pairs are similar enough, from (band, doc, size)."""
+def verified_links(entries: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links that connect all texts that share a band value and are similar enough.
+
+    ``entries`` has (band, doc, size), ``texts`` (doc_id, text); ``size`` is the
+    number of the text's shingles of ``length`` words.
+    """
     centres = written(entries.groupBy("band").agg(F.min("doc").alias("centre"), F.max("doc").alias("last"), F.min_by("size", "doc").alias("centre_size")).where("centre < last"), "band-centres")
-    shared = written(entries.join(centres.select(F.col("band").alias("centre_band"), "centre", "centre_size"), F.col("band") == F.col("centre_band")).drop("centre_band"), "shared-bands")
-    involved = shared.select(F.col("doc").alias("involved")).distinct()
-    packed = written(texts.where("text IS NOT NULL").mapInArrow(_pack, "text_id bigint, packed binary").join(involved, F.col("text_id") == F.col("involved"), "left_semi"), "packed-texts")
+    shared = written(entries.join(centres.select(F.col("band").alias("centre_band"), "centre", "centre_size"), F.col("band") == F.col("centre_band")).drop("centre_band").distinct(), "shared-bands")
+    packed = _packed_texts(texts, shared.select("doc"))
 
     def links(pairs: DataFrame) -> DataFrame:
         close = 100 * F.least("size", "centre_size") >= percent * F.greatest("size", "centre_size")
@@ -176,22 +194,60 @@ def _verified_links(entries: DataFrame, texts: DataFrame, length: int, percent:
         return written(with_text.join(centre_texts, F.col("centre") == F.col("text_id")).drop("text_id").mapInArrow(_verify(length, percent), "centre bigint, doc bigint"), "text-links")
 
     found = links(shared)
-    remaining, number = shared.where("doc != centre").select("band", "doc", "size"), CENTRES
-    while True:
-        components = connected_components(found).withColumnRenamed("id", "linked")
-        labelled = written(remaining.join(components, F.col("doc") == F.col("linked"), "left").select("band", "doc", "size", F.coalesce("component", "doc").alias("component")), "open-texts")
-        lowest = labelled.groupBy(F.col("band").alias("open_band")).agg(F.min("component").alias("lowest"), F.max("component").alias("highest")).where("lowest < highest")
-        labelled = written(labelled.join(written(lowest, "open-bands"), F.col("band") == F.col("open_band")).drop("open_band", "highest"), "open-texts")
-        if labelled.isEmpty():
-            return found
-        # Texts outside the lowest component become centres, at most `number` for each band value.
-        slot = F.pmod(F.xxhash64("doc"), F.lit(number))
-        centres = labelled.where("component != lowest").groupBy(F.col("band").alias("centre_band"), slot.alias("slot")).agg(F.min(F.struct("doc", "component", "size")).alias("c"))
-        centres = written(centres.select("centre_band", F.col("c.doc").alias("centre"), F.col("c.component").alias("centre_component"), F.col("c.size").alias("centre_size")), "band-centres")
-        pairs = labelled.join(centres, F.col("band") == F.col("centre_band")).where("component != centre_component")
-        found = found.union(links(pairs))
-        remaining = labelled.join(centres, (F.col("band") == F.col("centre_band")) & (F.col("doc") == F.col("centre")), "left_anti").select("band", "doc", "size")
-        number *= 4
+    components = connected_components(found).withColumnRenamed("id", "linked")
+    labelled = shared.join(components, F.col("doc") == F.col("linked"), "left").select("band", "doc", F.coalesce("component", "doc").alias("component"))
+    labelled = written(labelled, "labelled-bands")
+    return found.union(_links_between_components(labelled, packed, length, percent))
+
+
+def _links_between_components(labelled: DataFrame, packed: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links that still join different components, for band values that hold several."""
+    members = F.bit_xor(F.xxhash64("doc")).alias("members")
+    bands = labelled.groupBy("band").agg(F.min("component").alias("lowest"), F.max("component").alias("highest"), F.count("*").alias("texts"), members)
+    # Band values with the same texts are compared once.
+    bands = bands.where("lowest < highest").groupBy("members", "texts").agg(F.min("band").alias("open_band"))
+    blocks = F.ceil(F.col("texts") / BLOCK_TEXTS).cast("int")
+    bands = written(bands.select("open_band", blocks.alias("blocks")), "open-bands")
+    block = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
+    dealt = (
+        labelled.join(bands, F.col("band") == F.col("open_band"))
+        .select("band", "doc", "component", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("band", "doc", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    )
+    with_text = dealt.join(packed, F.col("doc") == F.col("text_id")).select("band", "low", "high", "doc", "component", "packed")
+
+    def link(group: pa.Table) -> pa.Table:
+        return link_components(group, length, percent)
+
+    return written(with_text.groupBy("band", "low", "high").applyInArrow(link, "centre bigint, doc bigint"), "component-links")
+
+
+def link_components(group: pa.Table, length: int, percent: int) -> pa.Table:
+    """Links between texts of different components in a bounded group.
+
+    Every text outside the most frequent component is compared with all others
+    at once, by marking its shingles in the group's shingle list.
+    """
+    docs, component = group.column("doc").to_numpy(), group.column("component").to_numpy()
+    names, counts = np.unique(component, return_counts=True)
+    centres = np.flatnonzero(component != names[counts.argmax()])
+    if not len(centres):
+        return pa.table({"centre": docs[:0], "doc": docs[:0]})
+    unpacker = zstandard.ZstdDecompressor()
+    texts = [unpacker.decompress(p) for p in group.column("packed").to_pylist()]
+    hashes, bounds = shingle_sets(np.frombuffer(b"".join(texts), dtype=np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in texts])]), length)
+    distinct, codes = np.unique(hashes, return_inverse=True)
+    sizes, marked = np.diff(bounds), np.zeros(len(distinct), dtype=np.int32)
+    one, two = [docs[:0]], [docs[:0]]
+    for i in centres:
+        own = codes[bounds[i] : bounds[i + 1]]
+        marked[own] = 1
+        shared = np.add.reduceat(marked[codes], bounds[:-1])
+        marked[own] = 0
+        similar = np.flatnonzero((100 * shared >= percent * (sizes + sizes[i] - shared)) & (component != component[i]))
+        one.append(np.full(len(similar), docs[i]))
+        two.append(docs[similar])
+    return pa.table({"centre": np.concatenate(one), "doc": np.concatenate(two)})
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

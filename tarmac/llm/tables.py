@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +30,35 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def in_fold(id_column: str, folds: int = 5) -> Column:
     """True for the rows kept out of training: CRC-32 of the id's text divides by ``folds``, or no id."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % folds == 0, F.lit(True))
+
+
+SLOT_PARTS = 64
+
+
+def slot_counts(hashes: DataFrame, slots: int) -> np.ndarray:
+    """Occurrences in each of ``slots`` equal ranges of a column of 64-bit hashes.
+
+    ``slots`` is a power of two that fixes the size of the result, whatever the
+    number of rows.  Rows may also hold lists of hashes, as little-endian bytes.
+    """
+    shift, part = np.uint64(65 - slots.bit_length()), slots // SLOT_PARTS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(slots, dtype=np.int64)
+        for batch in batches:
+            column = batch.column(0)
+            lists = [column.to_numpy(zero_copy_only=False).view(np.uint64)] if pa.types.is_int64(column.type) else [np.frombuffer(v, np.uint64) for v in column.to_pylist()]
+            for values in lists:
+                total += np.bincount((values >> shift).astype(np.int64), minlength=slots)
+        if total.any():
+            yield pa.RecordBatch.from_pydict({"part": pa.array(range(SLOT_PARTS), pa.int32()), "counts": [total[i * part : (i + 1) * part].tobytes() for i in range(SLOT_PARTS)]})
+
+    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(v, np.int64) for batch in batches for v in batch.column("counts").to_pylist())
+        yield pa.RecordBatch.from_pydict({"part": pa.array([key[0].as_py()], pa.int32()), "counts": [total.tobytes()]})
+
+    counted = hashes.mapInArrow(count, "part int, counts binary")
+    result = np.zeros(slots, dtype=np.int64)
+    for row in counted.groupBy("part").applyInArrow(add, "part int, counts binary").collect():
+        result[row["part"] * part : (row["part"] + 1) * part] = np.frombuffer(row["counts"], np.int64)
+    return result
