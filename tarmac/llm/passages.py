@@ -88,7 +88,8 @@ def repeated_windows(docs: DataFrame, *, window_words: int = 50, id_column: str
         return _by_document(ids[hit], places[hit] >> 1)
 
     hits = written(texts.mapInArrow(probe, _LISTS).groupBy("part").applyInArrow(match, "doc bigint, places binary"), "passage-hits")
-    per_document = hits.groupBy(F.col("doc").alias("hit_doc")).agg(F.collect_list("places").alias("hits"))
+    per_document = written(hits.groupBy(F.col("doc").alias("hit_doc")).agg(F.collect_list("places").alias("hits")), "passage-hits")
+    parts_with_hits = max(1, -(-parts * per_document.count() // max(texts.count(), 1)))  # fewer texts need fewer hash ranges
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Whole windows that cover a hit."""
@@ -103,7 +104,7 @@ def repeated_windows(docs: DataFrame, *, window_words: int = 50, id_column: str
                 seen = np.cumsum(seen)
                 start = heads[owner] + place
                 near = np.flatnonzero(seen[start + window_words - half + 1] > seen[start])
-                yield _by_part(ids[first:last][owner[near]], hashes[near], place[near].astype(np.uint32), parts)
+                yield _by_part(ids[first:last][owner[near]], hashes[near], place[near].astype(np.uint32), parts_with_hits)
 
     def later(group: pa.Table) -> pa.Table:
         """Windows of all but the first document that has them."""
