@@ -4,7 +4,7 @@ Equal strings of ``length`` bytes have the same smallest 16-byte gram by hash, a
 the same place.  The strings that share one occurrence of such an anchor form a
 segment, and segments with the same anchor go to one shard.  Each shard sorts
 its suffixes, and a string is repeated if its suffix shares ``length`` bytes with
-a neighbour.  Of equal segments only two are sorted, whatever their number.
+a neighbour.  Equal segments are sorted once; their number shows that they repeat.
 """
 
 from __future__ import annotations
@@ -49,20 +49,20 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
 def repeated_in_shard(group: pa.Table, length: int) -> pa.Table:
     """(anchor, body, repeated): one bit for each string of a segment, set if it occurs again in the shard."""
     texts = group.column("text").to_pylist()
-    twice = group.column("copies").to_numpy() > 1
-    parts = [part for text, again in zip(texts, twice) for part in ((text, text) if again else (text,))]
-    sizes = np.array([len(p) + 1 for p in parts])
+    sizes = np.array([len(t) + 1 for t in texts])
     symbols = np.ones(int(sizes.sum()), dtype=np.int64)  # 1 ends each text
     ends = np.cumsum(sizes)
     content = np.ones(len(symbols), dtype=bool)
     content[ends - 1] = False
-    symbols[content] = np.frombuffer(b"".join(parts), dtype=np.uint8).astype(np.int64) + 2
+    symbols[content] = np.frombuffer(b"".join(texts), dtype=np.uint8).astype(np.int64) + 2
+    whole = np.zeros(len(symbols), dtype=bool)  # suffixes that begin with a whole string
+    whole[tx.ranges(ends - sizes, sizes - length)] = True
     array = suffix_array(symbols)
-    shared = common_prefixes(symbols, array, length) >= length
+    shared = common_prefixes(symbols, array, length, whole) >= length
     repeated = shared.copy()
     repeated[array[:-1]] |= shared[array[1:]]
-    first = (ends - sizes)[np.cumsum(1 + twice) - 1 - twice]
-    bits = [np.packbits(repeated[a : a + len(t) - length + 1]).tobytes() for a, t in zip(first, texts)]
+    repeated |= np.repeat(group.column("copies").to_numpy() > 1, sizes)
+    bits = [np.packbits(repeated[a : a + n - length]).tobytes() for a, n in zip(ends - sizes, sizes)]
     return pa.table({"anchor": group.column("anchor"), "body": group.column("body"), "repeated": pa.array(bits, pa.binary())})
 
 
@@ -90,7 +90,7 @@ def remove_repeated_strings(docs: DataFrame, *, length: int = 400, id_column: st
     distinct = written(found.groupBy("anchor", "body").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start", "strings")).alias("first")), "distinct-segments")
     shared = written(distinct.groupBy(F.col("anchor").alias("shared_anchor")).agg(F.sum("copies").alias("total")).where("total > 1").select("shared_anchor"), "shared-anchors")
     chosen = written(distinct.join(shared, F.col("anchor") == F.col("shared_anchor")).select("anchor", "body", "copies", "first.*"), "shared-segments")
-    size = chosen.agg(F.sum((F.col("strings") + length) * F.least("copies", F.lit(2)))).first()[0] or 0
+    size = chosen.agg(F.sum(F.col("strings") + length)).first()[0] or 0
     shards = max(1, -(-size // SHARD_BYTES))
     wanted = chosen.groupBy(F.col("doc").alias("wanted_doc")).agg(F.collect_list(F.struct("anchor", "body", "copies", "start", "strings")).alias("wanted"))
     cuts = texts.join(wanted, F.col("doc") == F.col("wanted_doc")).select(F.encode("text", "utf-8").alias("bytes"), F.explode("wanted").alias("w"))

@@ -99,16 +99,27 @@ def _induce(symbols: np.ndarray, smaller: np.ndarray, left: np.ndarray) -> np.nd
     return array
 
 
-def common_prefixes(text: np.ndarray, array: np.ndarray, limit: int) -> np.ndarray:
-    """For each suffix, in text order, what it shares with the one before it in ``array``, up to ``limit``."""
+def common_prefixes(text: np.ndarray, array: np.ndarray, limit: int, among: np.ndarray | None = None) -> np.ndarray:
+    """For each suffix, in text order, what it shares with the one before it in ``array``, up to ``limit``.
+
+    ``among`` marks the suffixes that matter; 0 stands where either does not.
+    """
     sums = tx.prefix_hashes(tx.mix(text.astype(np.uint64) + np.uint64(1)))
+    scale = tx.powers(tx.BASE_INVERSE, len(sums))
     shared = np.zeros(len(text), dtype=np.int64)
     one, two = array[1:], array[:-1]
-    most = np.minimum(len(text) - np.maximum(one, two), limit)
-    low, high = np.zeros(len(one), np.int64), most
-    while (low < high).any():
-        middle = (low + high + 1) // 2
-        same = tx.range_hashes(sums, one, one + middle) == tx.range_hashes(sums, two, two + middle)
-        low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
+    if among is not None:
+        both = among[one] & among[two]
+        one, two = one[both], two[both]
+    low, high = np.zeros(len(one), np.int64), np.minimum(len(text) - np.maximum(one, two), limit)
+    open_pairs = np.arange(len(one))
+    middle = high.copy()  # long repeats are settled by the first comparison
+    while len(open_pairs):
+        a, b, m = one[open_pairs], two[open_pairs], middle[open_pairs]
+        same = (sums[a + m] - sums[a]) * scale[a] == (sums[b + m] - sums[b]) * scale[b]
+        low[open_pairs[same]] = m[same]
+        high[open_pairs[~same]] = m[~same] - 1
+        open_pairs = open_pairs[low[open_pairs] < high[open_pairs]]
+        middle[open_pairs] = (low[open_pairs] + high[open_pairs] + 1) // 2
     shared[one] = low
     return shared
