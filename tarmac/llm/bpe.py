@@ -23,8 +23,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from tarmac.llm import text as tx
 
-BATCH_BYTES = 16 << 20  # texts encoded together; their distinct pieces share one pair index
-DECODED_TOKENS = 1 << 20
+BATCH_BYTES = 4 << 20  # texts encoded together; their distinct pieces share one pair index
+DECODED_TOKENS = 1 << 18
 
 SPACE, LETTER, NUMBER, OTHER = 1, 2, 3, 4
 KINDS = ((SPACE, regex.compile(r"\s")), (LETTER, regex.compile(r"\p{L}")), (NUMBER, regex.compile(r"\p{N}")), (OTHER, regex.compile(r"(?s).")))

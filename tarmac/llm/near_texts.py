@@ -28,7 +28,7 @@ from tarmac.llm.tables import slot_counts, written
 
 BANDS, ROWS = 25, 5  # a pair at a similarity of 0.8 shares no band once in 20,000
 BLOCK_TEXTS = 256  # texts compared with each other in one group; larger band values are split into pairs of blocks
-INVOLVED_SLOTS = 1 << 22
+INVOLVED_SLOTS = 1 << 20
 
 _SKETCH = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"
 
