@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tarmac.schema import CAUSE_COLUMNS
 
 # A plain decimal number with optional sign: "12", "-3.5", ".5", "7.".
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -97,9 +97,10 @@ def merge_latest(
     merged = latest_versions(combined, ["key_bucket", *key])
     run = uuid.uuid4().hex
     seq = log.next_seq()
-    log.write(merged, f"r{run}")
-    log.commit(f"r{run}", seq, spark.read.parquet(f"{table_dir}/data/run=r{run}").select("key_bucket"))
-    return read_current(spark, table_dir, columns)
+    written = log.write(merged, f"r{run}")
+    log.commit(f"r{run}", seq, written.select("key_bucket"))
+    current = log.read()
+    return (written if current is None else current).select(*columns)
 
 
 def read_current(spark: SparkSession, table_dir: str, columns: list[str] | None = None) -> DataFrame:

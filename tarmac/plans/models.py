@@ -229,10 +229,11 @@ def score_month(spark: SparkSession, flights: DataFrame, model: PipelineModel, y
     )
     log = PartitionLog(spark, out_dir, ["YEAR", "MONTH"])
     run = f"r{uuid.uuid4().hex}"
-    log.write(result, run)
+    written = log.write(result, run)
     this_month = spark.createDataFrame([(year, month)], "YEAR int, MONTH int")
     log.commit(run, log.next_seq(), this_month)
-    return log.read().where((F.col("YEAR") == year) & (F.col("MONTH") == month)).select(
+    current = log.read()
+    return (written if current is None else current).where((F.col("YEAR") == year) & (F.col("MONTH") == month)).select(
         *FLIGHT_KEY, "label", "prediction"
     )
 

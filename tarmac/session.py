@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime
 import hashlib
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from tarmac.sources.storage import qualified
+
 # Settings that suit the library's plans: adaptive execution re-plans joins and
 # coalesces shuffle partitions at runtime and splits skewed join partitions;
 # the UTC session zone keeps dates and timestamps stable across machines.
@@ -70,7 +71,7 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     The folder is stable for the same job and input, so a rerun finds the
     checkpoints and tables of the previous run and resumes instead of starting over.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    digest = hashlib.sha1(qualified(spark, source).encode("utf-8")).hexdigest()[:12]
     return f"{shared_root(spark)}/tarmac/{LAYOUT_VERSION}/{job}/{digest}"
 
 

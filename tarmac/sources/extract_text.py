@@ -44,7 +44,7 @@ def _typed_field(dtype: T.DataType) -> str:
 # A whole well-formed data line: the 35 fields in order, each empty or of its
 # column's type (quoted or bare), each followed by a comma, and nothing after
 # the last comma (the empty 36th field).  One match checks shape and types.
-LINE_PATTERN = "^" + "".join(_typed_field(dtype) + "," for _, dtype in REPORT_COLUMNS) + "$"
+LINE_PATTERN = "^" + "".join(_typed_field(dtype) + "," for _, dtype in REPORT_COLUMNS) + r"\z"
 
 # All 36 fields as text, for splitting lines that match LINE_PATTERN.
 _RAW_SCHEMA = ", ".join(f"f{i} string" for i in range(N_FIELDS + 1))

@@ -25,16 +25,13 @@ from tarmac.schema import REPORT_NAMES, REPORT_SCHEMA
 from tarmac.sources import archives as zips
 from tarmac.sources.extract_text import load_audit, loaded_rows, parse_lines, rejected_lines
 from tarmac.sources.partition_log import PartitionLog
+from tarmac.sources.storage import has_table
 
 MANIFEST = "_committed"
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:  # nothing written yet
-        return None
-    return df
+    return spark.read.parquet(path) if has_table(spark, path) else None
 
 
 def committed(spark: SparkSession, table_dir: str, name: str, file_col: str, columns: list[str],
@@ -135,8 +132,7 @@ def load_and_clean(spark: SparkSession, lines: DataFrame, table_dir: str) -> Dat
     flights = loaded_flights(spark, table_dir)
     run = f"r{uuid.uuid4().hex}"
     log = PartitionLog(spark, f"{table_dir}/cleaned", ["YEAR", "MONTH"])
-    log.write(clean_flights(flights), run)
-    written = spark.read.parquet(f"{table_dir}/cleaned/data/run={run}")
+    written = log.write(clean_flights(flights), run)
     log.commit(run, log.next_seq(), written.select("YEAR", "MONTH"))
     current = log.read()
     cleaned = (current if current is not None else written).select(*FLIGHT_OUTPUT)

@@ -15,7 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.sources.storage import has_table
+
 COMMITS = "_commits"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"  # where Spark puts rows without a partition value
 
 
 class PartitionLog:
@@ -28,10 +31,7 @@ class PartitionLog:
         self.commits_dir = commits_dir or f"{self.table_dir}/{COMMITS}"
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.commits_dir)
-        except Exception:  # nothing committed yet
-            return None
+        return self.spark.read.parquet(self.commits_dir) if has_table(self.spark, self.commits_dir) else None
 
     def committed_runs(self) -> DataFrame | None:
         """Per partition, the committed run holding its current rows."""
@@ -67,7 +67,7 @@ class PartitionLog:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         paths = []
         for row in runs.collect():
-            path = f"{data}/run={row['run']}/" + "/".join(f"{c}={row[c]}" for c in self.partitions)
+            path = f"{data}/run={row['run']}/" + "/".join(f"{c}={NULL_FOLDER if row[c] is None else row[c]}" for c in self.partitions)
             hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
             if hadoop_path.getFileSystem(conf).exists(hadoop_path):
                 paths.append(path)
@@ -75,8 +75,8 @@ class PartitionLog:
             return None
         return self.spark.read.option("basePath", data).parquet(*paths).drop("run")
 
-    def write(self, rows: DataFrame, run: str) -> None:
-        """Write ``rows`` (which hold the partition columns) as run ``run``; not yet visible.
+    def write(self, rows: DataFrame, run: str) -> DataFrame:
+        """Write ``rows`` (which hold the partition columns) as run ``run``, not yet visible, and read them back.
 
         Run names are new for every run (a random id, or a stream's batch id);
         writing a name again only replaces an uncommitted earlier attempt of
@@ -88,6 +88,8 @@ class PartitionLog:
             .partitionBy(*self.partitions)
             .parquet(f"{self.table_dir}/data/run={run}")
         )
+        # The declared schema also reads a run without rows.
+        return self.spark.read.schema(rows.schema).parquet(f"{self.table_dir}/data/run={run}").select(*rows.columns)
 
     def commit(self, run: str, seq: int, partitions: DataFrame) -> None:
         """Make run ``run`` current for the given partition values."""

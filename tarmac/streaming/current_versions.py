@@ -70,8 +70,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: i
     combined = batch
     if existing is not None:
         combined = existing.join(months, PARTITIONS, "left_semi").select(*batch.columns).unionByName(batch)
-    logs["current"].write(latest_versions(combined), run)
-    merged = spark.read.parquet(f"{out_dir}/current/data/run={run}")
+    merged = logs["current"].write(latest_versions(combined), run)
     logs["daily"].write(daily_aggregates(merged), run)
     logs["carrier"].write(carrier_partials(merged), run)
     logs["current"].commit(run, batch_id, merged.select(*PARTITIONS))

@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tarmac.schema import REPORT_COLUMNS, REPORT_NAMES
 from tarmac.sources.extract_text import loaded_rows, parse_lines, rejected_lines
+from tarmac.sources.storage import has_table
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp"
 
@@ -61,10 +62,7 @@ def run_extract_stream(
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # no batch has written here yet
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if has_table(spark, path) else spark.createDataFrame([], schema)
 
 
 def streamed_flights(spark: SparkSession, table_dir: str) -> DataFrame:
