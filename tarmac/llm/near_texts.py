@@ -39,6 +39,12 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     Words are compared with A-Z lowered.  A text with fewer than ``length``
     words has its whole word sequence as its only shingle, one without words none.
     """
+    hashes, bounds, _ = counted_shingle_sets(data, offsets, length)
+    return hashes, bounds
+
+
+def counted_shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``shingle_sets``, and the number of words of each text."""
     data = tx.LOWER[data]
     starts, ends, first = tx.words(data, offsets)
     sums = tx.prefix_hashes(tx.word_hashes(data, starts, ends))
@@ -48,11 +54,10 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     owner = np.repeat(np.arange(len(counts)), shingles)
     at = tx.ranges(first[:-1], shingles)
     hashes = tx.range_hashes(sums, at, at + sizes[owner])
-    order = np.lexsort((hashes, owner))
-    hashes = hashes[order]
+    hashes = hashes[tx.order_within(owner, hashes)]
     new = np.ones(len(hashes), dtype=bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    return hashes[new], np.searchsorted(owner[new], np.arange(len(counts) + 1))
+    return hashes[new], np.searchsorted(owner[new], np.arange(len(counts) + 1)), counts
 
 
 def signatures(hashes: np.ndarray, starts: np.ndarray, coordinates: int) -> np.ndarray:

@@ -33,6 +33,7 @@ def in_fold(id_column: str, folds: int = 5) -> Column:
 
 
 SLOT_PARTS = 64
+SLOT_SCHEMA = "part int, counts binary"
 
 
 def slot_counts(hashes: DataFrame, slots: int) -> np.ndarray:
@@ -41,7 +42,7 @@ def slot_counts(hashes: DataFrame, slots: int) -> np.ndarray:
     ``slots`` is a power of two that fixes the size of the result, whatever the
     number of rows.  Rows may also hold lists of hashes, as little-endian bytes.
     """
-    shift, part = np.uint64(65 - slots.bit_length()), slots // SLOT_PARTS
+    shift = np.uint64(65 - slots.bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(slots, dtype=np.int64)
@@ -51,14 +52,25 @@ def slot_counts(hashes: DataFrame, slots: int) -> np.ndarray:
             for values in lists:
                 total += np.bincount((values >> shift).astype(np.int64), minlength=slots)
         if total.any():
-            yield pa.RecordBatch.from_pydict({"part": pa.array(range(SLOT_PARTS), pa.int32()), "counts": [total[i * part : (i + 1) * part].tobytes() for i in range(SLOT_PARTS)]})
+            yield pa.RecordBatch.from_pydict(slot_parts(total))
+
+    return summed_slots(hashes.mapInArrow(count, SLOT_SCHEMA), slots)
+
+
+def slot_parts(counts: np.ndarray) -> dict[str, pa.Array]:
+    """The counts of one task as columns ``part`` and ``counts``, for ``summed_slots``."""
+    return {"part": pa.array(range(SLOT_PARTS), pa.int32()), "counts": pa.array([part.tobytes() for part in np.split(counts, SLOT_PARTS)], pa.binary())}
+
+
+def summed_slots(parts: DataFrame, slots: int) -> np.ndarray:
+    """Sum of the ``slots`` counts that tasks returned in parts."""
+    part = slots // SLOT_PARTS
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(np.frombuffer(v, np.int64) for batch in batches for v in batch.column("counts").to_pylist())
         yield pa.RecordBatch.from_pydict({"part": pa.array([key[0].as_py()], pa.int32()), "counts": [total.tobytes()]})
 
-    counted = hashes.mapInArrow(count, "part int, counts binary")
     result = np.zeros(slots, dtype=np.int64)
-    for row in counted.groupBy("part").applyInArrow(add, "part int, counts binary").collect():
+    for row in parts.groupBy("part").applyInArrow(add, SLOT_SCHEMA).collect():
         result[row["part"] * part : (row["part"] + 1) * part] = np.frombuffer(row["counts"], np.int64)
     return result

@@ -119,6 +119,21 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(int(counts.sum()), dtype=np.int64) + np.repeat(starts - before, counts)
 
 
+def order_within(owner: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Order that sorts 64-bit ``values`` among those of the same owner; owners ascend already.
+
+    One sort of a joint key, which holds the leading bits of the value, is much
+    faster than a sort by two keys.  That one is left for keys that tie.
+    """
+    bits = np.uint64(max(int(owner[-1]).bit_length(), 1) if len(owner) else 1)
+    keys = owner.astype(np.uint64) << (np.uint64(64) - bits) | values >> bits
+    order = np.argsort(keys)
+    keys, values_in_order = keys[order], values[order]
+    if np.any((keys[1:] == keys[:-1]) & (values_in_order[1:] != values_in_order[:-1])):
+        return np.lexsort((values, owner))
+    return order
+
+
 def strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The texts as an Arrow string column."""
     return pa.Array.from_buffers(
