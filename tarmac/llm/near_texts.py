@@ -134,25 +134,46 @@ def _packed_texts(texts: DataFrame, ids: DataFrame) -> DataFrame:
 def _verify(length: int, percent: int):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker = zstandard.ZstdDecompressor()
-        known: dict[bytes, np.ndarray] = {}  # the centre's set, which following rows share
-
-        def shingles(packed: bytes) -> np.ndarray:
-            data = np.frombuffer(unpacker.decompress(packed), dtype=np.uint8)
-            return shingle_sets(data, np.array([0, len(data)]), length)[0]
-
         for batch in batches:
+            packed = list(zip(batch.column("centre_packed").to_pylist(), batch.column("packed").to_pylist()))
             linked = np.zeros(len(batch), dtype=bool)
-            for i, (centre, other) in enumerate(zip(batch.column("centre_packed").to_pylist(), batch.column("packed").to_pylist())):
-                if centre not in known:
-                    known = {centre: shingles(centre)}
-                one, two = known[centre], shingles(other)
-                shared = len(one) + len(two) - len(np.union1d(one, two))
-                linked[i] = 100 * shared >= percent * (len(one) + len(two) - shared)
+            first = 0
+            while first < len(packed):
+                places: dict[bytes, int] = {}  # of the texts at hand, which rows with one centre share
+                texts: list[bytes] = []
+                pairs, size = [], 0
+                while first + len(pairs) < len(packed) and size < tx.CHUNK_BYTES:
+                    pair = packed[first + len(pairs)]
+                    for text in pair:
+                        if text not in places:
+                            places[text] = len(texts)
+                            texts.append(unpacker.decompress(text))
+                        size += len(texts[places[text]])
+                    pairs.append([places[text] for text in pair])
+                linked[first : first + len(pairs)] = similar_pairs(texts, np.array(pairs), length, percent)
+                first += len(pairs)
             yield pa.RecordBatch.from_arrays([batch.column("centre").filter(pa.array(linked)), batch.column("doc").filter(pa.array(linked))], names=["centre", "doc"])
 
     return verify
 
 
+def joined_sets(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """``shingle_sets`` of separate texts."""
+    return shingle_sets(np.frombuffer(b"".join(texts), dtype=np.uint8), np.cumsum([0, *map(len, texts)]), length)
+
+
+def similar_pairs(texts: list[bytes], pairs: np.ndarray, length: int, percent: int) -> np.ndarray:
+    """Whether the full shingle sets of each pair of places in ``texts`` are similar enough."""
+    hashes, bounds = joined_sets(texts, length)
+    sizes = np.diff(bounds)[pairs]
+    owner = np.repeat(np.arange(len(pairs)), sizes.sum(axis=1))
+    values = hashes[tx.ranges(bounds[pairs.ravel()], sizes.ravel())]
+    values = values[tx.order_within(owner, values)]
+    twice = (values[1:] == values[:-1]) & (owner[1:] == owner[:-1])
+    shared = np.bincount(owner[1:][twice], minlength=len(pairs))
+    return 100 * shared >= percent * (sizes.sum(axis=1) - shared)
+
+
 def link_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row: doc_id, n_shingles, component_id and kept.
 
@@ -228,30 +249,33 @@ def _links_between_components(labelled: DataFrame, packed: DataFrame, length: in
 
 
 def link_components(group: pa.Table, length: int, percent: int) -> pa.Table:
-    """Links between texts of different components in a bounded group.
+    """Links that join the components of a bounded group, one for each two that meet.
 
     Every text outside the most frequent component is compared with all others
     at once, by marking its shingles in the group's shingle list.
     """
-    docs, component = group.column("doc").to_numpy(), group.column("component").to_numpy()
+    docs, component = group.column("doc").to_numpy(), group.column("component").to_numpy().copy()
     names, counts = np.unique(component, return_counts=True)
     centres = np.flatnonzero(component != names[counts.argmax()])
-    if not len(centres):
-        return pa.table({"centre": docs[:0], "doc": docs[:0]})
-    unpacker = zstandard.ZstdDecompressor()
-    texts = [unpacker.decompress(p) for p in group.column("packed").to_pylist()]
-    hashes, bounds = shingle_sets(np.frombuffer(b"".join(texts), dtype=np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in texts])]), length)
-    distinct, codes = np.unique(hashes, return_inverse=True)
-    sizes, marked = np.diff(bounds), np.zeros(len(distinct), dtype=np.int32)
     one, two = [docs[:0]], [docs[:0]]
+    if len(centres):
+        unpacker = zstandard.ZstdDecompressor()
+        hashes, bounds = joined_sets([unpacker.decompress(p) for p in group.column("packed").to_pylist()], length)
+        distinct, codes = np.unique(hashes, return_inverse=True)
+        sizes, marked = np.diff(bounds), np.zeros(len(distinct), dtype=np.int32)
     for i in centres:
+        apart = component != component[i]
+        if not apart.any():
+            break
         own = codes[bounds[i] : bounds[i + 1]]
         marked[own] = 1
         shared = np.add.reduceat(marked[codes], bounds[:-1])
         marked[own] = 0
-        similar = np.flatnonzero((100 * shared >= percent * (sizes + sizes[i] - shared)) & (component != component[i]))
-        one.append(np.full(len(similar), docs[i]))
-        two.append(docs[similar])
+        similar = np.flatnonzero((100 * shared >= percent * (sizes + sizes[i] - shared)) & apart)
+        met, which = np.unique(component[similar], return_index=True)
+        one.append(np.full(len(which), docs[i]))
+        two.append(docs[similar[which]])
+        component[np.isin(component, met)] = component[i]
     return pa.table({"centre": np.concatenate(one), "doc": np.concatenate(two)})
 
 
