@@ -57,55 +57,43 @@ def revision_audit(flights: DataFrame, key: list[str] = FLIGHT_KEY) -> DataFrame
     )
 
 
-KEY_BUCKETS = 64
+MERGE_PARTITION = "flight_month"
 
 
-def _with_bucket(df: DataFrame, key: list[str], buckets: int) -> DataFrame:
-    return df.withColumn("key_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
+def with_flight_month(flights: DataFrame) -> DataFrame:
+    """``flights`` with ``flight_month``, the year and month of ``FL_DATE`` as yyyymm."""
+    return flights.withColumn(MERGE_PARTITION, F.year("FL_DATE") * 100 + F.month("FL_DATE"))
 
 
-def merge_latest(
-    spark: SparkSession,
-    batch: DataFrame,
-    table_dir: str,
-    key: list[str] = FLIGHT_KEY,
-    buckets: int = KEY_BUCKETS,
-) -> DataFrame:
+def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str, key: list[str] = FLIGHT_KEY) -> DataFrame:
     """Merge a delivery into the current table at ``table_dir``, in place by flight key.
 
-    Rows are grouped into ``key_bucket = pmod(xxhash64(key), buckets)``.  Only
-    the buckets the batch touches are read and replaced: their current rows and
-    the batch are combined and the latest version of each flight is kept.  The
-    merged buckets are written as a new run and then committed (see
-    ``PartitionLog``), so a merge stopped at any point leaves the previous table
-    intact and a rerun completes it.  A newer version replaces an older one,
-    never the reverse; applying the same batch again gives the same table.
+    The table is partitioned by the month of ``FL_DATE``, which ``key`` holds, so
+    all versions of a flight share a month.  Only the months the batch touches
+    are read and replaced: their current rows and the batch are combined and the
+    latest version of each flight is kept.  The merged months are written as a
+    new run and then committed (see ``PartitionLog``), so a merge stopped at any
+    point leaves the previous table intact and a rerun completes it.  A newer
+    version replaces an older one, never the reverse; applying the same batch
+    again gives the same table.
     """
-    log = PartitionLog(spark, table_dir, ["key_bucket"])
-    columns = batch.columns
-    incoming = _with_bucket(batch, key, buckets).select(*columns, "key_bucket")
-    existing = log.read()
-    if existing is not None:
-        touched = incoming.select("key_bucket").distinct()
-        combined = existing.join(touched, "key_bucket", "left_semi").select(*columns, "key_bucket").unionByName(incoming)
-    else:
-        combined = incoming
-    # The bucket is a function of the key, so adding it to the window keeps the
-    # groups the flights; the write rebalances the merged rows by bucket.  Size
-    # ``buckets`` so a bucket is about one task's worth of data (thousands for a
-    # multi-terabyte table).
-    merged = latest_versions(combined, ["key_bucket", *key])
-    run = uuid.uuid4().hex
+    log = PartitionLog(spark, table_dir, [MERGE_PARTITION])
+    incoming = with_flight_month(batch)
+    existing = log.read(incoming)
+    combined = incoming if existing is None else existing.select(*incoming.columns).unionByName(incoming)
+    # The month is a function of the key, so adding it to the window keeps the groups the flights.
+    merged = latest_versions(combined, [MERGE_PARTITION, *key])
+    run = f"r{uuid.uuid4().hex}"
     seq = log.next_seq()
-    written = log.write(merged, f"r{run}")
-    log.commit(f"r{run}", seq, written.select("key_bucket"))
+    written = log.write(merged, run)
+    log.commit(run, seq, written)
     current = log.read()
-    return (written if current is None else current).select(*columns)
+    return (written if current is None else current).select(*batch.columns)
 
 
 def read_current(spark: SparkSession, table_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The current-version table written by ``merge_latest``."""
-    df = PartitionLog(spark, table_dir, ["key_bucket"]).read()
+    df = PartitionLog(spark, table_dir, [MERGE_PARTITION]).read()
     if df is None:
         raise FileNotFoundError(f"no current table under {table_dir}")
-    return df.select(*(columns or [c for c in df.columns if c != "key_bucket"]))
+    return df.select(*(columns or [c for c in df.columns if c != MERGE_PARTITION]))

@@ -21,16 +21,20 @@ SEED = 24
 REG_PARAMS = (0.01, 0.04)
 
 
+ROWS_PER_PARTITION = 250_000
+LEAST_PARTITIONS = 8
+
+
 def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model table in a layout that depends on its rows alone, so that fits repeat on any cluster.
+
+    A forest draws its samples by partition and by place in it.  The number of
+    partitions therefore follows from the number of rows, and rows are dealt
+    and sorted by their values.
+    """
     rows = cleaning.model_table(cleaned(spark, tables_dir))
-    # A small table can arrive as fewer partitions than the cluster has cores
-    # (one Parquet row group is one task); only then spread the rows by a hash
-    # of their values, so every fit runs in parallel with a repeatable layout.
-    # A large table keeps its scan partitioning and pays no extra shuffle.
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores, *MODEL_COLUMNS)
-    return rows
+    parts = max(LEAST_PARTITIONS, -(-rows.count() // ROWS_PER_PARTITION))
+    return rows.repartition(parts, *MODEL_COLUMNS).sortWithinPartitions(*MODEL_COLUMNS)
 
 
 def train_test_split(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:

@@ -10,7 +10,7 @@ from tarmac.operators import graph, route_map, routes
 from tarmac.operators.cleaning import trip_table
 from tarmac.plans.common import EDGES_SQL, TRIPS_SQL, cleaned, edges, trips
 from tarmac.plans.routes import DELAYED_ROUTE_COUNTS_SQL
-from tarmac.session import ensure_checkpoint_dir, run_dir
+from tarmac.session import ensure_checkpoint_dir, kept_output, run_dir
 from tarmac.sources.tables import read_table
 
 
@@ -135,8 +135,16 @@ SELECT DISTINCT replace(x, '_', ' ') AS name FROM (SELECT src AS x FROM rc UNION
 """
 
 
+def write_documents(docs: DataFrame, folder: str) -> None:
+    """Write one JSON document per origin, each in its own folder."""
+    docs.select("origin", "document").write.partitionBy("origin").text(folder)
+
+
 def node_link_export(spark: SparkSession, tables_dir: str, origins: Sequence[str] = ("PHL",)) -> DataFrame:
-    return route_map.node_link_export(_route_counts(spark, tables_dir, origins))
+    """Nodes and links of each origin's delayed routes; one JSON document per origin is written as text."""
+    docs = kept_output(route_map.node_link_export(_route_counts(spark, tables_dir, origins)), "node_link_export", tables_dir, "graphs")
+    write_documents(docs, f"{run_dir(spark, 'node_link_export', tables_dir)}/node_link_json")
+    return docs
 
 
 NODE_LINK_EXPORT_SQL = f"""
@@ -200,7 +208,9 @@ SELECT names.name, c.longitude, c.latitude FROM names LEFT JOIN c ON c.iata = na
 
 
 def route_map_data(spark: SparkSession, tables_dir: str, origins: Sequence[str] = ("PHL",)) -> DataFrame:
-    return route_map.route_map_data(_route_counts(spark, tables_dir, origins), read_table(spark, tables_dir, "airports"))
+    """Places, sizes and destinations of the airports on the route map, written for the drawing step."""
+    rows = route_map.route_map_data(_route_counts(spark, tables_dir, origins), read_table(spark, tables_dir, "airports"))
+    return kept_output(rows, "route_map_data", tables_dir, "route_map_data")
 
 
 ROUTE_MAP_DATA_SQL = f"""
@@ -231,7 +241,7 @@ def airport_network_report(spark: SparkSession, tables_dir: str, origins: Sequen
     graph.edges_without_vertex(edge_table, vertices).write.parquet(f"{out}/edges_without_vertex")
     counts = routes.delayed_route_counts(spark, routes.delayed_edges(edge_table), origins).checkpoint()
     docs = route_map.node_link_export(counts)
-    docs.select("origin", "document").write.partitionBy("origin").text(f"{out}/node_link_json")
+    write_documents(docs, f"{out}/node_link_json")
     airports = read_table(spark, tables_dir, "airports")
     route_map.route_map_data(counts, airports).write.parquet(f"{out}/route_map_data")
     ranked = graph.top_ranked_airports(graph.pagerank(None, edge_table), vertices, 20)

@@ -7,7 +7,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.sources.storage import qualified
 
@@ -28,7 +28,7 @@ WORK_DIR_CONF = "spark.tarmac.work.dir"
 # Version of the layout of job folders (tables, commit logs, stream checkpoints).
 # Bump it whenever stored state changes shape or meaning, so that a new release
 # never resumes from state an older one wrote.
-LAYOUT_VERSION = "v3"
+LAYOUT_VERSION = "v4"
 
 
 def build_session(master: str | None = None, app_name: str = "tarmac", **conf: str) -> SparkSession:
@@ -92,6 +92,13 @@ def run_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{job_dir(spark, job, source)}/runs/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def kept_output(df: DataFrame, job: str, source: str, name: str) -> DataFrame:
+    """Write a job's output to ``name`` in a new run folder and read it back from there."""
+    out = f"{run_dir(df.sparkSession, job, source)}/{name}"
+    df.write.parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
+
+
 def latest_run(spark: SparkSession, job: str, source: str, complete_marker: str) -> str | None:
     """The newest run folder of a job holding ``complete_marker`` (a relative path), if any."""
     jvm = spark.sparkContext._jvm

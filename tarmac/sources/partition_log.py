@@ -51,17 +51,23 @@ class PartitionLog:
         top = commits.agg(F.max("seq")).first()[0]
         return 0 if top is None else int(top) + 1
 
-    def read(self) -> DataFrame | None:
+    def read(self, partitions: DataFrame | None = None) -> DataFrame | None:
         """The current rows: every partition from its latest committed run.
 
+        ``partitions``, if given, has rows with the partition columns; only the
+        partitions with these values are read.
+
         Only the folders of the committed runs are listed and read, so reading
         costs the same however many superseded runs lie beside them.  The
-        commit table holds one row per partition (months, key buckets), small
+        commit table holds one row per partition (months), small
         enough to gather on the driver to build the folder list.
         """
         runs = self.committed_runs()
         if runs is None:
             return None
+        if partitions is not None:
+            wanted = partitions.select(*[F.col(c).alias(f"_wanted_{c}") for c in self.partitions]).distinct()
+            runs = runs.join(wanted, [F.col(c).eqNullSafe(F.col(f"_wanted_{c}")) for c in self.partitions], "left_semi")
         data = f"{self.table_dir}/data"
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()

@@ -5,7 +5,7 @@ The stream keeps a *current-version table* (the latest ``loaded_at`` of every
 flight) partitioned by ``YEAR`` and ``MONTH`` of the flight date, and beside it
 aggregates partitioned the same way.  Each micro-batch:
 
-1. reads the current rows of the months the batch touches (partition pruning),
+1. reads the current rows of the months the batch touches, and no other month,
    unions them with the batch and keeps the latest version per flight;
 2. writes those months, their daily-origin aggregates and their per-carrier
    partial sums as a new run named after the batch id;
@@ -65,11 +65,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: i
     if logs["current"].is_committed(batch_id):
         return
     run = f"b{batch_id:012d}"
-    months = batch.select(*PARTITIONS).distinct()
-    existing = logs["current"].read()
-    combined = batch
-    if existing is not None:
-        combined = existing.join(months, PARTITIONS, "left_semi").select(*batch.columns).unionByName(batch)
+    existing = logs["current"].read(batch)
+    combined = batch if existing is None else existing.select(*batch.columns).unionByName(batch)
     merged = logs["current"].write(latest_versions(combined), run)
     logs["daily"].write(daily_aggregates(merged), run)
     logs["carrier"].write(carrier_partials(merged), run)

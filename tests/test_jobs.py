@@ -21,7 +21,7 @@ def test_network_job_writes_graph_and_map_outputs(spark, small_dir):
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
     out = latest_run(spark, "airport_network_report", small_dir, "top_ranked_airports/_SUCCESS")
     for name in ["vertices", "edges", "graph_size", "edges_without_vertex", "route_map_data", "top_ranked_airports"]:
-        assert spark.read.parquet(f"{out}/{name}").count() >= 0
+        assert (name == "edges_without_vertex") or spark.read.parquet(f"{out}/{name}").count() > 0
     size = spark.read.parquet(f"{out}/graph_size").first()
     assert size.vertices == spark.read.parquet(f"{out}/vertices").count()
     assert size.edges == spark.read.parquet(f"{out}/edges").count()
@@ -31,6 +31,16 @@ def test_network_job_writes_graph_and_map_outputs(spark, small_dir):
     assert set(parsed) == {"nodes", "links"} and parsed["nodes"]
 
 
+def test_edges_graphs_and_map_rows_are_written(spark, small_dir):
+    for query, name in [(routes.flight_edges, "edges"), (network.route_map_data, "route_map_data")]:
+        returned = query(spark, small_dir).count()
+        out = latest_run(spark, query.__name__, small_dir, f"{name}/_SUCCESS")
+        assert spark.read.parquet(f"{out}/{name}").count() == returned > 0
+    documents = {r["origin"]: r["document"] for r in network.node_link_export(spark, small_dir).collect()}
+    out = latest_run(spark, "node_link_export", small_dir, "node_link_json/_SUCCESS")
+    assert {r["origin"]: r["value"] for r in spark.read.text(f"{out}/node_link_json").collect()} == documents
+
+
 def test_ranking_job_writes_route_rankings(spark, small_dir):
     report = routes.delay_ranking_report(spark, small_dir).collect()
     assert len(report) == 10 and all(r.carrier_name is not None for r in report)

@@ -132,8 +132,8 @@ def test_merge_stopped_before_commit_leaves_the_table_intact(spark, tmp_path, sm
     first = versions.merge_latest(spark, flights.where("MONTH <= 6"), table)
     before = rows_of(first)
     # A merge that wrote its run but never committed it.
-    PartitionLog(spark, table, ["key_bucket"]).write(
-        versions._with_bucket(flights.limit(10), versions.FLIGHT_KEY, 64), "rstopped"
+    PartitionLog(spark, table, [versions.MERGE_PARTITION]).write(
+        versions.with_flight_month(flights.limit(10)), "rstopped"
     )
     assert rows_of(versions.read_current(spark, table, flights.columns)) == before
     done = versions.merge_latest(spark, flights, table)
