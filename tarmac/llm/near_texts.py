@@ -7,9 +7,9 @@ Texts that agree in a whole band of coordinates are candidates, and a candidate
 pair is a link only if the Jaccard similarity of the full sets is high enough.
 
 A band value shared by many texts does not expand into all pairs.  Its texts
-are first compared with one of them.  Only if they then still belong to several
-components are the texts outside the largest one compared with the others, in
-blocks of bounded size.
+are first compared with one of them.  Only if the rest then still belongs to
+several components are the texts outside the largest one compared with the
+others, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -221,7 +221,9 @@ def verified_links(entries: DataFrame, texts: DataFrame, length: int, percent: i
 
     found = links(shared)
     components = connected_components(found).withColumnRenamed("id", "linked")
-    labelled = shared.join(components, F.col("doc") == F.col("linked"), "left").select("band", "doc", F.coalesce("component", "doc").alias("component"))
+    # The centres have been compared with all texts of their band values, so only the others are left.
+    others = shared.where("doc != centre").join(components, F.col("doc") == F.col("linked"), "left")
+    labelled = others.select("band", "doc", F.coalesce("component", "doc").alias("component"))
     labelled = written(labelled, "labelled-bands")
     return found.union(_links_between_components(labelled, packed, length, percent))
 
