@@ -195,3 +195,23 @@ def two_hop_routes(edges: DataFrame) -> DataFrame:
         .where(F.col("a") != F.col("c"))
         .select("a", "b", "c", F.col("flights_ab").cast("bigint"), F.col("flights_bc").cast("bigint"))
     )
+
+
+def fewest_flights(edges: DataFrame) -> DataFrame:
+    """For each ordered pair of airports, the fewest flights that lead from one to the other.
+
+    Flights collapse to routes first, so the tables are bounded by the square of
+    the number of airports.  Each pass extends only the pairs found in the last
+    one, and ends when none is new.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    routes = edges.where("src != dst").select("src", "dst").distinct().checkpoint()
+    onward = routes.toDF("via", "to")
+    found = latest = routes.withColumn("flights", F.lit(1))
+    flights = 1
+    while not latest.isEmpty():
+        flights += 1
+        reached = latest.join(onward, F.col("dst") == F.col("via")).where("src != to").select("src", F.col("to").alias("dst")).distinct()
+        latest = reached.join(found, ["src", "dst"], "left_anti").withColumn("flights", F.lit(flights)).checkpoint()
+        found = found.union(latest)
+    return found

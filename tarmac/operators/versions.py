@@ -97,3 +97,15 @@ def read_current(spark: SparkSession, table_dir: str, columns: list[str] | None
     if df is None:
         raise FileNotFoundError(f"no current table under {table_dir}")
     return df.select(*(columns or [c for c in df.columns if c != MERGE_PARTITION]))
+
+
+def latest_deliveries(candidates: DataFrame, key: list[str] = FLIGHT_KEY) -> DataFrame:
+    """One row per flight out of several kinds of delivery: the one delivered last.
+
+    Ties go to the greatest ``source``, ``source_file`` and ``line_no``.  Rows
+    with a null in ``key`` belong to no flight and are left out.  As in
+    ``latest_versions``, each task keeps one row per flight before the shuffle.
+    """
+    order = [F.desc_nulls_last(c) for c in ("delivered_at", "source", "source_file", "line_no")]
+    numbered = candidates.dropna(subset=key).withColumn("_v", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    return numbered.where("_v = 1").drop("_v")
