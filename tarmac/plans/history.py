@@ -20,6 +20,26 @@ def late_aircraft_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rotations.late_aircraft_chains(read_table(spark, tables_dir, "aircraft_flights"))
 
 
+LATE_AIRCRAFT_CHAINS_SQL = """
+WITH RECURSIVE f AS (
+  SELECT DISTINCT ON (FLIGHT_ID) * FROM aircraft_flights
+  WHERE TAIL_NUM IS NOT NULL AND ARR_DELAY IS NOT NULL AND NOT isnan(ARR_DELAY)),
+b AS (
+  SELECT FLIGHT_ID, FL_DATE, TAIL_NUM, ORIGIN, LATE_AIRCRAFT_DELAY, lag(FLIGHT_ID) OVER w AS previous_flight_id,
+         lag(ARR_DELAY) OVER w AS inbound_delay, lag(DEST) OVER w AS inbound_dest
+  FROM f WINDOW w AS (PARTITION BY TAIL_NUM, FL_DATE ORDER BY SCHED_DEP_UTC, FLIGHT_ID)),
+l AS (
+  SELECT * EXCLUDE (inbound_dest) FROM b
+  WHERE LATE_AIRCRAFT_DELAY > 0 AND NOT isnan(LATE_AIRCRAFT_DELAY) AND inbound_dest = ORIGIN AND inbound_delay >= 15),
+c AS (
+  SELECT *, previous_flight_id AS first_flight_id, 1 AS position FROM l
+  WHERE previous_flight_id NOT IN (SELECT FLIGHT_ID FROM l)
+  UNION ALL
+  SELECT l.*, c.first_flight_id, c.position + 1 FROM l JOIN c ON l.previous_flight_id = c.FLIGHT_ID)
+SELECT * FROM c
+"""
+
+
 def fewest_flights_between_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fewest flights between each ordered pair of connected airports."""
     return graph.fewest_flights(edges(spark, tables_dir))

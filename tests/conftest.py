@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["ontime", "carriers", "airports", "extract_lines", "extract_archives"]
+TABLES = ["ontime", "carriers", "airports", "extract_lines", "extract_archives", "aircraft_flights"]
 
 
 def data_dir(scale: str) -> str:

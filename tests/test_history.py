@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import graph, rotations, versions
 from tarmac.plans import history
 from tarmac.plans.common import edges
-from tests.conftest import duck
+from tests.conftest import assert_matches_sql, duck
 
 DAY = datetime.date(2018, 5, 1)
 
@@ -31,6 +31,11 @@ def test_chains_follow_the_aircraft(spark):
     assert sorted(map(tuple, found)) == [(2, 1, 1, 1), (3, 2, 1, 2), (5, 4, 4, 1)]
 
 
+def test_chains_match_sql(spark, medium_dir, odd_dir):
+    for tables_dir in (medium_dir, odd_dir):
+        assert_matches_sql(history.late_aircraft_chains(spark, tables_dir), tables_dir, history.LATE_AIRCRAFT_CHAINS_SQL)
+
+
 def test_fewest_flights_equal_a_breadth_first_search(spark, small_dir):
     table = edges(spark, small_dir)
     onward = defaultdict(set)
