@@ -80,7 +80,7 @@ def test_leftover_components_are_compared_in_blocks(spark):
 
 
 def test_repeated_lines(docs, rows, empty):
-    own = [(i, k, shingles(line, 5)) for i, t, *_ in rows for k, line in enumerate((t or "").split("\n")) if len(word_list(line)) >= 5]
+    own = [(i, k, shingles(line, 5)) for i, t, *_ in rows for k, line in enumerate((t or "").split("\n")) if word_list(line)]
     root = groups_of({(i, k): s for i, k, s in own})
     expected = {x for x, first in root.items() if x != first}
     assert {tuple(r) for r in lines.repeated_lines(docs).collect()} == expected
@@ -91,6 +91,13 @@ def test_repeated_lines(docs, rows, empty):
     assert lines.remove_repeated_lines(empty).collect() == []
 
 
+def test_repeated_short_lines(spark):
+    """Lines of one to four words go when they repeat; lines without words stay."""
+    texts = ["Read more\n\none two three four\nhome", "read  MORE\n\none two three\nhome", "one two three four\n \nmore read"]
+    found = lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert dict(map(tuple, found.collect())) == {0: texts[0], 1: "\none two three", 2: " \nmore read"}
+
+
 def test_repeated_passages(docs, rows, empty):
     first = {}
     for i, t, *_ in rows:
