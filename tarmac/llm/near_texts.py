@@ -189,7 +189,7 @@ def link_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: in
     sets = written(sets, "text-sets")
     firsts = sets.select("first_id", F.col("set_a").alias("own_a"), F.col("set_b").alias("own_b"))
     distinct = sketches.join(firsts, (F.col("doc_id") == F.col("first_id")) & (F.col("set_a") == F.col("own_a")) & (F.col("set_b") == F.col("own_b")), "left_semi")
-    entries = distinct.select(F.explode("bands").alias("band"), F.col("doc_id").alias("doc"), F.col("n_shingles").cast("int").alias("size"))
+    entries = distinct.select(F.explode("bands").alias("band"), F.col("doc_id").alias("doc"), F.col("n_shingles").cast("int").alias("size"), F.col("n_shingles").cast("int").alias("rest"))
     components = connected_components(verified_links(entries, texts, shingle_words, percent)).withColumnRenamed("id", "linked")
     classes = (
         sets.join(components, F.col("first_id") == F.col("linked"), "left")
@@ -205,15 +205,20 @@ def link_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: in
 def verified_links(entries: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """Links that connect all texts that share a band value and are similar enough.
 
-    ``entries`` has (band, doc, size), ``texts`` (doc_id, text); ``size`` is the
-    number of the text's shingles of ``length`` words.
+    ``entries`` has (band, doc, size, rest), ``texts`` (doc_id, text); ``size`` is
+    the number of the text's shingles of ``length`` words.  Where band
+    values are shingles in an order common to all texts, ``rest`` is how many of
+    them stand from this one on; elsewhere it equals ``size``.
     """
-    centres = written(entries.groupBy("band").agg(F.min("doc").alias("centre"), F.max("doc").alias("last"), F.min_by("size", "doc").alias("centre_size")).where("centre < last"), "band-centres")
-    shared = written(entries.join(centres.select(F.col("band").alias("centre_band"), "centre", "centre_size"), F.col("band") == F.col("centre_band")).drop("centre_band").distinct(), "shared-bands")
+    centres = written(entries.groupBy("band").agg(F.min("doc").alias("centre"), F.max("doc").alias("last"), F.min_by("size", "doc").alias("centre_size"), F.min_by("rest", "doc").alias("centre_rest")).where("centre < last"), "band-centres")
+    shared = written(entries.join(centres.select(F.col("band").alias("centre_band"), "centre", "centre_size", "centre_rest"), F.col("band") == F.col("centre_band")).drop("centre_band").distinct(), "shared-bands")
     packed = _packed_texts(texts, shared.select("doc"))
 
     def links(pairs: DataFrame) -> DataFrame:
-        close = 100 * F.least("size", "centre_size") >= percent * F.greatest("size", "centre_size")
+        # Shingles before the common one can only be shared with those before it, later ones with later ones.
+        before = F.least(F.col("size") - F.col("rest"), F.col("centre_size") - F.col("centre_rest"))
+        most_shared = before.cast("long") + F.least("rest", "centre_rest")
+        close = (100 + percent) * most_shared >= percent * (F.col("size").cast("long") + F.col("centre_size"))
         chosen = pairs.where((F.col("doc") != F.col("centre")) & close).select("centre", "doc").distinct()
         with_text = chosen.join(packed, F.col("doc") == F.col("text_id")).select("centre", "doc", "packed")
         centre_texts = packed.select("text_id", F.col("packed").alias("centre_packed"))

@@ -98,6 +98,13 @@ def test_repeated_short_lines(spark):
     assert dict(map(tuple, found.collect())) == {0: texts[0], 1: "\none two three", 2: " \nmore read"}
 
 
+def test_places_of_shingles_rule_out_pairs(spark):
+    """All texts are equal and their places made up, so that only the places can keep a pair from being linked."""
+    texts = spark.createDataFrame([(i, " ".join(map(str, range(54)))) for i in range(4)], "doc_id bigint, text string")
+    entries = spark.createDataFrame([(7, 0, 50, 50), (7, 1, 50, 40), (8, 2, 50, 40), (8, 3, 50, 42)], "band bigint, doc bigint, size int, rest int")
+    assert [tuple(r) for r in near_texts.verified_links(entries, texts, 5, 80).collect()] == [(2, 3)]
+
+
 def test_repeated_passages(docs, rows, empty):
     first = {}
     for i, t, *_ in rows:
