@@ -109,11 +109,12 @@ def _sketch(length: int):
     return sketch
 
 
-def _packed_texts(texts: DataFrame, ids: DataFrame) -> DataFrame:
+def _packed_texts(texts: DataFrame, ids: DataFrame, one_set: bool) -> DataFrame:
     """(text_id, packed) of the texts with one of ``ids``, compressed since they are shuffled several times.
 
     A table of slots, fixed in size, first sets aside most texts that are not
-    asked for; the join after it is exact.
+    asked for; the join after it is exact.  With ``one_set``, all texts of an id
+    have the same shingles, and one of them is kept.
     """
     ids = written(ids.distinct().toDF("involved"), "involved-texts")
     asked = slot_counts(ids.select(F.xxhash64("involved")), INVOLVED_SLOTS) > 0
@@ -128,7 +129,10 @@ def _packed_texts(texts: DataFrame, ids: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], names=["text_id", "packed"])
 
     hashed = texts.where("text IS NOT NULL").select("doc_id", "text", F.xxhash64("doc_id").alias("slot"))
-    return written(hashed.mapInArrow(pack, "text_id bigint, packed binary").join(ids, F.col("text_id") == F.col("involved"), "left_semi"), "packed-texts")
+    packed = hashed.mapInArrow(pack, "text_id bigint, packed binary")
+    if one_set:
+        packed = packed.groupBy("text_id").agg(F.min("packed").alias("packed"))
+    return written(packed.join(ids, F.col("text_id") == F.col("involved"), "left_semi"), "packed-texts")
 
 
 def _verify(length: int, percent: int):
@@ -202,17 +206,18 @@ def link_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: in
     return sketches.join(classes, in_class, "left").select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
-def verified_links(entries: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+def verified_links(entries: DataFrame, texts: DataFrame, length: int, percent: int, one_set: bool = False) -> DataFrame:
     """Links that connect all texts that share a band value and are similar enough.
 
     ``entries`` has (band, doc, size, rest), ``texts`` (doc_id, text); ``size`` is
-    the number of the text's shingles of ``length`` words.  Where band
-    values are shingles in an order common to all texts, ``rest`` is how many of
-    them stand from this one on; elsewhere it equals ``size``.
+    the number of the text's shingles of ``length`` words.  Where band values are
+    shingles in an order common to all texts, ``rest`` is how many of them stand
+    from this one on; elsewhere it equals ``size``.  ``one_set`` says that texts
+    with the same id have the same shingles, so that one of them is enough.
     """
     centres = written(entries.groupBy("band").agg(F.min("doc").alias("centre"), F.max("doc").alias("last"), F.min_by("size", "doc").alias("centre_size"), F.min_by("rest", "doc").alias("centre_rest")).where("centre < last"), "band-centres")
     shared = written(entries.join(centres.select(F.col("band").alias("centre_band"), "centre", "centre_size", "centre_rest"), F.col("band") == F.col("centre_band")).drop("centre_band").distinct(), "shared-bands")
-    packed = _packed_texts(texts, shared.select("doc"))
+    packed = _packed_texts(texts, shared.select("doc"), one_set)
 
     def links(pairs: DataFrame) -> DataFrame:
         # Shingles before the common one can only be shared with those before it, later ones with later ones.

@@ -105,6 +105,17 @@ def test_places_of_shingles_rule_out_pairs(spark):
     assert [tuple(r) for r in near_texts.verified_links(entries, texts, 5, 80).collect()] == [(2, 3)]
 
 
+def test_frequent_lines_are_compared_once(spark, monkeypatch):
+    """A line found by several tasks, in several spellings, is one text to compare."""
+    tables, write = {}, near_texts.written
+    monkeypatch.setattr(near_texts, "written", lambda df, name: tables.setdefault(name, write(df, name)))
+    line = " ".join(map(str, range(40))) + " a"
+    texts = [line, line.upper(), line + " b", line + " B"] * 4
+    found = lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(8))
+    assert sorted(map(tuple, found.collect())) == [(i, 0) for i in range(1, 16)]
+    assert tables["packed-texts"].count() == 2
+
+
 def test_repeated_passages(docs, rows, empty):
     first = {}
     for i, t, *_ in rows:
