@@ -2,7 +2,8 @@
 
 An added component gives all indexed vectors the same length ``m``, so that the
 largest inner product is the smallest distance.  The index keys every vector by
-its nearest pivot and its distance from it, in blocks of bounded size.  A query
+its nearest pivot and its distance from it, in blocks of bounded size.  Queries
+are dealt to blocks too, and each of these meets each block of the index.  A query
 looks through a block in rings around the pivot, from its own distance outwards
 both ways, until the triangle inequality rules out anything better.
 """
@@ -52,14 +53,17 @@ def search_largest_products(queries: DataFrame, vectors: DataFrame, k: int = 20)
     index = written(vectors.select("id", "vector").mapInArrow(assign, "id bigint, vector array<double>, cell int, distance double"), "pivot-index")
     blocks = {r["cell"]: -(-r["count"] // BLOCK_ROWS) for r in index.groupBy("cell").count().collect()}  # one row a pivot
     in_cell = F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair])
-    indexed = index.select("cell", F.pmod(F.xxhash64("id"), in_cell[F.col("cell")]).cast("int").alias("block"), F.lit(False).alias("asks"), "id", "vector", "distance")
+    query_blocks = max(-(-queries.count() // BLOCK_ROWS), 1)
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("part")
+    own_part = F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int").alias("part")
+    indexed = index.select("cell", F.pmod(F.xxhash64("id"), in_cell[F.col("cell")]).cast("int").alias("block"), every_part, F.lit(False).alias("asks"), "id", "vector", "distance")
     everywhere = F.explode(F.array(*[F.struct(F.lit(c).alias("cell"), F.lit(b).alias("block")) for c, n in blocks.items() for b in range(n)])).alias("at")
-    asked = queries.select(everywhere, "id", "vector").select("at.cell", "at.block", F.lit(True).alias("asks"), "id", "vector", F.lit(0.0).alias("distance"))
+    asked = queries.select(everywhere, "id", "vector").select("at.cell", "at.block", own_part, F.lit(True).alias("asks"), "id", "vector", F.lit(0.0).alias("distance"))
 
     def search(group: pa.Table) -> pa.Table:
         return search_block(group, pivots, largest, k)
 
-    found = indexed.union(asked).groupBy("cell", "block").applyInArrow(search, _FOUND)
+    found = indexed.union(asked).groupBy("cell", "block", "part").applyInArrow(search, _FOUND)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
@@ -72,7 +76,7 @@ def pivot_distances(vectors: np.ndarray, pivots: np.ndarray, largest: float) ->
 
 
 def search_block(group: pa.Table, pivots: np.ndarray, largest: float, k: int) -> pa.Table:
-    """The ``k`` best of one block for each query."""
+    """The ``k`` best of one block for each query of the group."""
     asks = group.column("asks").to_numpy()
     ids, vectors = group.column("id").to_numpy(), matrix(group.column("vector").combine_chunks())
     distance = group.column("distance").to_numpy()

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tarmac.llm import components, near_vectors, search, suffixes, vectors
 
@@ -48,6 +49,22 @@ def test_largest_products(spark, monkeypatch):
     assert [tuple(r) for r in found] == expected
 
 
+def test_queries_are_searched_in_blocks(spark, monkeypatch):
+    """No group holds much more than a block of queries, and every query meets every vector once."""
+    monkeypatch.setattr(search, "BLOCK_ROWS", 50)
+
+    def met(group, pivots, largest, k):
+        asks, ids = group.column("asks").to_numpy(), group.column("id").to_numpy()
+        assert asks.sum() <= 100
+        query, other = np.repeat(ids[asks], (~asks).sum()), np.tile(ids[~asks], asks.sum())
+        return pa.table({"query_id": query, "vec_id": other, "score": np.zeros(len(query))})
+
+    monkeypatch.setattr(search, "search_block", met)
+    table = spark.range(200).selectExpr("id", "array(double(id), 1D) AS vector")
+    found = search.search_largest_products(table, table, k=1000).select("query_id", "vec_id").collect()
+    assert sorted(map(tuple, found)) == [(i, j) for i in range(200) for j in range(200)]
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i + 1, i) for i in range(20, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = dict(map(tuple, components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()))
