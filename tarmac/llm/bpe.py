@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from tarmac.llm import text as tx
 
-BATCH_BYTES = 4 << 20  # texts encoded together; their distinct pieces share one pair index
+BATCH_BYTES = 1 << 20  # texts encoded together; their distinct pieces share one pair index
 DECODED_TOKENS = 1 << 18
 
 SPACE, LETTER, NUMBER, OTHER = 1, 2, 3, 4
@@ -228,25 +228,41 @@ def decode_ids(column: pa.Array, vocabulary: BytePairVocabulary) -> pa.Array:
         return pa.array([data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:])], pa.string())
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, *, text_column: str = "text", ids_column: str = "token_ids") -> DataFrame:
-    """Add the token ids of each text as an array; null and empty texts get an empty one.
+def with_token_ids(
+    docs: DataFrame, encode: Callable[[pa.Array], pa.Array], decode: Callable[[pa.Array], pa.Array], text_column: str, ids_column: str, decoded_column: str | None
+) -> DataFrame:
+    """``docs`` with the token ids of each text and, if asked for, the text that they decode to.
 
-    Special tokens that stand in a text are encoded as such; none are added.
-    ``tokenizer_path`` is read on Spark's driver and travels with the tasks.
-    ``ids_column`` replaces a column of that name.
+    Both come from one pass, so that a task needs one Python process and each
+    text travels to it once.  New columns replace those of their names.
     """
-    vocabulary = BytePairVocabulary(tokenizer_path)
-    names = [c for c in docs.columns if c != ids_column]
-    kept = docs.select(*[F.col(f"`{c}`") for c in names])
-    position = names.index(text_column)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [c for c in docs.columns if c not in (ids_column, decoded_column)]
+    taken = text_column not in names  # the text itself is replaced
+    kept = docs.select(*[F.col(f"`{c}`") for c in names], *([F.col(f"`{text_column}`").alias("_encoded_text")] if taken else []))
+    position = len(names) if taken else names.index(text_column)
+    added = [StructField(ids_column, ArrayType(IntegerType()))] + ([StructField(decoded_column, StringType())] if decoded_column else [])
+    schema = StructType([*kept.schema.fields[: len(names)], *added])
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, _, _ in tx.text_chunks(batch.column(position), BATCH_BYTES):
                 part = batch.slice(first, last - first)
-                yield pa.RecordBatch.from_arrays([*part.columns, encode_column(part.column(position), vocabulary)], names=[*names, ids_column])
+                ids = encode(part.column(position))
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(names)], ids, *([decode(ids)] if decoded_column else [])], names=schema.names)
+
+    return kept.mapInArrow(encoded, schema)
+
 
-    return kept.mapInArrow(encode, StructType([*kept.schema.fields, StructField(ids_column, ArrayType(IntegerType()))]))
+def encode_texts(docs: DataFrame, tokenizer_path: str, *, text_column: str = "text", ids_column: str = "token_ids", decoded_column: str | None = None) -> DataFrame:
+    """Add the token ids of each text as an array; null and empty texts get an empty one.
+
+    Special tokens that stand in a text are encoded as such; none are added.
+    ``tokenizer_path`` is read on Spark's driver and travels with the tasks.
+    ``decoded_column``, if given, gets the text that the ids decode to.  Both
+    columns replace those of their names.
+    """
+    vocabulary = BytePairVocabulary(tokenizer_path)
+    return with_token_ids(docs, lambda texts: encode_column(texts, vocabulary), lambda ids: decode_ids(ids, vocabulary), text_column, ids_column, decoded_column)
 
 
 def decode_texts(encoded: DataFrame, tokenizer_path: str, *, ids_column: str = "token_ids", text_column: str = "decoded") -> DataFrame:
@@ -277,11 +293,9 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    encoded = encode_texts(docs, path).select(
+    return encode_texts(docs, path, decoded_column="decoded").select(
         "doc_id",
-        "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
-    decoded = decode_texts(encoded, path)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
