@@ -73,12 +73,13 @@ def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tu
         first = last
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SEPARATORS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and where each text's words begin in them.
 
     The words of text ``i`` are ``first[i]:first[i + 1]``; a word never crosses texts.
+    ``separators`` marks the bytes that are in no word.
     """
-    inside = ~SEPARATORS[data]
+    inside = ~separators[data]
     begins, finishes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     finishes[:-1] &= ~inside[1:]
@@ -103,8 +104,17 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each word's bytes."""
-    return range_hashes(prefix_hashes(BYTE_CODES[data]), starts, ends)
+    """64-bit hash of each word's bytes.
+
+    A long text is hashed in pieces, since this takes about 30 bytes of memory for each byte.
+    """
+    result, first = np.empty(len(starts), dtype=np.uint64), 0
+    while first < len(starts):
+        last = max(int(np.searchsorted(starts, starts[first] + CHUNK_BYTES)), first + 1)
+        low, high = starts[first], ends[last - 1]
+        result[first:last] = range_hashes(prefix_hashes(BYTE_CODES[data[low:high]]), starts[first:last] - low, ends[first:last] - low)
+        first = last
+    return result
 
 
 def windows(first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
