@@ -25,7 +25,7 @@ from tarmac.llm.tables import slot_counts, written
 FIRST_FRONTIER = 4  # the search starts with words seen up to this many times the least count
 FILTER_SLOTS = 1 << 20  # fixed size of the tables that tell tasks which phrases may grow
 RANGE_BYTES = 16 << 20  # phrase hashes that one task counts
-HELD_PHRASES = 1 << 20  # distinct phrases that a task sums up before it sends them
+BLOCK_WORDS = 1 << 20  # words of one row of hashed text, whose repeated phrases are counted before they are sent
 
 LONGEST = 5
 SLOT_SHIFT = np.uint64(65 - FILTER_SLOTS.bit_length())
@@ -35,7 +35,7 @@ BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 SEPARATORS = BREAKS.copy()
 SEPARATORS[[0x09, 0x20]] = True
 
-_SCANNED = pa.schema([("words", pa.binary()), ("lang", pa.string()), ("phrase", pa.int64()), ("text", pa.string()), ("n", pa.int64())])
+_SCANNED = pa.schema([("block", pa.int64()), ("words", pa.binary()), ("lang", pa.string()), ("phrase", pa.int64()), ("text", pa.string()), ("n", pa.int64())])
 
 
 def phrase_hashes(sums: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
@@ -44,29 +44,49 @@ def phrase_hashes(sums: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hashed words of many texts in one row, 0 between pieces, then the distinct words with their numbers."""
+    """Blocks of hashed words of many texts, 0 between pieces, each followed by its distinct words with their numbers."""
+    held, number = [], 0
     for batch in batches:
         for top, bottom, data, offsets in tx.text_chunks(batch.column("text")):
-            data = tx.LOWER[data]
-            starts, ends, first = tx.words(data, offsets, SEPARATORS)
-            if not len(starts):
-                continue
-            langs = batch.column("lang").slice(top, bottom - top).dictionary_encode()
-            salts = np.array([int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little") for name in langs.dictionary.to_pylist()], dtype=np.uint64)
-            owner = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-            lang = langs.indices.to_numpy()[owner]
-            words = tx.mix(tx.word_hashes(data, starts, ends) ^ salts[lang])
-            words[words == 0] = 1
-            piece = np.cumsum(BREAKS[data])[starts] + owner
-            new_piece = np.concatenate([[False], piece[1:] != piece[:-1]])
-            stream = np.zeros(len(words) + int(new_piece.sum()), dtype=np.uint64)
-            stream[np.arange(len(words)) + np.cumsum(new_piece)] = words
-            names, example, counts = np.unique(words, return_index=True, return_counts=True)
-            sizes = (ends - starts)[example]
-            texts = tx.strings(data[tx.ranges(starts[example], sizes)], np.concatenate([[0], np.cumsum(sizes)]))
-            yield _filled(words=pa.array([stream.tobytes()], pa.binary()))
-            phrases = tx.range_hashes(tx.prefix_hashes(names), np.arange(len(names)), np.arange(len(names)) + 1)
-            yield _filled(lang=langs.dictionary.take(pa.array(lang[example])), phrase=pa.array(phrases.view(np.int64)), text=texts, n=pa.array(counts))
+            held.append(_hashed_words(batch.column("lang").slice(top, bottom - top), tx.LOWER[data], offsets))
+            number += len(held[-1][0])
+            if number >= BLOCK_WORDS:
+                yield from _block(held)
+                held, number = [], 0
+    if number:
+        yield from _block(held)
+
+
+def _hashed_words(lang: pa.Array, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, pa.Array]:
+    """All words as hashes, salted with their language, then the distinct ones with numbers, texts and languages."""
+    starts, ends, first = tx.words(data, offsets, SEPARATORS)
+    langs = lang.dictionary_encode()
+    salts = np.array([int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little") for name in langs.dictionary.to_pylist()], dtype=np.uint64)
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+    code = langs.indices.to_numpy()[owner]
+    words = tx.mix(tx.word_hashes(data, starts, ends) ^ salts[code])
+    words[words == 0] = 1
+    piece = np.cumsum(BREAKS[data])[starts] + owner
+    new_piece = np.ones(len(words), dtype=bool)
+    new_piece[1:] = piece[1:] != piece[:-1]
+    stream = np.zeros(len(words) + int(new_piece.sum()), dtype=np.uint64)
+    stream[np.arange(len(words)) + np.cumsum(new_piece)] = words
+    names, example, counts = np.unique(words, return_index=True, return_counts=True)
+    sizes = (ends - starts)[example]
+    texts = tx.strings(data[tx.ranges(starts[example], sizes)], np.concatenate([[0], np.cumsum(sizes)]))
+    return stream, names, counts, texts, langs.dictionary.take(pa.array(code[example]))
+
+
+def _block(held: list) -> Iterator[pa.RecordBatch]:
+    streams, names, counts, texts, langs = zip(*held)
+    stream = np.concatenate(streams).tobytes()
+    name = int.from_bytes(hashlib.blake2b(stream, digest_size=8).digest(), "little", signed=True)
+    yield _filled(block=pa.array([name], pa.int64()), words=pa.array([stream], pa.binary()))
+    names, example, place = np.unique(np.concatenate(names), return_index=True, return_inverse=True)
+    counts = np.bincount(place, weights=np.concatenate(counts)).astype(np.int64)
+    phrases = phrase_hashes(tx.prefix_hashes(names), np.arange(len(names)), 1)
+    example = pa.array(example)
+    yield _filled(lang=pa.concat_arrays(langs).take(example), phrase=pa.array(phrases.view(np.int64)), text=pa.concat_arrays(texts).take(example), n=pa.array(counts))
 
 
 def _filled(**columns: pa.Array) -> pa.RecordBatch:
@@ -100,106 +120,90 @@ class Growth:
         return at
 
 
-def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for row in batch.column("words"):
-            yield np.frombuffer(row.as_buffer(), dtype=np.uint64)
-
-
-def _summed(phrases: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _summed(phrases: np.ndarray, counts: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct phrases with their total counts and the first block that has each."""
     order = np.argsort(phrases)
-    phrases, counts = phrases[order], counts[order]
+    phrases = phrases[order]
     heads = np.flatnonzero(np.concatenate([[True], phrases[1:] != phrases[:-1]])) if len(phrases) else order
-    return phrases[heads], np.add.reduceat(counts, heads) if len(phrases) else counts
+    return phrases[heads], np.add.reduceat(counts[order], heads), np.minimum.reduceat(blocks[order], heads)
 
 
 def _count_phrases(streams: DataFrame, growth: Growth, size: int, min_count: int, parts: int) -> DataFrame:
-    """(phrase, n) of the phrases of ``size`` words seen at least ``min_count`` times."""
-
-    def packed(held: list) -> pa.RecordBatch:
-        phrases, counts = _summed(*(np.concatenate(part) for part in zip(*held)))
-        part = ((phrases >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
-        names, starts = np.unique(part, return_index=True)  # hashes ascend, and so do their ranges
-        cuts = [*starts.tolist(), len(part)]
-        slices = list(zip(cuts, cuts[1:]))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(names), pa.array([phrases[a:b].tobytes() for a, b in slices], pa.binary()), pa.array([counts[a:b].tobytes() for a, b in slices], pa.binary())], names=["part", "phrases", "counts"]
-        )
+    """(phrase, n, at) of the phrases of ``size`` words seen at least ``min_count`` times, with a block that has them."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, number = [], 0
-        for words in _streams(batches):
-            sums = tx.prefix_hashes(words)
-            found = phrase_hashes(sums, growth.candidates(words, sums, size), size)
-            held.append(_summed(found, np.ones(len(found), dtype=np.int64)))
-            number += len(held[-1][0])
-            if number > HELD_PHRASES:
-                yield packed(held)
-                held, number = [], 0
-        if number:
-            yield packed(held)
+        """The distinct phrases of each block and their numbers, as one row for each range of hashes."""
+        for batch in batches:
+            for block, row in zip(batch.column("block"), batch.column("words")):
+                words = np.frombuffer(row.as_buffer(), dtype=np.uint64)
+                sums = tx.prefix_hashes(words)
+                phrases, counts = np.unique(phrase_hashes(sums, growth.candidates(words, sums, size), size), return_counts=True)
+                part = ((phrases >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+                names, starts = np.unique(part, return_index=True)  # hashes ascend, and so do their ranges
+                cuts = [*starts.tolist(), len(part)]
+                slices = list(zip(cuts, cuts[1:]))
+                counts = counts.astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(names),
+                        pa.array([block.as_py()] * len(names), pa.int64()),
+                        pa.array([phrases[a:b].tobytes() for a, b in slices], pa.binary()),
+                        pa.array([counts[a:b].tobytes() for a, b in slices], pa.binary()),
+                    ],
+                    names=["part", "block", "phrases", "counts"],
+                )
 
     def add(group: pa.Table) -> pa.Table:
-        phrases = np.frombuffer(b"".join(group.column("phrases").to_pylist()), dtype=np.uint64)
-        counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), dtype=np.int64)
-        phrases, counts = _summed(phrases, counts)
+        lists = group.column("phrases").to_pylist()
+        phrases = np.frombuffer(b"".join(lists), dtype=np.uint64)
+        counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), dtype=np.int32).astype(np.int64)
+        phrases, counts, blocks = _summed(phrases, counts, np.repeat(group.column("block").to_numpy(), [len(own) // 8 for own in lists]))
         often = counts >= min_count
-        return pa.table({"phrase": phrases[often].view(np.int64), "n": counts[often]})
+        return pa.table({"phrase": phrases[often].view(np.int64), "n": counts[often], "at": blocks[often]})
 
-    sent = streams.mapInArrow(send, "part int, phrases binary, counts binary")
-    return written(sent.groupBy("part").applyInArrow(add, "phrase bigint, n bigint"), f"phrases-of-{size}")
+    sent = streams.mapInArrow(send, "part int, block bigint, phrases binary, counts binary")
+    return written(sent.groupBy("part").applyInArrow(add, "phrase bigint, n bigint, at bigint"), f"phrases-of-{size}")
 
 
-def _parts_of_phrases(streams: DataFrame, growth: Growth, counted: DataFrame) -> DataFrame:
-    """(phrase, parts): for each phrase its own words, then its first 1, 2, ... words, then what follows each of those."""
-    found = counted.select(F.col("phrase").alias("counted"))
+def _parts_of_phrases(streams: DataFrame, counted: DataFrame) -> DataFrame:
+    """(phrase, n, words, heads, tails): each phrase's words, its first 1, 2, ... words, and what follows each of those."""
+    wanted = counted.groupBy("at").agg(F.collect_list(F.struct("phrase", "n")).alias("wanted"))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, dtype=np.uint64)
-        for words in _streams(batches):
-            sums = tx.prefix_hashes(words)
-            for size in range(2, LONGEST + 1):
-                at = growth.candidates(words, sums, size)
-                phrases = phrase_hashes(sums, at, size)
-                new = growth.grown[size][(phrases >> SLOT_SHIFT).astype(np.int64)]
-                phrases, which = np.unique(phrases[new], return_index=True)
-                fresh = ~np.isin(phrases, seen)
-                if not fresh.any():
-                    continue
-                if len(seen) > HELD_PHRASES:
-                    seen = seen[:0]
-                seen = np.concatenate([seen, phrases[fresh]])
-                at = at[new][which[fresh]]
-                cuts = [(k, 1) for k in range(size)] + [(0, k) for k in range(1, size)] + [(k, size - k) for k in range(1, size)]
-                parts = np.stack([phrase_hashes(sums, at + first, length) for first, length in cuts], axis=1)
-                bounds = pa.array(np.arange(len(at) + 1) * len(cuts), pa.int32())
-                yield pa.RecordBatch.from_arrays([pa.array(phrases[fresh].view(np.int64)), pa.ListArray.from_arrays(bounds, pa.array(parts.ravel().view(np.int64)))], names=["phrase", "parts"])
-
-    spelled = streams.mapInArrow(spell, "phrase bigint, parts array<bigint>").groupBy("phrase").agg(F.min("parts").alias("parts"))
-    return spelled.join(found, F.col("phrase") == F.col("counted")).drop("counted")
+        for batch in batches:
+            for row, own in zip(batch.column("words"), batch.column("wanted")):
+                words = np.frombuffer(row.as_buffer(), dtype=np.uint64)
+                sums = tx.prefix_hashes(words)
+                names = own.values.field("phrase").to_numpy().view(np.uint64)
+                order = np.argsort(names)
+                names, numbers = names[order], own.values.field("n").to_numpy()[order]
+                for size in range(2, LONGEST + 1):
+                    phrases = phrase_hashes(sums, np.arange(max(len(words) - size + 1, 0)), size)
+                    place = np.minimum(np.searchsorted(names, phrases), len(names) - 1)
+                    at = np.flatnonzero(names[place] == phrases)
+                    found, which = np.unique(place[at], return_index=True)
+                    at = at[which]
+                    cuts = {"words": [(k, 1) for k in range(size)], "heads": [(0, k) for k in range(1, size)], "tails": [(k, size - k) for k in range(1, size)]}
+                    lists = []
+                    for own_cuts in cuts.values():
+                        parts = np.stack([phrase_hashes(sums, at + first, length) for first, length in own_cuts], axis=1)
+                        lists.append(pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * len(own_cuts), pa.int32()), pa.array(parts.ravel().view(np.int64))))
+                    yield pa.RecordBatch.from_arrays([pa.array(names[found].view(np.int64)), pa.array(numbers[found]), *lists], names=["phrase", "n", *cuts])
+
+    joined = streams.join(wanted, F.col("block") == F.col("at")).select("words", "wanted")
+    return joined.mapInArrow(spell, "phrase bigint, n bigint, words array<bigint>, heads array<bigint>, tails array<bigint>")
 
 
 def _scored_phrases(streams: DataFrame, words: DataFrame, totals: DataFrame, limits: DataFrame, min_count: int, parts: int) -> DataFrame:
     """Phrases that no longer one replaces, among those whose outer words are within their language's limit."""
-    frequent = words.where(F.col("n") >= min_count)
-    bounded = frequent.join(limits.withColumnRenamed("lang", "limit_lang"), F.col("lang") == F.col("limit_lang")).where("n <= most")
-    growth = Growth(slot_counts(frequent.select("phrase"), FILTER_SLOTS) > 0, slot_counts(bounded.select("phrase"), FILTER_SLOTS) > 0)
+    bounded = words.join(limits.withColumnRenamed("lang", "limit_lang"), F.col("lang") == F.col("limit_lang")).where("n <= most")
+    growth = Growth(slot_counts(words.select("phrase"), FILTER_SLOTS) > 0, slot_counts(bounded.select("phrase"), FILTER_SLOTS) > 0)
     counted = None
     for size in range(2, LONGEST + 1):
         level = _count_phrases(streams, growth, size, min_count, parts)
         growth.grown[size] = slot_counts(level.select("phrase"), FILTER_SLOTS) > 0
         counted = counted.union(level) if counted else level
-    spelled = _parts_of_phrases(streams, growth, counted).select("phrase", "parts", F.expr("(size(parts) + 2) div 3").cast("int").alias("size"))
-    phrases = written(
-        spelled.join(counted.withColumnRenamed("phrase", "own"), F.col("phrase") == F.col("own")).select(
-            "phrase",
-            "n",
-            F.expr("slice(parts, 1, size)").alias("words"),
-            F.expr("slice(parts, size + 1, size - 1)").alias("heads"),
-            F.expr("slice(parts, 2 * size, size - 1)").alias("tails"),
-        ),
-        "grown-phrases",
-    )
+    phrases = written(_parts_of_phrases(streams, counted).dropDuplicates(["phrase"]), "grown-phrases")
     # If a longer phrase is as frequent, so is one that has only one word more.
     longer = phrases.where("size(words) > 2").select("n", F.explode(F.array(F.element_at("heads", -1), F.element_at("tails", 1))).alias("inner"))
     longer = longer.groupBy("inner").agg(F.max("n").alias("longer_n"))
@@ -212,7 +216,7 @@ def _scored_phrases(streams: DataFrame, words: DataFrame, totals: DataFrame, lim
         .drop("word")
     )
     cuts = kept.select("phrase", "lang", F.col("n").alias("a"), F.posexplode(F.arrays_zip("heads", "tails")).alias("k", "cut")).select("phrase", "lang", "a", "k", "cut.heads", "cut.tails")
-    numbers = written(frequent.select("phrase", "n").union(phrases.select("phrase", "n")), "phrase-numbers")
+    numbers = written(words.select("phrase", "n").union(phrases.select("phrase", "n")), "phrase-numbers")
     sized = (
         cuts.join(numbers.toDF("head", "l"), F.col("heads") == F.col("head"))
         .join(numbers.toDF("tail", "r"), F.col("tails") == F.col("tail"))
@@ -237,10 +241,11 @@ def collocations(docs: DataFrame, *, min_count: int = 100, top: int = 2000, text
     null language is ``und``.
     """
     texts = docs.select(F.coalesce(F.col(f"`{lang_column}`"), F.lit("und")).alias("lang"), F.col(f"`{text_column}`").alias("text")).where("text IS NOT NULL")
-    scanned = written(texts.mapInArrow(_scan, "words binary, lang string, phrase bigint, text string, n bigint"), "phrase-words")
-    streams = scanned.where("words IS NOT NULL").select("words")
-    words = written(scanned.where("words IS NULL").groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.min("text").alias("text")), "word-counts")
-    totals = written(words.groupBy("lang").agg(F.sum("n").alias("total")), "language-totals")
+    scanned = written(texts.mapInArrow(_scan, "block bigint, words binary, lang string, phrase bigint, text string, n bigint"), "phrase-words")
+    streams = scanned.where("words IS NOT NULL").select("block", "words")
+    distinct = scanned.where("words IS NULL")
+    words = written(distinct.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "word-counts")
+    totals = written(distinct.groupBy("lang").agg(F.sum("n").alias("total")), "language-totals")
     parts = max(1, -(-8 * (totals.agg(F.sum("total")).first()[0] or 0) // RANGE_BYTES))
 
     limits = totals.select("lang", F.lit(FIRST_FRONTIER * min_count).cast("long").alias("most"))
@@ -255,7 +260,10 @@ def collocations(docs: DataFrame, *, min_count: int = 100, top: int = 2000, text
         scored = _scored_phrases(streams, words, totals, wider, min_count, parts)
 
     best = scored.withColumn("place", F.rank().over(order)).where(F.col("place") <= top).withColumn("id", F.struct("lang", "words"))
-    spelled = best.select("id", F.posexplode("words").alias("k", "word")).join(words.select("phrase", "text"), F.col("word") == F.col("phrase"))
+    used = best.select("id", F.posexplode("words").alias("k", "word"))
+    wanted = written(used.select(F.col("word").alias("used")).distinct(), "words-of-phrases")
+    spelling = distinct.join(wanted, F.col("phrase") == F.col("used"), "left_semi").groupBy("phrase").agg(F.min("text").alias("text"))
+    spelled = used.join(spelling, F.col("word") == F.col("phrase"))
     spelled = spelled.groupBy(F.col("id").alias("spelled_id")).agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("k", "text"))), lambda w: w["text"]), " ").alias("phrase"))
     ranked = best.join(spelled, F.col("id") == F.col("spelled_id")).withColumn("rank", F.row_number().over(order.orderBy(F.desc("score"), F.desc("a"), "phrase")).cast("long"))
     return ranked.where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
