@@ -109,12 +109,11 @@ def _sketch(length: int):
     return sketch
 
 
-def _packed_texts(texts: DataFrame, ids: DataFrame, one_set: bool) -> DataFrame:
+def _packed_texts(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """(text_id, packed) of the texts with one of ``ids``, compressed since they are shuffled several times.
 
     A table of slots, fixed in size, first sets aside most texts that are not
-    asked for; the join after it is exact.  With ``one_set``, all texts of an id
-    have the same shingles, and one of them is kept.
+    asked for; the join after it is exact.
     """
     ids = written(ids.distinct().toDF("involved"), "involved-texts")
     asked = slot_counts(ids.select(F.xxhash64("involved")), INVOLVED_SLOTS) > 0
@@ -130,8 +129,6 @@ def _packed_texts(texts: DataFrame, ids: DataFrame, one_set: bool) -> DataFrame:
 
     hashed = texts.where("text IS NOT NULL").select("doc_id", "text", F.xxhash64("doc_id").alias("slot"))
     packed = hashed.mapInArrow(pack, "text_id bigint, packed binary")
-    if one_set:
-        packed = packed.groupBy("text_id").agg(F.min("packed").alias("packed"))
     return written(packed.join(ids, F.col("text_id") == F.col("involved"), "left_semi"), "packed-texts")
 
 
@@ -193,7 +190,7 @@ def link_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: in
     sets = written(sets, "text-sets")
     firsts = sets.select("first_id", F.col("set_a").alias("own_a"), F.col("set_b").alias("own_b"))
     distinct = sketches.join(firsts, (F.col("doc_id") == F.col("first_id")) & (F.col("set_a") == F.col("own_a")) & (F.col("set_b") == F.col("own_b")), "left_semi")
-    entries = distinct.select(F.explode("bands").alias("band"), F.col("doc_id").alias("doc"), F.col("n_shingles").cast("int").alias("size"), F.col("n_shingles").cast("int").alias("rest"))
+    entries = distinct.select(F.explode("bands").alias("band"), F.col("doc_id").alias("doc"), F.col("n_shingles").cast("int").alias("size"))
     components = connected_components(verified_links(entries, texts, shingle_words, percent)).withColumnRenamed("id", "linked")
     classes = (
         sets.join(components, F.col("first_id") == F.col("linked"), "left")
@@ -206,24 +203,19 @@ def link_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: in
     return sketches.join(classes, in_class, "left").select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
-def verified_links(entries: DataFrame, texts: DataFrame, length: int, percent: int, one_set: bool = False) -> DataFrame:
+def verified_links(entries: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """Links that connect all texts that share a band value and are similar enough.
 
-    ``entries`` has (band, doc, size, rest), ``texts`` (doc_id, text); ``size`` is
-    the number of the text's shingles of ``length`` words.  Where band values are
-    shingles in an order common to all texts, ``rest`` is how many of them stand
-    from this one on; elsewhere it equals ``size``.  ``one_set`` says that texts
-    with the same id have the same shingles, so that one of them is enough.
+    ``entries`` has (band, doc, size), ``texts`` (doc_id, text); ``size`` is the
+    number of the text's shingles of ``length`` words.
     """
-    centres = written(entries.groupBy("band").agg(F.min("doc").alias("centre"), F.max("doc").alias("last"), F.min_by("size", "doc").alias("centre_size"), F.min_by("rest", "doc").alias("centre_rest")).where("centre < last"), "band-centres")
-    shared = written(entries.join(centres.select(F.col("band").alias("centre_band"), "centre", "centre_size", "centre_rest"), F.col("band") == F.col("centre_band")).drop("centre_band").distinct(), "shared-bands")
-    packed = _packed_texts(texts, shared.select("doc"), one_set)
+    centres = written(entries.groupBy("band").agg(F.min("doc").alias("centre"), F.max("doc").alias("last"), F.min_by("size", "doc").alias("centre_size")).where("centre < last"), "band-centres")
+    shared = written(entries.join(centres.select(F.col("band").alias("centre_band"), "centre", "centre_size"), F.col("band") == F.col("centre_band")).drop("centre_band").distinct(), "shared-bands")
+    packed = _packed_texts(texts, shared.select("doc"))
 
     def links(pairs: DataFrame) -> DataFrame:
-        # Shingles before the common one can only be shared with those before it, later ones with later ones.
-        before = F.least(F.col("size") - F.col("rest"), F.col("centre_size") - F.col("centre_rest"))
-        most_shared = before.cast("long") + F.least("rest", "centre_rest")
-        close = (100 + percent) * most_shared >= percent * (F.col("size").cast("long") + F.col("centre_size"))
+        smaller, larger = F.least("size", "centre_size"), F.greatest("size", "centre_size")
+        close = 100 * smaller.cast("long") >= percent * larger.cast("long")
         chosen = pairs.where((F.col("doc") != F.col("centre")) & close).select("centre", "doc").distinct()
         with_text = chosen.join(packed, F.col("doc") == F.col("text_id")).select("centre", "doc", "packed")
         centre_texts = packed.select("text_id", F.col("packed").alias("centre_packed"))

@@ -25,7 +25,7 @@ RANGE_BYTES = 16 << 20  # text whose hashes share one range
 _LISTS = "part int, docs binary, hashes binary, places binary"
 
 
-def _by_part(ids: np.ndarray, hashes: np.ndarray, places: np.ndarray, parts: int) -> pa.RecordBatch:
+def by_hash_range(ids: np.ndarray, hashes: np.ndarray, places: np.ndarray, parts: int) -> pa.RecordBatch:
     """One row of lists for each hash range."""
     part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
     order = np.argsort(part, kind="stable")
@@ -38,7 +38,7 @@ def _by_part(ids: np.ndarray, hashes: np.ndarray, places: np.ndarray, parts: int
     )
 
 
-def _joined(group: pa.Table, column: str, kind: type) -> np.ndarray:
+def joined_lists(group: pa.Table, column: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(group.column(column).to_pylist()), dtype=kind)
 
 
@@ -75,11 +75,11 @@ def repeated_windows(docs: DataFrame, *, window_words: int = 50, id_column: str
             ids = batch.column("doc").to_numpy()
             for first, last, data, offsets in tx.text_chunks(batch.column("text")):
                 hashes, owner, place, _ = _grams(data, offsets, half)
-                yield _by_part(ids[first:last][owner], hashes, (place.astype(np.uint32) << 1) | (place % half == 0), parts)
+                yield by_hash_range(ids[first:last][owner], hashes, (place.astype(np.uint32) << 1) | (place % half == 0), parts)
 
     def match(group: pa.Table) -> pa.Table:
         """Half windows that are a block of one document and stand in another as well."""
-        ids, hashes, places = _joined(group, "docs", np.int64), _joined(group, "hashes", np.uint64), _joined(group, "places", np.uint32)
+        ids, hashes, places = joined_lists(group, "docs", np.int64), joined_lists(group, "hashes", np.uint64), joined_lists(group, "places", np.uint32)
         order = np.argsort(hashes)
         heads = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0]))
         ids, places = ids[order], places[order]
@@ -104,11 +104,11 @@ def repeated_windows(docs: DataFrame, *, window_words: int = 50, id_column: str
                 seen = np.cumsum(seen)
                 start = heads[owner] + place
                 near = np.flatnonzero(seen[start + window_words - half + 1] > seen[start])
-                yield _by_part(ids[first:last][owner[near]], hashes[near], place[near].astype(np.uint32), parts_with_hits)
+                yield by_hash_range(ids[first:last][owner[near]], hashes[near], place[near].astype(np.uint32), parts_with_hits)
 
     def later(group: pa.Table) -> pa.Table:
         """Windows of all but the first document that has them."""
-        ids, hashes, places = _joined(group, "docs", np.int64), _joined(group, "hashes", np.uint64), _joined(group, "places", np.uint32)
+        ids, hashes, places = joined_lists(group, "docs", np.int64), joined_lists(group, "hashes", np.uint64), joined_lists(group, "places", np.uint32)
         order = np.argsort(hashes)
         heads = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0])) if len(order) else np.zeros(0, np.int64)
         ids, places = ids[order], places[order]

@@ -6,10 +6,12 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tarmac.llm import bpe, language, lines, mixing, near_texts, passages, quality, repeats
+from tarmac.llm import text as tx
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, copies int"
 
@@ -79,10 +81,19 @@ def test_leftover_components_are_compared_in_blocks(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == root
 
 
+def later_matches(sets, percent=80):
+    """Places of the sets that resemble one at an earlier place, comparing all pairs."""
+    places = sorted(sets)
+    similar = lambda a, b: 100 * len(a & b) >= percent * len(a | b)
+    return {p for k, p in enumerate(places) if any(similar(sets[p], sets[q]) for q in places[:k])}
+
+
+def sets_of_lines(rows):
+    return {(i, k): shingles(line, 5) for i, t in rows for k, line in enumerate((t or "").split("\n")) if word_list(line)}
+
+
 def test_repeated_lines(docs, rows, empty):
-    own = [(i, k, shingles(line, 5)) for i, t, *_ in rows for k, line in enumerate((t or "").split("\n")) if word_list(line)]
-    root = groups_of({(i, k): s for i, k, s in own})
-    expected = {x for x, first in root.items() if x != first}
+    expected = later_matches(sets_of_lines([r[:2] for r in rows]))
     assert {tuple(r) for r in lines.repeated_lines(docs).collect()} == expected
     cleaned = {r["doc_id"]: r for r in lines.remove_repeated_lines(docs, removed_column="copies").collect()}
     for i, t, *_ in rows:
@@ -91,6 +102,41 @@ def test_repeated_lines(docs, rows, empty):
     assert lines.remove_repeated_lines(empty).collect() == []
 
 
+def test_only_later_matches_go(spark):
+    """The third line is like both others, which are unlike each other, so the second stays."""
+    words = [f"w{i}" for i in range(80)]
+    made = [" ".join(words[:60]), " ".join(words[14:74]), " ".join(words[6:68])]
+    found = lines.repeated_lines(spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string"))
+    assert [tuple(r) for r in found.collect()] == [(2, 0)]
+
+
+def test_many_lines_with_one_passage(spark, monkeypatch):
+    """Lines that share a passage and little else, and chains of lines like the next ones, in blocks."""
+    monkeypatch.setattr(lines, "BLOCK_LINES", 8)
+    draw = random.Random(3)
+    passage = [f"p{i}" for i in range(30)]
+    made = [" ".join(passage + [str(draw.random()) for _ in range(draw.choice([9, 10, 30]))]) for _ in range(60)]
+    made += [" ".join(passage[: 20 + k] + [f"q{i}" for i in range(k, 40 + k)]) for k in range(20)]
+    made += [made[0] + " more\n" + made[1], made[2]]
+    rows = list(enumerate(made))
+    found = lines.repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4))
+    assert {tuple(r) for r in found.collect()} == later_matches(sets_of_lines(rows))
+
+
+def test_texts_without_some_lines():
+    texts = ["a\nb", "a\nb\n", "a", "a\n", "\n\na\n\nb", None, "", "a\nb\nc"]
+    for gone in ([0], [1], [0, 1], [2], [0, 2], None, []):
+        for k, text in enumerate(texts):
+            column = pa.array([text, "x\ny", text])
+            removed = pa.array([gone, None, gone], pa.list_(pa.int64()))
+            _, _, data, offsets = next(tx.text_chunks(column))
+            size = len((text or "").rstrip("\n").split("\n")) if text else 0
+            if gone and max(gone) >= size:
+                continue
+            left = None if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in (gone or []))
+            assert lines.without_lines(column, data, offsets, removed).to_pylist() == [left, "x\ny", left]
+
+
 def test_repeated_short_lines(spark):
     """Lines of one to four words go when they repeat; lines without words stay."""
     texts = ["Read more\n\none two three four\nhome", "read  MORE\n\none two three\nhome", "one two three four\n \nmore read"]
@@ -99,21 +145,20 @@ def test_repeated_short_lines(spark):
 
 
 def test_places_of_shingles_rule_out_pairs(spark):
-    """All texts are equal and their places made up, so that only the places can keep a pair from being linked."""
-    texts = spark.createDataFrame([(i, " ".join(map(str, range(54)))) for i in range(4)], "doc_id bigint, text string")
-    entries = spark.createDataFrame([(7, 0, 50, 50), (7, 1, 50, 40), (8, 2, 50, 40), (8, 3, 50, 42)], "band bigint, doc bigint, size int, rest int")
-    assert [tuple(r) for r in near_texts.verified_links(entries, texts, 5, 80).collect()] == [(2, 3)]
+    """All places are made up: 50 shingles each, of which 50, 40 and 42 stand from the common one on."""
+    pairs = spark.createDataFrame([(50, 50, 50, 40), (50, 40, 50, 42), (50, 50, 50, 50), (50, 50, 30, 30)], "a long, b long, c long, d long")
+    assert [r[0] for r in pairs.select(lines.may_match(80, *(pairs[c] for c in "abcd"))).collect()] == [False, True, True, False]
 
 
 def test_frequent_lines_are_compared_once(spark, monkeypatch):
-    """A line found by several tasks, in several spellings, is one text to compare."""
-    tables, write = {}, near_texts.written
-    monkeypatch.setattr(near_texts, "written", lambda df, name: tables.setdefault(name, write(df, name)))
+    """A line found by several tasks, in several spellings, is one line to compare."""
+    tables, write = {}, lines.written
+    monkeypatch.setattr(lines, "written", lambda df, name: tables.setdefault(name, write(df, name)))
     line = " ".join(map(str, range(40))) + " a"
     texts = [line, line.upper(), line + " b", line + " B"] * 4
     found = lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(8))
     assert sorted(map(tuple, found.collect())) == [(i, 0) for i in range(1, 16)]
-    assert tables["packed-texts"].count() == 2
+    assert tables["shingles-of-lines"].count() == 2
 
 
 def test_repeated_passages(docs, rows, empty):
