@@ -24,7 +24,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove lines that resemble an earlier line of the corpus; documents stay."""
+    """Remove lines that match an earlier line of the corpus; documents stay."""
     cleaned = lines.remove_repeated_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast(cleaned.schema["n_chars"].dataType))
 
@@ -47,7 +47,7 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     The tokenizer file is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    decoded = bpe.decode_texts(bpe.encode_texts(docs.select("doc_id", "source", "text"), path), path)
+    decoded = bpe.encode_texts(docs.select("doc_id", "source", "text"), path, decoded_column="decoded")
     same = F.coalesce("text", F.lit("")) == F.col("decoded")
     return decoded.select("doc_id", "source", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("round_trip"))
 
