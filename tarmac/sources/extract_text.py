@@ -61,17 +61,24 @@ _CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+HEADER_BYTES = 32 << 20  # first lines of files that are sent to every task
+
 HEADER, EMPTY, LOADED, REJECTED = "header", "empty", "loaded", "rejected"
 
 
 def classify_lines(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
     """Add ``kind``: header, empty, or data (loaded/rejected is decided by ``parse_lines``).
 
-    Header detection joins each line with its file's line 1 on (file, text), so
-    only lines that repeat the header match; the join key spreads evenly even
+    A header is line 1 of a file and any later line equal to it.  The first
+    lines are one row per file; while they take less than ``HEADER_BYTES`` they
+    are sent to all tasks, so that no line is shuffled.  Beyond that, lines
+    are joined on their text as well as their file, which spreads evenly even
     when one file holds most lines.
     """
     headers = lines.where(F.col("line_no") == 1).select(file_col, "line", F.lit(True).alias("_is_header"))
+    size = headers.agg(F.sum(F.octet_length("line") + F.octet_length(file_col))).first()[0] or 0
+    if size < HEADER_BYTES:
+        headers = F.broadcast(headers)
     marked = lines.join(headers, [file_col, "line"], "left")
     kind = (
         F.when((F.col("line_no") == 1) | F.col("_is_header"), F.lit(HEADER))

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +27,24 @@ from tarmac.sources.partition_log import PartitionLog
 from tarmac.sources.storage import has_table
 
 MANIFEST = "_committed"
+CLEANED_LOADS = "_cleaned_loads"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if has_table(spark, path) else None
+def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The table at ``path``; with ``schema``, its columns have these types whatever its folder names look like."""
+    if not has_table(spark, path):
+        return None
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+
+
+def _staged(df: DataFrame, table_dir: str, load_id: str, name: str) -> DataFrame:
+    """Write rows that several outputs derive from once, and read them back.
+
+    They stay under ``staged``, where an operator may remove them after the load.
+    """
+    path = f"{table_dir}/staged/{load_id}-{uuid.uuid4().hex}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def committed(spark: SparkSession, table_dir: str, name: str, file_col: str, columns: list[str],
@@ -44,11 +57,12 @@ def committed(spark: SparkSession, table_dir: str, name: str, file_col: str, col
     manifest = _read_or_none(spark, f"{table_dir}/{MANIFEST}")
     if manifest is None:
         raise FileNotFoundError(f"no committed load under {table_dir}")
-    df = _read_or_none(spark, f"{table_dir}/{name}")
+    stored = StructType([*schema.fields, StructField("load_id", StringType())]) if schema else None
+    df = _read_or_none(spark, f"{table_dir}/{name}", stored)
     if df is None:
         if schema is None:
             raise FileNotFoundError(f"no {name} under {table_dir}")
-        return spark.createDataFrame([], schema).select(*columns)
+        return spark.createDataFrame([], stored).select(*columns)
     keys = manifest.select(F.col("file").alias(file_col), "load_id")
     return df.join(keys, [file_col, "load_id"], "left_semi").select(*columns)
 
@@ -90,20 +104,17 @@ def load_extract_files(spark: SparkSession, lines: DataFrame, table_dir: str, lo
     pending = _pending(spark, lines, table_dir, "file_name")
     if pending.isEmpty():
         return load_id
-    parsed = parse_lines(pending).withColumn("load_id", F.lit(load_id)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (
-            loaded_rows(parsed).withColumn("load_id", F.lit(load_id))
-            .hint("rebalance", "YEAR", "MONTH")
-            .write.mode("append").partitionBy("YEAR", "MONTH").parquet(f"{table_dir}/flights")
-        )
-        rejected_lines(parsed).withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(
-            f"{table_dir}/quarantine"
-        )
-        load_audit(parsed).withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(f"{table_dir}/audit")
-        _commit(pending, table_dir, "file_name", load_id)
-    finally:
-        parsed.unpersist()
+    parsed = _staged(parse_lines(pending), table_dir, load_id, "lines")
+    tag = F.lit(load_id).alias("load_id")
+    (
+        loaded_rows(parsed).select("*", tag)
+        .hint("rebalance", "YEAR", "MONTH")
+        .write.mode("append").partitionBy("YEAR", "MONTH").parquet(f"{table_dir}/flights")
+    )
+    rejected_lines(parsed).select("*", tag).write.mode("append").parquet(f"{table_dir}/quarantine")
+    files = load_audit(parsed)
+    files.select("*", tag).write.mode("append").parquet(f"{table_dir}/audit")
+    _commit(files, table_dir, "file_name", load_id)
     return load_id
 
 
@@ -125,17 +136,30 @@ def load_and_clean(spark: SparkSession, lines: DataFrame, table_dir: str) -> Dat
     Side outputs under ``table_dir``: ``cleaned`` (partitioned by YEAR and
     MONTH, replaced through a commit log), and per run under ``reports/<run>``
     the rows before and after cleaning (``clean_counts``) and the profile of
-    the cleaned rows (``profile``, as ``describe_columns``).  Everything is
-    derived from the committed load, so rerunning after a stop adds no row twice.
+    the cleaned rows (``profile``, as ``describe_columns``).  Only months with
+    rows of loads that are not cleaned yet are cleaned again.  A load counts as
+    cleaned once its months are committed, so a run that follows a stopped one
+    takes up what that one left.
     """
     load_extract_files(spark, lines, table_dir)
     flights = loaded_flights(spark, table_dir)
-    run = f"r{uuid.uuid4().hex}"
     log = PartitionLog(spark, f"{table_dir}/cleaned", ["YEAR", "MONTH"])
-    written = log.write(clean_flights(flights), run)
-    log.commit(run, log.next_seq(), written.select("YEAR", "MONTH"))
-    current = log.read()
-    cleaned = (current if current is not None else written).select(*FLIGHT_OUTPUT)
+    done = _read_or_none(spark, f"{table_dir}/{CLEANED_LOADS}")
+    loads = spark.read.parquet(f"{table_dir}/{MANIFEST}").select("load_id").distinct()
+    new = (loads.join(done, "load_id", "left_anti") if done is not None else loads).collect()  # one row per load run
+    run = f"r{uuid.uuid4().hex}"
+    if new:
+        names = [r["load_id"] for r in new]
+        stored = committed(spark, table_dir, "flights", "source_file", ["YEAR", "MONTH", "load_id"], FLIGHT_OUTPUT_SCHEMA)
+        months = stored.where(F.col("load_id").isin(names)).select("YEAR", "MONTH").distinct()
+        months = _staged(months, table_dir, run, "months")
+        wanted = months.toDF("_year", "_month")
+        same = F.col("YEAR").eqNullSafe(F.col("_year")) & F.col("MONTH").eqNullSafe(F.col("_month"))
+        log.write(clean_flights(flights.join(wanted, same, "left_semi")), run)
+        log.commit(run, log.next_seq(), months)
+        spark.createDataFrame(new, "load_id string").write.mode("append").parquet(f"{table_dir}/{CLEANED_LOADS}")
+    current = log.read(schema=FLIGHT_OUTPUT_SCHEMA)
+    cleaned = spark.createDataFrame([], FLIGHT_OUTPUT_SCHEMA) if current is None else current.select(*FLIGHT_OUTPUT)
     cleaning_counts(flights).write.parquet(f"{table_dir}/reports/{run}/clean_counts")
     describe_columns(cleaned).write.parquet(f"{table_dir}/reports/{run}/profile")
     return cleaned
@@ -157,42 +181,38 @@ def load_archives(spark: SparkSession, archives: DataFrame, table_dir: str, load
     pending = _pending(spark, archives.select("archive_name", "content", "received_at"), table_dir, "archive_name")
     if pending.select("archive_name").isEmpty():
         return load_id
-    status, parsed = zips.parse_archives(pending)
-    status = status.persist(StorageLevel.MEMORY_AND_DISK)
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    unpacked = _staged(zips.unpack_archives(pending), table_dir, load_id, "unpacked")
+    status, parsed = zips.parse_archives(unpacked)
+    parsed = _staged(parsed.drop("received_at"), table_dir, load_id, "lines")
     tag = F.lit(load_id).alias("load_id")
-    try:
-        (
-            parsed.where(F.col("kind") == "loaded")
-            .select(*REPORT_NAMES, "archive_name", "member", F.col("line_no").cast("bigint"), tag)
-            .hint("rebalance", "YEAR", "MONTH")
-            .write.mode("append").partitionBy("YEAR", "MONTH").parquet(f"{table_dir}/flights")
-        )
-        (
-            parsed.where(F.col("kind") == "rejected")
-            .select("archive_name", "member", "line_no", "line", tag)
-            .write.mode("append").parquet(f"{table_dir}/quarantine")
-        )
-        counts = parsed.groupBy("archive_name").agg(
-            F.count_if(F.col("kind") == "loaded").cast("bigint").alias("loaded"),
-            F.count_if(F.col("kind") == "rejected").cast("bigint").alias("rejected"),
-        )
-        (
-            status.join(counts, "archive_name", "left")
-            .select(
-                "archive_name",
-                "opened",
-                "member",
-                F.coalesce("loaded", F.lit(0)).cast("bigint").alias("loaded"),
-                F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
-                tag,
-            )
-            .write.mode("append").parquet(f"{table_dir}/audit")
+    (
+        parsed.where(F.col("kind") == "loaded")
+        .select(*REPORT_NAMES, "archive_name", "member", F.col("line_no").cast("bigint"), tag)
+        .hint("rebalance", "YEAR", "MONTH")
+        .write.mode("append").partitionBy("YEAR", "MONTH").parquet(f"{table_dir}/flights")
+    )
+    (
+        parsed.where(F.col("kind") == "rejected")
+        .select("archive_name", "member", "line_no", "line", tag)
+        .write.mode("append").parquet(f"{table_dir}/quarantine")
+    )
+    counts = parsed.groupBy("archive_name").agg(
+        F.count_if(F.col("kind") == "loaded").cast("bigint").alias("loaded"),
+        F.count_if(F.col("kind") == "rejected").cast("bigint").alias("rejected"),
+    )
+    (
+        status.join(counts, "archive_name", "left")
+        .select(
+            "archive_name",
+            "opened",
+            "member",
+            F.coalesce("loaded", F.lit(0)).cast("bigint").alias("loaded"),
+            F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
+            tag,
         )
-        _commit(pending, table_dir, "archive_name", load_id)
-    finally:
-        status.unpersist()
-        parsed.unpersist()
+        .write.mode("append").parquet(f"{table_dir}/audit")
+    )
+    _commit(status, table_dir, "archive_name", load_id)
     return load_id
 
 

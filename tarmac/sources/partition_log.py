@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarmac.sources.storage import has_table
 
@@ -51,9 +52,12 @@ class PartitionLog:
         top = commits.agg(F.max("seq")).first()[0]
         return 0 if top is None else int(top) + 1
 
-    def read(self, partitions: DataFrame | None = None) -> DataFrame | None:
+    def read(self, partitions: DataFrame | None = None, schema: StructType | None = None) -> DataFrame | None:
         """The current rows: every partition from its latest committed run.
 
+        ``schema`` declares the columns; without it, the types of partition
+        columns follow from the folder names, which say nothing if all are null.
+
         ``partitions``, if given, has rows with the partition columns; only the
         partitions with these values are read.
 
@@ -79,7 +83,8 @@ class PartitionLog:
                 paths.append(path)
         if not paths:
             return None
-        return self.spark.read.option("basePath", data).parquet(*paths).drop("run")
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.option("basePath", data).parquet(*paths).drop("run")
 
     def write(self, rows: DataFrame, run: str) -> DataFrame:
         """Write ``rows`` (which hold the partition columns) as run ``run``, not yet visible, and read them back.

@@ -10,10 +10,13 @@ import zipfile
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql.functions import collect_list, lit, sort_array
 
 from tarmac.plans import ingest
 from tarmac.sources import loads
-from tarmac.sources.archives import choose_member
+from tarmac.sources import archives as zips
+from tarmac.sources.archives import choose_member, parse_archives, unpack_archives
+from tarmac.sources.csv_files import read_extract_files
 from tarmac.sources.extract_text import parse_lines, parsed_lines_sql
 from tests.conftest import assert_matches_sql, rows_of
 
@@ -144,9 +147,7 @@ def test_archive_member_choice_and_damaged_archives(spark):
     good = buf.getvalue()
     rows = [("ok.zip", good, dt.datetime(2019, 2, 1)), ("cut.zip", good[: len(good) // 2], dt.datetime(2019, 2, 1))]
     archives = spark.createDataFrame(rows, "archive_name string, content binary, received_at timestamp")
-    from tarmac.sources.archives import parse_archives
-
-    status, parsed = parse_archives(archives)
+    status, parsed = parse_archives(unpack_archives(archives))
     st = {r.archive_name: (r.opened, r.member) for r in status.collect()}
     assert st == {"ok.zip": (True, "a.csv"), "cut.zip": (False, None)}
     kinds = sorted((r.line_no, r.kind) for r in parsed.collect())
@@ -154,8 +155,6 @@ def test_archive_member_choice_and_damaged_archives(spark):
 
 
 def test_csv_files_round_trip_to_the_same_parse(spark, tmp_path, small_dir):
-    from tarmac.sources.csv_files import read_extract_files
-
     lines = spark.read.parquet(os.path.join(small_dir, "extract_lines.parquet"))
     by_file = {}
     for r in lines.collect():
@@ -168,3 +167,63 @@ def test_csv_files_round_trip_to_the_same_parse(spark, tmp_path, small_dir):
     expected = parse_lines(lines).select("file_name", "line_no", "kind")
     got = parse_lines(read).select("file_name", "line_no", "kind")
     assert rows_of(got) == rows_of(expected)
+
+
+def test_lines_of_a_large_file_are_numbered_across_tasks(spark, tmp_path):
+    """Made-up files cut into blocks of a few lines; carriage returns and separators other than line feeds stay."""
+    long = [f"{i}," + "é" * (i % 90) + ("\r" if i % 7 == 0 else "") for i in range(5000)]
+    (tmp_path / "long.csv").write_bytes("\n".join(long).encode() + b"\n")
+    (tmp_path / "short.csv").write_bytes("a\n\nb\x0bc\u2028d".encode())
+    (tmp_path / "empty.csv").write_bytes(b"")
+    block, cost = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    before = {name: spark.conf.get(name) for name in (block, cost)}
+    try:
+        spark.conf.set(block, "20000")
+        spark.conf.set(cost, "0")
+        lines = read_extract_files(spark, str(tmp_path))
+        got = {(r.file_name, r.line_no): r.line for r in lines.collect()}
+        blocks = spark.read.text(str(tmp_path)).select("_metadata.file_block_start").distinct().count()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    expected = {("long.csv", i): line for i, line in enumerate(long, 1)}
+    expected |= {("short.csv", i): line for i, line in enumerate(["a", "", "b\x0bc\u2028d"], 1)}
+    assert blocks > 10 and got == expected
+
+
+def test_members_are_unpacked_in_pieces(monkeypatch):
+    """Letters and lines that lie across two pieces stay whole; a damaged member gives no lines at all."""
+    lines = ["é日" * 5, "", "x" * 40, "last"]
+    for text, piece in [("\n".join(lines), 1), ("\n".join(lines) + "\n", 7), ("\n".join(lines), 1000)]:
+        monkeypatch.setattr(zips, "PIECE_BYTES", piece)
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as zf:
+            zf.writestr("a.csv", text)
+        frames = list(zips.unpack_archive("a.zip", buf.getvalue(), None))
+        found = pd.concat(frames[1:])
+        assert list(found.line) == lines and list(found.line_no) == [1, 2, 3, 4]
+        damaged = buf.getvalue().replace(b"last", b"lost")
+        assert [f.line_no.isna().all() for f in zips.unpack_archive("a.zip", damaged, None)] == [True]
+
+
+def test_delivery_without_any_year(spark, tmp_path):
+    """All rows lack YEAR and MONTH, so the stored table's folder names do not show the columns' types."""
+    causes = GOOD.replace("2019,1,", ",,", 1)[:-6] + ",1,2,3,4,5,"
+    table = str(tmp_path / "load")
+    cleaned = loads.load_and_clean(spark, _lines(spark, [HEADER, causes, GOOD.replace("2019,1,", ",,", 1)]), table)
+    assert dict(cleaned.dtypes)["YEAR"] == "int"
+    assert [(r.YEAR, r.MONTH, r.line_no, r.LATE_AIRCRAFT_DELAY) for r in cleaned.collect()] == [(None, None, 2, 5.0)]
+    assert loads.loaded_flights(spark, table).count() == 2
+
+
+def test_only_months_with_new_files_are_cleaned_again(spark, tmp_path):
+    table = str(tmp_path / "load")
+    good = GOOD[:-6] + ",1,2,3,4,5,"
+    first = _lines(spark, [HEADER, good, good.replace("2019,1,", "2019,2,", 1)])
+    loads.load_and_clean(spark, first, table)
+    second = _lines(spark, [HEADER, good.replace("2019,1,", "2019,2,", 1)]).withColumn("file_name", lit("g.csv"))
+    both = first.union(second)
+    assert loads.load_and_clean(spark, both, table).count() == 3
+    assert loads.load_and_clean(spark, both, table).count() == 3
+    runs = spark.read.parquet(f"{table}/cleaned/_commits").groupBy("run").agg(sort_array(collect_list("MONTH"))).collect()
+    assert sorted(r[1] for r in runs) == [[1, 2], [2]]
