@@ -1,14 +1,16 @@
 """Column profiles of a flight table: summary statistics and pairwise correlation.
 
-Both profiles read each column once and unpivot numbers into one record per
-column (or column pair) per row, then aggregate by column name; partial
-aggregation leaves a handful of rows per task, so the shuffle is tiny whatever
-the table size.
+Both profiles read each column once and leave a handful of rows per task, so the
+shuffle is tiny whatever the table size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,38 +85,66 @@ def describe_columns(df: DataFrame, columns: list[str] = REPORT_NAMES) -> DataFr
     )
 
 
+_MOMENTS = "a int, b int, n bigint, mean_a double, mean_b double, saa double, sbb double, sab double"
+
+
+def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of one task's rows: how many have both columns, for every pair, with means and centred sums of products.
+
+    Values are taken about the first one of their column, so that a constant
+    column has no variance at all.  What is not finite counts as NaN.
+    """
+    total = base = None
+    for batch in batches:
+        raw = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        there = np.column_stack([column.is_valid().to_numpy(zero_copy_only=False) for column in batch.columns])
+        finite = there & np.isfinite(raw)
+        if base is None:
+            base, total = np.full(raw.shape[1], np.nan), 0
+        first = raw[finite.argmax(axis=0), np.arange(raw.shape[1])]
+        base = np.where(np.isnan(base) & finite.any(axis=0), first, base)
+        values = np.where(finite, raw - np.nan_to_num(base), 0.0)
+        seen, odd = there.astype(np.float64), (there & ~finite).astype(np.float64)
+        total = total + np.stack([seen.T @ seen, values.T @ seen, (values**2).T @ seen, values.T @ values, odd.T @ seen])
+    if base is None:
+        return
+    n, sums, squares, products, odd = total
+    a, b = np.triu_indices(len(base))
+    count = np.maximum(n, 1)
+    mean, centred = np.nan_to_num(base)[:, None] + sums / count, squares - sums**2 / count
+    cross = products - sums * sums.T / count
+    mean, centred, cross = (np.where(bad > 0, np.nan, m) for m, bad in ((mean, odd), (centred, odd), (cross, odd + odd.T)))
+    columns = [a.astype(np.int32), b.astype(np.int32), n[a, b].astype(np.int64), mean[a, b], mean[b, a], centred[a, b], centred[b, a], cross[a, b]]
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "n", "mean_a", "mean_b", "saa", "sbb", "sab"])
+
+
 def correlation_matrix(df: DataFrame, columns: list[str] = MODEL_NUMERIC_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered pair of columns: ``col_a, col_b, r``.
 
     Each pair uses the rows where both values are non-null.  ``r`` is null with
     fewer than two such rows or when either column is constant over them; the
     diagonal is 1 or null and ``r(a, b) = r(b, a)`` exactly, since each
-    unordered pair is computed once and mirrored.  Rows are unpivoted into one
-    ``(a, b, x, y)`` record per unordered pair and grouped by pair with
-    co-moment aggregates (``regr_sxy``/``regr_sxx``/``regr_syy``), which never
-    divide by zero; partial aggregation leaves one row per pair and task.
+    unordered pair is computed once and mirrored.  Every task multiplies its
+    columns as matrices and returns one row per pair, whatever its number of
+    rows; these are then merged about a common centre.
     """
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    records = F.array(
+    numbers = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
+    moments = numbers.mapInArrow(_task_moments, _MOMENTS).where("n > 0")
+    pair = Window.partitionBy("a", "b")
+    off = [(F.col(c) - F.min(c).over(pair)).alias(f"off_{c[-1]}") for c in ("mean_a", "mean_b")]
+    merged = moments.select("*", *off).groupBy("a", "b").agg(
         *[
-            F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                     F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-            for a, b in pairs
+            (F.sum(F.col(s) + F.col("n") * F.col(x) * F.col(y)) - F.sum(F.col("n") * F.col(x)) * F.sum(F.col("n") * F.col(y)) / F.sum("n")).alias(s)
+            for s, x, y in (("saa", "off_a", "off_a"), ("sbb", "off_b", "off_b"), ("sab", "off_a", "off_b"))
         ]
     )
-    moments = df.select(F.inline(records)).groupBy("a", "b").agg(
-        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy")
-    )
     r = F.when(
-        F.col("a") == F.col("b"), F.when(F.col("sxx") > 0, F.lit(1.0))
-    ).otherwise(F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
-    upper = moments.select("a", "b", r.cast("double").alias("r"))
-    forward = F.struct(F.col("a").alias("a"), F.col("b").alias("b"), F.col("r").alias("r"))
-    backward = F.struct(F.col("b").alias("a"), F.col("a").alias("b"), F.col("r").alias("r"))
-    both = F.when(F.col("a") == F.col("b"), F.array(forward)).otherwise(F.array(forward, backward))
-    everything = upper.select(F.inline(both))
+        F.col("a") == F.col("b"), F.when(F.col("saa") > 0, F.lit(1.0))
+    ).otherwise(F.when((F.col("saa") > 0) & (F.col("sbb") > 0), F.col("sab") / F.sqrt(F.col("saa") * F.col("sbb"))))
+    upper = merged.select("a", "b", r.alias("r"))
+    forward, backward = F.struct("a", "b", "r"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "r")
+    both = upper.select(F.inline(F.when(F.col("a") == F.col("b"), F.array(forward)).otherwise(F.array(forward, backward))))
     # Every ordered pair gets a row, also when the table has no rows at all.
-    grid = df.sparkSession.createDataFrame([(a, b) for a in columns for b in columns], "a string, b string")
-    return grid.join(everything, ["a", "b"], "left").select(
-        F.col("a").alias("col_a"), F.col("b").alias("col_b"), "r"
-    )
+    places = [(i, j, a, b) for i, a in enumerate(columns) for j, b in enumerate(columns)]
+    grid = df.sparkSession.createDataFrame(places, "a int, b int, col_a string, col_b string")
+    return grid.join(both, ["a", "b"], "left").select("col_a", "col_b", "r")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.operators import cleaning, rankings
+from tarmac.operators import cleaning, profile, rankings
 from tarmac.plans import flights
 from tests.conftest import assert_matches_sql
 
@@ -147,3 +150,18 @@ def test_approx_distinct_routes_within_five_percent(spark, medium_dir):
     assert set(est) == set(exact)
     for code, n in exact.items():
         assert abs(est[code] - n) <= 0.05 * n
+
+
+def test_correlation_of_odd_columns(spark):
+    """Made-up columns: nulls in different rows, a constant, a large offset, NaN, and rows spread over tasks."""
+    rows = [(float(i), 1e9 + i * i, 0.1, None if i % 3 else -float(i), float("nan") if i == 5 else 1.0 * i) for i in range(60)]
+    names = ["a", "b", "same", "some", "odd"]
+    table = spark.createDataFrame(rows, "a double, b double, same double, some double, odd double").repartition(5)
+    found = {(r.col_a, r.col_b): r.r for r in profile.correlation_matrix(table, names).collect()}
+    values = np.array([r[:2] for r in rows])
+    assert found["a", "b"] == found["b", "a"] == pytest.approx(np.corrcoef(values.T)[0, 1], abs=1e-9)
+    assert found["a", "some"] == pytest.approx(-1) and found["a", "a"] == found["some", "some"] == 1
+    assert all(found[pair] is None for pair in found if "same" in pair)
+    assert math.isnan(found["a", "odd"])
+    alone = profile.correlation_matrix(table.limit(1), names).collect()
+    assert len(alone) == 25 and all(r.r is None for r in alone)
