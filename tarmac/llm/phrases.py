@@ -167,7 +167,8 @@ def _count_phrases(streams: DataFrame, growth: Growth, size: int, min_count: int
 
 def _parts_of_phrases(streams: DataFrame, counted: DataFrame) -> DataFrame:
     """(phrase, n, words, heads, tails): each phrase's words, its first 1, 2, ... words, and what follows each of those."""
-    wanted = counted.groupBy("at").agg(F.collect_list(F.struct("phrase", "n")).alias("wanted"))
+    # A stored table has a known size, so Spark need not shuffle the text while this one is small.
+    wanted = written(counted.groupBy("at").agg(F.collect_list(F.struct("phrase", "n")).alias("wanted")), "phrases-of-blocks")
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
