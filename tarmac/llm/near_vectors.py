@@ -1,10 +1,10 @@
 """Near-duplicate vectors by an exact range join on their distance.
 
 Vectors of length 1 whose cosine is at least ``t`` lie within a distance of
-``r = sqrt(2 - 2t)``.  Every vector belongs to the cell of its nearest pivot.  By
-the triangle inequality, only vectors near a cell's boundary can have a partner
-in it; these visit the cell as guests.  Cells are then joined independently, in
-blocks of bounded size.
+``r = sqrt(2 - 2t)``.  Every vector belongs to the cell of its nearest pivot.  Only
+vectors within ``r`` of the plane between two pivots can have a partner across it;
+these visit the other cell as guests.  Cells are then joined independently, in
+blocks of bounded size.  Vectors with different numbers of components never meet.
 """
 
 from __future__ import annotations
@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
 from tarmac.llm.tables import written
-from tarmac.llm.vectors import draw_pivots, matrix, usable_vectors
+from tarmac.llm.vectors import by_length, draw_pivots, matrix, pivots_of, usable_vectors
 
 BLOCK_ROWS = 4096
-MAX_PIVOTS = 1024  # bounds what is broadcast; larger cells only get more blocks
 SLACK = 1e-6  # absorbs rounding in the boundary test and in single-precision products
 
 _FOUND = "id bigint, links bigint, root bigint"
@@ -33,8 +32,9 @@ def link_vectors(table: DataFrame, *, threshold: float = 0.95, id_column: str =
     ``n_links`` counts the other rows whose cosine in double precision is at
     least ``threshold``; ``component_id`` is the smallest id reachable through
     links, and ``kept`` marks the row that has it.  Null and zero vectors and
-    those with null or non-finite components link with nothing.  Equal vectors
-    are joined once, whatever their number.
+    those with null or non-finite components link with nothing, and vectors link
+    only with others of as many components.  Equal vectors are joined once,
+    whatever their number.
     """
     usable = usable_vectors(table, id_column, vector_column).where(F.exists("vector", lambda x: x != 0))
     members = written(usable.withColumn("key", F.xxhash64("vector")), "vectors")
@@ -65,37 +65,34 @@ def link_vectors(table: DataFrame, *, threshold: float = 0.95, id_column: str =
 
 def _join_cells(classes: DataFrame, threshold: float) -> DataFrame:
     """Links and local components found in every block of every cell."""
-    number = classes.count()
-    pivots = draw_pivots(classes, min(MAX_PIVOTS, -(-number // BLOCK_ROWS)))
-    if not number:
-        return classes.sparkSession.createDataFrame([], _FOUND)
-    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    pivots = draw_pivots(classes, classes.count(), BLOCK_ROWS)
+    pivots = {length: drawn / np.linalg.norm(drawn, axis=1, keepdims=True) for length, drawn in pivots.items()}
     reach = np.sqrt(max(2 - 2 * threshold, 0)) + SLACK
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each cell that a vector belongs to (side 0) or visits (side 1)."""
-        for batch in batches:
+        for length, batch in by_length(batches):
             vectors = matrix(batch.column("vector"))
-            cells, rows, home = cells_to_visit(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), pivots, reach)
-            yield pa.RecordBatch.from_pydict(
-                {"cell": pa.array(cells, pa.int32()), "side": pa.array((cells != home[rows]).astype(np.int32)), "id": batch.column("id").take(pa.array(rows)), "copies": batch.column("copies").take(pa.array(rows)), "vector": batch.column("vector").take(pa.array(rows))}
-            )
-
-    visits = written(classes.select("id", "copies", "vector").mapInArrow(visit, "cell int, side int, id bigint, copies bigint, vector array<double>"), "cell-visits")
-    counts = {(r["cell"], r["side"]): -(-r["count"] // BLOCK_ROWS) for r in visits.groupBy("cell", "side").count().collect()}  # two rows a pivot
-    blocks = F.create_map(*[F.lit(x) for (cell, side), n in counts.items() for x in (2 * cell + side, n)])
-    residents = blocks[F.col("cell") * 2]
-    guests = F.coalesce(blocks[F.col("cell") * 2 + 1], F.lit(0))
-    part = F.pmod(F.xxhash64("id"), F.when(F.col("side") == 0, residents).otherwise(guests)).cast("int")
+            cells, rows, home = cells_to_visit(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), pivots_of(pivots, length), reach)
+            visitors = batch.take(pa.array(rows))
+            place = [pa.array(np.full(len(rows), length), pa.int32()), pa.array(cells, pa.int32()), pa.array((cells != home[rows]).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([*place, *visitors.columns], names=["length", "cell", "side", *visitors.schema.names])
+
+    visits = written(classes.select("id", "copies", "vector").mapInArrow(visit, "length int, cell int, side int, id bigint, copies bigint, vector array<double>"), "cell-visits")
+    blocks = [F.ceil(F.count_if(F.col("side") == side) / BLOCK_ROWS).cast("int").alias(name) for side, name in enumerate(["residents", "guests"])]
+    cells = written(visits.groupBy("length", "cell").agg(*blocks).where("residents > 0"), "cells")  # one row a pivot
+    placed = visits.join(F.broadcast(cells), ["length", "cell"])
+    part = F.pmod(F.xxhash64("id"), F.when(F.col("side") == 0, F.col("residents")).otherwise(F.col("guests"))).cast("int")
     # Residents meet the residents of each block (numbered from 0) and each block of guests (after those).
-    as_row = visits.where("side = 0").select("cell", part.alias("residents"), F.explode(F.sequence(F.lit(0), residents + guests - 1)).alias("others"), F.lit(0).alias("side"), "id", "copies", "vector")
-    column = F.when(F.col("side") == 0, part).otherwise(residents + part)
-    as_column = visits.where(residents.isNotNull()).select("cell", F.explode(F.sequence(F.lit(0), residents - 1)).alias("residents"), column.alias("others"), (F.col("side") + 1).alias("side"), "id", "copies", "vector")
+    others = F.explode(F.sequence(F.lit(0), F.col("residents") + F.col("guests") - 1))
+    as_row = placed.where("side = 0").select("length", "cell", part.alias("block"), others.alias("others"), F.lit(0).alias("side"), "id", "copies", "vector")
+    column = F.when(F.col("side") == 0, part).otherwise(F.col("residents") + part)
+    as_column = placed.select("length", "cell", F.explode(F.sequence(F.lit(0), F.col("residents") - 1)).alias("block"), column.alias("others"), (F.col("side") + 1).alias("side"), "id", "copies", "vector")
 
     def link(group: pa.Table) -> pa.Table:
         return join_block(group, threshold)
 
-    return as_row.union(as_column).groupBy("cell", "residents", "others").applyInArrow(link, _FOUND)
+    return as_row.union(as_column).groupBy("length", "cell", "block", "others").applyInArrow(link, _FOUND)
 
 
 def cells_to_visit(units: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -18,12 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.tables import written
-from tarmac.llm.vectors import draw_pivots, matrix, usable_vectors
+from tarmac.llm.vectors import by_length, draw_pivots, matrix, pivots_of, usable_vectors
 
 BLOCK_ROWS = 8192
 RING_ROWS = 1024
 QUERY_ROWS = 256
-MAX_PIVOTS = 1024  # bounds what is broadcast; larger cells only get more blocks
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
@@ -31,39 +30,45 @@ _FOUND = "query_id bigint, vec_id bigint, score double"
 def search_largest_products(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for each query, other than its own id.
 
-    Both tables have (id, vector) with finite doubles of one length, as from
-    ``usable_vectors``.  Returns query_id, rank from 1, vec_id and score; ties
+    Both tables have (id, vector) with finite doubles, as from ``usable_vectors``.
+    A query is compared with the vectors of as many components.  Returns query_id, rank from 1, vec_id and score; ties
     go to the smaller id, and a query gets fewer rows if there are fewer.
     Scores are exact for whole-number components while sums stay below 2**53.
     """
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    number, largest = vectors.agg(F.count("*"), F.max(squares)).first()
-    if not number:
-        return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    pivots = draw_pivots(vectors, min(MAX_PIVOTS, -(-number // BLOCK_ROWS)))
+    length = F.size("vector").alias("length")
+    lengths = vectors.groupBy(length).agg(F.count("*").alias("number"), F.max(squares).alias("largest")).collect()  # one row a length
+    largest = {r["length"]: r["largest"] for r in lengths}
+    pivots = draw_pivots(vectors, sum(r["number"] for r in lengths), BLOCK_ROWS)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distances = pivot_distances(matrix(batch.column("vector")), pivots, largest)
+        for length, batch in by_length(batches):
+            distances = pivot_distances(matrix(batch.column("vector")), pivots_of(pivots, length), largest[length])
             cells = distances.argmin(axis=1)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(cells, pa.int32()), pa.array(distances[np.arange(len(cells)), cells])], names=["id", "vector", "cell", "distance"]
+                [*batch.columns, pa.array(np.full(len(cells), length), pa.int32()), pa.array(cells, pa.int32()), pa.array(distances[np.arange(len(cells)), cells])],
+                names=["id", "vector", "length", "cell", "distance"],
             )
 
-    index = written(vectors.select("id", "vector").mapInArrow(assign, "id bigint, vector array<double>, cell int, distance double"), "pivot-index")
-    blocks = {r["cell"]: -(-r["count"] // BLOCK_ROWS) for r in index.groupBy("cell").count().collect()}  # one row a pivot
-    in_cell = F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair])
-    query_blocks = max(-(-queries.count() // BLOCK_ROWS), 1)
-    every_part = F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("part")
-    own_part = F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int").alias("part")
-    indexed = index.select("cell", F.pmod(F.xxhash64("id"), in_cell[F.col("cell")]).cast("int").alias("block"), every_part, F.lit(False).alias("asks"), "id", "vector", "distance")
-    everywhere = F.explode(F.array(*[F.struct(F.lit(c).alias("cell"), F.lit(b).alias("block")) for c, n in blocks.items() for b in range(n)])).alias("at")
-    asked = queries.select(everywhere, "id", "vector").select("at.cell", "at.block", own_part, F.lit(True).alias("asks"), "id", "vector", F.lit(0.0).alias("distance"))
+    index = written(vectors.select("id", "vector").mapInArrow(assign, "id bigint, vector array<double>, length int, cell int, distance double"), "pivot-index")
+    blocks = F.ceil(F.count("*") / BLOCK_ROWS).cast("int")
+    parts = queries.groupBy(length).agg(blocks.alias("parts"))
+    cells = F.broadcast(written(index.groupBy("length", "cell").agg(blocks.alias("blocks")).join(parts, "length"), "index-cells"))  # one row a pivot
+
+    def numbers(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    def own_number(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+
+    indexed = index.join(cells, ["length", "cell"]).select("length", "cell", own_number("blocks").alias("block"), numbers("parts").alias("part"), F.lit(False).alias("asks"), "id", "vector", "distance")
+    asked = queries.select("id", "vector", length).join(cells, "length").select("length", "cell", numbers("blocks").alias("block"), own_number("parts").alias("part"), F.lit(True).alias("asks"), "id", "vector", F.lit(0.0).alias("distance"))
 
     def search(group: pa.Table) -> pa.Table:
-        return search_block(group, pivots, largest, k)
+        length = group.column("length")[0].as_py()
+        return search_block(group, pivots_of(pivots, length), largest[length], k)
 
-    found = indexed.union(asked).groupBy("cell", "block", "part").applyInArrow(search, _FOUND)
+    found = indexed.union(asked).groupBy("length", "cell", "block", "part").applyInArrow(search, _FOUND)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

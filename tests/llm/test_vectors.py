@@ -35,6 +35,17 @@ def test_vector_links(spark, monkeypatch):
     assert near_vectors.link_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [2.0, 0.0]), (4, [0.0, 3.0, 0.1]), (5, [1.0, 0.0, 0.0]), (6, [1.0]), (7, [1.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors.link_vectors(table).collect()}
+    assert found == {1: (2, 1), 2: (1, 2), 3: (2, 1), 4: (1, 2), 5: (0, 5), 6: (0, 6), 7: (2, 1)}
+    usable = vectors.usable_vectors(table, "vec_id", "embedding")
+    best = search.search_largest_products(usable, usable, k=1).collect()
+    assert {r["query_id"]: (r["vec_id"], r["score"]) for r in best} == {1: (3, 2.0), 2: (4, 3.0), 3: (1, 2.0), 4: (2, 3.0), 5: (2, 0.0), 7: (3, 2.0)}
+    assert search.search_largest_products(usable.where("false"), usable.where("false")).collect() == []
+
+
 def test_largest_products(spark, monkeypatch):
     monkeypatch.setattr(search, "BLOCK_ROWS", 16)
     monkeypatch.setattr(search, "RING_ROWS", 4)
@@ -44,7 +55,7 @@ def test_largest_products(spark, monkeypatch):
     found = search.search_largest_products(whole.where("id % 3 = 0"), whole, k=7).orderBy("query_id", "rank").collect()
     expected = []
     for q in sorted(i for i in data if i % 3 == 0):
-        best = sorted((-float(data[q] @ v), i) for i, v in data.items() if i != q)[:7]
+        best = sorted((-float(data[q] @ v), i) for i, v in data.items() if i != q and len(v) == len(data[q]))[:7]
         expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
     assert [tuple(r) for r in found] == expected
 
