@@ -8,6 +8,10 @@ iterative and join-heavy steps run on small data however many flights there are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -215,3 +219,49 @@ def fewest_flights(edges: DataFrame) -> DataFrame:
         latest = reached.join(found, ["src", "dst"], "left_anti").withColumn("flights", F.lit(flights)).checkpoint()
         found = found.union(latest)
     return found
+
+
+def closure_impact(edges: DataFrame) -> DataFrame:
+    """Per airport: the connections that break, or need more flights, if it closes.
+
+    ``pairs_cut`` counts the ordered pairs of other airports that only lead
+    through it, ``pairs_longer`` those that remain connected by more flights.
+    Every task gets the whole route map as a matrix, whose size follows the
+    airport list and not the flights, and closes some of the airports in turn.
+    """
+    routes = edges.select("src", "dst").distinct().collect()  # at most one row a pair of airports
+    names = sorted({name for route in routes for name in route if name is not None})
+    place = {name: i for i, name in enumerate(names)}
+    direct = np.zeros((len(names), len(names)), dtype=bool)
+    for src, dst in routes:
+        if src is not None and dst is not None and src != dst:
+            direct[place[src], place[dst]] = True
+    usual = fewest_steps(direct)
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cut, longer = [], []
+            for closed in batch.column("place").to_pylist():
+                left = np.delete(np.arange(len(direct)), closed)
+                before, after = usual[np.ix_(left, left)], fewest_steps(direct[np.ix_(left, left)])
+                cut.append(int(((before > 0) & (after == 0)).sum()))
+                longer.append(int((after > before).sum()))
+            yield pa.RecordBatch.from_pydict({"airport": batch.column("airport"), "pairs_cut": pa.array(cut, pa.int64()), "pairs_longer": pa.array(longer, pa.int64())})
+
+    spark = edges.sparkSession
+    numbered = spark.createDataFrame(list(place.items()), "airport string, place int").repartition(len(names) // 16 + 1)
+    return numbered.mapInArrow(close, "airport string, pairs_cut bigint, pairs_longer bigint")
+
+
+def fewest_steps(direct: np.ndarray) -> np.ndarray:
+    """Fewest steps between each two different points of a graph; 0 where no way leads."""
+    steps = direct.astype(np.int32)
+    onward = direct.astype(np.float32)
+    latest, number = onward, 1
+    while latest.any():
+        number += 1
+        new = (latest @ onward > 0) & (steps == 0)
+        np.fill_diagonal(new, False)
+        steps[new] = number
+        latest = new.astype(np.float32)
+    return steps

@@ -54,3 +54,23 @@ def restated_punctuality(flights: DataFrame) -> DataFrame:
     known = deliveries.select("month", "loaded_at", *[F.sum(c).over(so_far).alias(c) for c in ("flights", "arrived", "late")], "revised")
     share = F.when(F.col("arrived") > 0, F.col("late") / F.col("arrived"))
     return known.select("month", "loaded_at", "flights", "arrived", "late", share.alias("late_share"), "revised")
+
+
+def recommended_services(flights: DataFrame, min_flights: int = 1) -> DataFrame:
+    """Airlines and airports for each journey between two city markets and quarter of the day, least delayed first.
+
+    The quarter is that of the scheduled departure on a 24-hour clock, worked out from
+    the actual one.  Early arrivals count as on time.  Services with fewer than
+    ``min_flights`` flights get no rank.  Flights are summed up by service before
+    the ranking, which then sorts a journey's few services.
+    """
+    clock = "DEP_TIME BETWEEN 0 AND 2400 AND DEP_TIME % 100 < 60"
+    flown = flights.where(f"DEP_DELAY IS NOT NULL AND NOT isnan(DEP_DELAY) AND ARR_DELAY IS NOT NULL AND NOT isnan(ARR_DELAY) AND {clock}")
+    scheduled = F.expr("pmod(DEP_TIME div 100 * 60 + DEP_TIME % 100 - DEP_DELAY, 1440)")
+    journey = ["ORIGIN_CITY_MARKET_ID", "DEST_CITY_MARKET_ID", "part_of_day"]
+    services = flown.withColumn("part_of_day", F.floor(scheduled / 360).cast("int")).groupBy(*journey, "OP_UNIQUE_CARRIER", "ORIGIN", "DEST").agg(
+        F.count("*").alias("flights"), F.avg(F.greatest("ARR_DELAY", F.lit(0.0))).alias("mean_delay")
+    )
+    enough = F.col("flights") >= min_flights
+    place = F.row_number().over(Window.partitionBy(*journey, enough).orderBy("mean_delay", F.desc("flights"), "OP_UNIQUE_CARRIER", "ORIGIN", "DEST"))
+    return services.withColumn("rank", F.when(enough, place))

@@ -11,12 +11,12 @@ HOUR = 3_600_000_000  # microseconds
 MINUTE = 60_000_000
 
 
-def _number(name: str) -> Column:
+def without_nan(name: str) -> Column:
     """The column with NaN as null."""
     return F.nanvl(F.col(name), F.lit(None).cast("double"))
 
 
-def _moment(scheduled: str, delay: Column | None = None) -> Column:
+def moment(scheduled: str, delay: Column | None = None) -> Column:
     """Microseconds of a scheduled time, ``delay`` minutes later."""
     at = F.unix_micros(F.col(scheduled).cast("timestamp"))
     return at if delay is None else at + F.round(delay * MINUTE).cast("bigint")
@@ -30,9 +30,9 @@ def hourly_air_traffic(flights: DataFrame) -> DataFrame:
     """
     flown = flights.select(
         "FLIGHT_ID",
-        _moment("SCHED_DEP_UTC", _number("DEP_DELAY")).alias("up"),
-        _moment("SCHED_ARR_UTC", _number("ARR_DELAY")).alias("down"),
-        F.coalesce(_number("NAS_DELAY"), F.lit(0.0)).alias("nas"),
+        moment("SCHED_DEP_UTC", without_nan("DEP_DELAY")).alias("up"),
+        moment("SCHED_ARR_UTC", without_nan("ARR_DELAY")).alias("down"),
+        F.coalesce(without_nan("NAS_DELAY"), F.lit(0.0)).alias("nas"),
     ).where("up < down").dropDuplicates(["FLIGHT_ID"])
     hours = F.sequence(F.expr(f"floor(up / {HOUR})"), F.expr(f"floor((down - 1) / {HOUR})"))
     parts = flown.select("*", F.explode(hours).alias("number")).withColumn("starts", F.col("number") * HOUR)
@@ -57,8 +57,8 @@ def missed_connections(flights: DataFrame, shortest: int = 45, longest: int = 24
     its days and hours.
     """
     known = flights.select(
-        "FLIGHT_ID", "TAIL_NUM", "ORIGIN", "DEST", _moment("SCHED_DEP_UTC").alias("dep"), _moment("SCHED_ARR_UTC").alias("arr"),
-        _moment("SCHED_DEP_UTC", _number("DEP_DELAY")).alias("left"), _moment("SCHED_ARR_UTC", _number("ARR_DELAY")).alias("came"),
+        "FLIGHT_ID", "TAIL_NUM", "ORIGIN", "DEST", moment("SCHED_DEP_UTC").alias("dep"), moment("SCHED_ARR_UTC").alias("arr"),
+        moment("SCHED_DEP_UTC", without_nan("DEP_DELAY")).alias("left"), moment("SCHED_ARR_UTC", without_nan("ARR_DELAY")).alias("came"),
     ).dropDuplicates(["FLIGHT_ID"])
     stretch = max(longest - shortest, 1) * MINUTE
     opens = F.floor((F.col("arr") + shortest * MINUTE) / stretch)

@@ -1,10 +1,11 @@
-"""Queries on how the flight network runs: air traffic, connections, trips and punctuality."""
+"""Queries on how the flight network runs: air traffic, connections, trips, punctuality, closures and advance signs of delay."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import punctuality, traffic, versions
+from tarmac.operators import graph, preflight, punctuality, traffic, versions
+from tarmac.plans.common import edges
 from tarmac.session import kept_output
 from tarmac.sources.tables import read_flights, read_table
 
@@ -109,3 +110,54 @@ SELECT month, as_of AS loaded_at, count(*) AS flights, count(delay) AS arrived,
        count(*) FILTER (WHERE last_load = as_of AND versions > 1) AS revised
 FROM k GROUP BY month, as_of
 """
+
+
+def recommended_services(spark: SparkSession, tables_dir: str, min_flights: int = 1) -> DataFrame:
+    """Airlines and airports for each journey and part of the day, ranked by arrival delay."""
+    return punctuality.recommended_services(versions.latest_versions(read_flights(spark, tables_dir)), min_flights)
+
+
+RECOMMENDED_SERVICES_SQL = f"""
+WITH s AS (
+  SELECT ORIGIN_CITY_MARKET_ID, DEST_CITY_MARKET_ID,
+         ((((DEP_TIME // 100 * 60 + DEP_TIME % 100 - DEP_DELAY) % 1440 + 1440) % 1440)::INTEGER // 360)::INTEGER AS part_of_day,
+         OP_UNIQUE_CARRIER, ORIGIN, DEST, count(*) AS flights, avg(greatest(ARR_DELAY, 0)) AS mean_delay
+  FROM ({CURRENT_FLIGHTS_SQL})
+  WHERE NOT isnan(DEP_DELAY) AND NOT isnan(ARR_DELAY) AND DEP_TIME BETWEEN 0 AND 2400 AND DEP_TIME % 100 < 60
+  GROUP BY ALL)
+SELECT *, (row_number() OVER (PARTITION BY ORIGIN_CITY_MARKET_ID, DEST_CITY_MARKET_ID, part_of_day
+                              ORDER BY mean_delay, flights DESC, OP_UNIQUE_CARRIER, ORIGIN, DEST))::INTEGER AS rank
+FROM s
+"""
+
+
+def preflight_delay_features(spark: SparkSession, tables_dir: str, minutes_ahead: int = 120) -> DataFrame:
+    """The training table for departure delays, with what is known two hours ahead, written for the fitting step."""
+    features = preflight.preflight_features(read_table(spark, tables_dir, "aircraft_flights"), minutes_ahead)
+    return kept_output(features, "preflight_delay_features", tables_dir, "features")
+
+
+PREFLIGHT_DELAY_FEATURES_SQL = """
+WITH f AS (
+  SELECT DISTINCT ON (FLIGHT_ID) * REPLACE (CASE WHEN NOT isnan(DEP_DELAY) THEN DEP_DELAY END AS DEP_DELAY, CASE WHEN NOT isnan(ARR_DELAY) THEN ARR_DELAY END AS ARR_DELAY)
+  FROM aircraft_flights),
+e AS (
+  SELECT *, epoch_us(SCHED_DEP_UTC) - 7200000000 AS cutoff, epoch_us(SCHED_DEP_UTC) + DEP_DELAY * 60000000 AS went,
+         epoch_us(SCHED_ARR_UTC) + ARR_DELAY * 60000000 AS came FROM f),
+a AS (
+  SELECT x.FLIGHT_ID, arg_max(y.ARR_DELAY, (y.came, y.FLIGHT_ID)) AS aircraft_delay
+  FROM e AS x JOIN e AS y ON x.TAIL_NUM = y.TAIL_NUM AND x.FLIGHT_ID <> y.FLIGHT_ID AND y.came <= x.cutoff AND y.came > x.cutoff - 86400000000 GROUP BY 1),
+o AS (
+  SELECT x.FLIGHT_ID, count(*) AS origin_departures, avg(y.DEP_DELAY) AS origin_delay
+  FROM e AS x JOIN e AS y ON x.ORIGIN = y.ORIGIN AND x.FLIGHT_ID <> y.FLIGHT_ID AND y.went <= x.cutoff AND y.went > x.cutoff - 86400000000 GROUP BY 1),
+c AS (
+  SELECT x.FLIGHT_ID, avg(y.DEP_DELAY) AS carrier_delay
+  FROM e AS x JOIN e AS y ON x.OP_UNIQUE_CARRIER = y.OP_UNIQUE_CARRIER AND x.FLIGHT_ID <> y.FLIGHT_ID AND y.went <= x.cutoff AND y.went > x.cutoff - 86400000000 GROUP BY 1)
+SELECT FLIGHT_ID, SCHED_DEP_UTC, DEP_DELAY, aircraft_delay, coalesce(origin_departures, 0) AS origin_departures, origin_delay, c.carrier_delay
+FROM e LEFT JOIN a USING (FLIGHT_ID) LEFT JOIN o USING (FLIGHT_ID) LEFT JOIN c USING (FLIGHT_ID)
+"""
+
+
+def airport_closure_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per airport, the connections that break or need more flights if it closes."""
+    return graph.closure_impact(edges(spark, tables_dir))
