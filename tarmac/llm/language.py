@@ -22,6 +22,8 @@ from tarmac.llm.tables import in_fold
 
 DIMENSIONS = 1024
 UNDETERMINED = "und"
+BLOCK_GRAMS = 8192  # trigrams whose vectors are held at once
+BLOCK_COUNTS = 1 << 23  # most counts of trigrams held at once
 TABLE_LIMIT = 1 << 23  # up to so many possible codes, a presence table replaces sorting
 
 _lowered = np.full(0x110000, -1, dtype=np.int32)  # lower-case letter of a code point, 0 if no letter; -1: not asked yet
@@ -49,13 +51,15 @@ def letter_vectors(points: np.ndarray) -> np.ndarray:
     """Random +1/-1 vectors, fixed by the code point alone."""
     blocks = np.arange(DIMENSIONS // 64, dtype=np.uint64)
     bits = tx.mix(points.astype(np.uint64)[:, None] * np.uint64(DIMENSIONS) + blocks + np.uint64(1))
-    return np.unpackbits(bits.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+    return np.unpackbits(bits.view(np.uint8), axis=1).view(np.int8) * np.int8(2) - np.int8(1)
 
 
-def trigram_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of the letter trigrams in each text, and the trigrams' vectors.
+def bundles(data: np.ndarray, offsets: np.ndarray, owners: np.ndarray, number: int) -> np.ndarray:
+    """Sums of the vectors of all letter trigrams, one row for each of ``number`` owners of the texts.
 
-    Trigrams are centred on a letter; a text's ends and non-letters count as a blank.
+    Trigrams are centred on a letter; a text's ends and non-letters count as a
+    blank.  Vectors are built for a block of distinct trigrams at a time, so
+    scripts with many letters take no more memory than others.
     """
     codes, bounds = letters(data, offsets)
     alphabet, ids = compact(codes, int(codes.max(initial=0)) + 1)
@@ -67,13 +71,20 @@ def trigram_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     after[bounds[1:][filled] - 1] = 0
     centres, size = np.flatnonzero(ids), len(alphabet)
     keys, grams = compact((before[centres] * size + ids[centres]) * size + after[centres], size**3)
-    texts = len(offsets) - 1
-    owner = np.repeat(np.arange(texts), np.diff(np.searchsorted(centres, bounds)))
-    counts = np.bincount(owner * len(keys) + grams, minlength=texts * len(keys)).reshape(texts, len(keys))
+    owner = np.repeat(owners, np.diff(np.searchsorted(centres, bounds)))
     base = letter_vectors(alphabet)
-    vectors = base[keys // size**2] * np.roll(base, 1, axis=1)[keys // size % size]
-    vectors *= np.roll(base, 2, axis=1)[keys % size]
-    return counts.astype(np.float32), vectors
+    block = int(np.clip(BLOCK_COUNTS // max(number, 1), 1, BLOCK_GRAMS))
+    if len(keys) > block:
+        order = np.argsort(grams, kind="stable")
+        grams, owner = grams[order], owner[order]
+    total = np.zeros((number, DIMENSIONS), dtype=np.float32)
+    for start in range(0, len(keys), block):
+        held = keys[start : start + block]
+        own = slice(*np.searchsorted(grams, [start, start + block])) if len(keys) > block else slice(None)
+        counts = np.bincount(owner[own] * len(held) + grams[own] - start, minlength=number * len(held)).reshape(number, len(held))
+        vectors = base[held // size**2] * np.roll(base[held // size % size], 1, axis=1) * np.roll(base[held % size], 2, axis=1)
+        total += counts.astype(np.float32) @ vectors.astype(np.float32)
+    return total
 
 
 @dataclass
@@ -89,11 +100,10 @@ class LanguageProfiles:
         if not self.languages:
             return names, scores
         for first, last, data, offsets in tx.text_chunks(column):
-            counts, grams = trigram_counts(data, offsets)
-            bundles = counts @ grams
-            cosines = bundles @ self.vectors.T / np.maximum(np.linalg.norm(bundles, axis=1), 1e-9)[:, None]
+            sums = bundles(data, offsets, np.arange(last - first), last - first)
+            cosines = sums @ self.vectors.T / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]
             best = cosines.argmax(axis=1)
-            known = counts.any(axis=1)
+            known = sums.any(axis=1)
             names[first:last][known] = np.array(self.languages, dtype=object)[best[known]]
             scores[first:last][known] = np.clip(cosines[known, best[known]], 0, 1)
         return names, scores
@@ -106,10 +116,9 @@ def _bundle_languages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         coded = batch.column("lang").dictionary_encode()
         names, ids = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         for first, last, data, offsets in tx.text_chunks(batch.column("text")):
-            counts, grams = trigram_counts(data, offsets)
-            for k in np.unique(ids[first:last]):
-                total = counts[ids[first:last] == k].sum(axis=0, dtype=np.float64) @ grams
-                sums[names[k]] = sums.get(names[k], 0) + total
+            present, owners = np.unique(ids[first:last], return_inverse=True)
+            for k, total in zip(present, bundles(data, offsets, owners, len(present))):
+                sums[names[k]] = sums.get(names[k], 0) + total.astype(np.float64)
     for name, total in sums.items():
         yield pa.RecordBatch.from_pydict({"lang": [name] * DIMENSIONS, "dimension": np.arange(DIMENSIONS, dtype=np.int32), "value": np.rint(total).astype(np.int64)})
 

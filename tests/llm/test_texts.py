@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -249,6 +250,23 @@ def test_language_on_held_out_documents(spark, medium_dir):
     assert sum(r["lang_pred"] == r["lang"] for r in held) >= 0.98 * len(held)
 
 
+def test_language_vectors_equal_a_slow_version(monkeypatch):
+    texts = ["Ab ba, ab", "", "x", "12 ..", "中文字中文字", "ÉÉé a"]
+    monkeypatch.setattr(language, "BLOCK_GRAMS", 3)
+    expected = np.zeros((3, language.DIMENSIONS))
+    for i, text in enumerate(texts):
+        plain = [0, *(ord(c.lower()) if c.isalpha() else 0 for c in text), 0]
+        # A blank has a vector too, so that a word's ends count.
+        vector = {p: language.letter_vectors(np.array([p]))[0].astype(int) for p in plain}
+        for a, b, c in zip(plain, plain[1:], plain[2:]):
+            if b:
+                expected[i % 3] += vector[a] * np.roll(vector[b], 1) * np.roll(vector[c], 2)
+    data = [t.encode() for t in texts]
+    offsets = np.cumsum([0, *map(len, data)])
+    found = language.bundles(np.frombuffer(b"".join(data), np.uint8), offsets, np.arange(6) % 3, 3)
+    assert (found == expected).all()
+
+
 def test_language_of_odd_rows(docs, rows, empty):
     found = {r["doc_id"]: r for r in language.identify_language(docs, language.fit_languages(docs)).collect()}
     for i, t, *_ in rows:
