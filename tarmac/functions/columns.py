@@ -56,7 +56,7 @@ def node_label(c: str | Column) -> Column:
 
 def link_weight(count: str | Column, step: int = 20) -> Column:
     """Map link weight: ``count div step + 1`` with integer division (1-19 -> 1, 20 -> 2)."""
-    return F.floor(_col(count).cast("bigint") / F.lit(step)).cast("bigint") + F.lit(1)
+    return F.call_function("div", _col(count).cast("bigint"), F.lit(step).cast("bigint")) + F.lit(1)
 
 
 def node_size(degree: str | Column) -> Column:

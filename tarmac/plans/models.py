@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import cleaning, models, versions
 from tarmac.plans.common import CLEAN_PREDICATE_SQL, cleaned
 from tarmac.schema import FLIGHT_KEY, MODEL_COLUMNS
-from tarmac.session import job_dir, latest_run, run_dir
+from tarmac.session import job_dir, kept_output, latest_run, run_dir
 from tarmac.sources.partition_log import PartitionLog
 from tarmac.sources.tables import read_flights
 
@@ -83,12 +86,11 @@ def linear_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ridge_delay_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _model_rows(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    out = None
-    for reg in REG_PARAMS:
-        coefs, _ = _fit_linear(spark, rows, reg)
-        coefs = coefs.select(F.lit(reg).alias("reg_param"), "term", "coefficient")
-        out = coefs if out is None else out.unionByName(coefs)
-    return out
+    try:
+        fits = [_fit_linear(spark, rows, reg)[0].select(F.lit(reg).alias("reg_param"), "term", "coefficient") for reg in REG_PARAMS]
+    finally:
+        rows.unpersist()
+    return reduce(DataFrame.unionByName, fits)
 
 
 def _fit_tree(spark: SparkSession, tables_dir: str, candidate: models.Candidate) -> DataFrame:
@@ -125,8 +127,12 @@ class Selection:
         return PipelineModel(stages=self.encoder.stages + self.cv_model.bestModel.stages)
 
 
-def select_model(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Selection:
-    """Split, encode on the training part, cross-validate the four candidates and refit the winner."""
+@contextmanager
+def selected_model(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Iterator[Selection]:
+    """Split, encode on the training part, cross-validate the four candidates and refit the winner.
+
+    The encoded training part stays cached inside the ``with`` block only.
+    """
     split = models.train_test_split(_model_rows(spark, tables_dir), seed, columns=MODEL_COLUMNS)
     train_rows = split.where(F.col("split") == "train").drop("split")
     test_rows = split.where(F.col("split") == "test").drop("split")
@@ -134,16 +140,21 @@ def select_model(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Sele
     train = models.encode(encoder, models.assign_folds(train_rows, 3, seed, MODEL_COLUMNS))
     train = train.select("label", "features", "fold").persist(StorageLevel.MEMORY_AND_DISK)
     test = models.encode(encoder, test_rows).select("label", "features")
-    cv_model = models.cross_validate(train, folds=3, seed=seed)
-    return Selection(encoder, train, test, cv_model, models.leaderboard(spark, cv_model))
+    try:
+        cv_model = models.cross_validate(train, folds=3, seed=seed)
+        yield Selection(encoder, train, test, cv_model, models.leaderboard(spark, cv_model))
+    finally:
+        train.unpersist()
 
 
 def cross_validate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return select_model(spark, tables_dir).board
+    with selected_model(spark, tables_dir) as sel:
+        return sel.board
 
 
 def best_worst_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.best_and_worst(select_model(spark, tables_dir).board)
+    with selected_model(spark, tables_dir) as sel:
+        return models.best_and_worst(sel.board)
 
 
 def _scored_test(sel: Selection) -> DataFrame:
@@ -153,7 +164,8 @@ def _scored_test(sel: Selection) -> DataFrame:
 def score_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test rows scored by the winner refitted on the training part; predictions are written."""
     out = f"{run_dir(spark, 'score_flights', tables_dir)}/predictions"
-    _scored_test(select_model(spark, tables_dir)).write.parquet(out)
+    with selected_model(spark, tables_dir) as sel:
+        _scored_test(sel).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -172,11 +184,14 @@ def _metrics(sel: Selection) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _metrics(select_model(spark, tables_dir))
+    """Errors of the baseline and the winner on both parts, written while the training part is cached."""
+    with selected_model(spark, tables_dir) as sel:
+        return kept_output(_metrics(sel), "regression_metrics", tables_dir, "metrics")
 
 
 def prediction_density(spark: SparkSession, tables_dir: str, width: float = 10.0) -> DataFrame:
-    return models.prediction_density(_scored_test(select_model(spark, tables_dir)), width)
+    with selected_model(spark, tables_dir) as sel:
+        return models.prediction_density(_scored_test(sel), width)
 
 
 def delay_model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,14 +203,13 @@ def delay_model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     saved.  Seeds are fixed, so reruns repeat.
     """
     out = run_dir(spark, "delay_model_selection", tables_dir)
-    sel = select_model(spark, tables_dir)
-    best = int(max(range(len(sel.cv_model.avgMetrics)), key=lambda i: (sel.cv_model.avgMetrics[i], -i)))
-    board = sel.board.withColumn("chosen", F.col("candidate") == best)
-    board.write.parquet(f"{out}/leaderboard")
-    _scored_test(sel).write.parquet(f"{out}/predictions")
-    _metrics(sel).write.parquet(f"{out}/metrics")
-    sel.winner.save(f"{out}/model")
-    sel.train.unpersist()
+    with selected_model(spark, tables_dir) as sel:
+        best = int(max(range(len(sel.cv_model.avgMetrics)), key=lambda i: (sel.cv_model.avgMetrics[i], -i)))
+        board = sel.board.withColumn("chosen", F.col("candidate") == best)
+        board.write.parquet(f"{out}/leaderboard")
+        _scored_test(sel).write.parquet(f"{out}/predictions")
+        _metrics(sel).write.parquet(f"{out}/metrics")
+        sel.winner.save(f"{out}/model")
     return spark.read.parquet(f"{out}/leaderboard").orderBy("candidate")
 
 

@@ -87,8 +87,10 @@ def test_trees_beat_the_mean_on_held_out_rows_and_repeat(spark, model_rows, numb
 
 
 def test_selection_leaderboard_repeats_and_scores_are_consistent(spark, small_dir):
-    one = model_plans.select_model(spark, small_dir)
-    two = model_plans.select_model(spark, small_dir)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with model_plans.selected_model(spark, small_dir) as one, model_plans.selected_model(spark, small_dir) as two:
+        pass
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
     a = sorted(one.board.collect())
     b = sorted(two.board.collect())
     assert [(r.candidate, r.family, r.params) for r in a] == [
