@@ -50,15 +50,13 @@ def repeated_in_shard(group: pa.Table, length: int) -> pa.Table:
     """(anchor, body, repeated): one bit for each string of a segment, set if it occurs again in the shard."""
     texts = group.column("text").to_pylist()
     sizes = np.array([len(t) + 1 for t in texts])
-    symbols = np.ones(int(sizes.sum()), dtype=np.int64)  # 1 ends each text
+    symbols = np.ones(int(sizes.sum()), dtype=np.uint16)  # 1 ends each text
     ends = np.cumsum(sizes)
     content = np.ones(len(symbols), dtype=bool)
     content[ends - 1] = False
-    symbols[content] = np.frombuffer(b"".join(texts), dtype=np.uint8).astype(np.int64) + 2
-    whole = np.zeros(len(symbols), dtype=bool)  # suffixes that begin with a whole string
-    whole[tx.ranges(ends - sizes, sizes - length)] = True
+    symbols[content] = np.frombuffer(b"".join(texts), dtype=np.uint8).astype(np.uint16) + 2
     array = suffix_array(symbols)
-    shared = common_prefixes(symbols, array, length, whole) >= length
+    shared = common_prefixes(symbols, array) >= length
     repeated = shared.copy()
     repeated[array[:-1]] |= shared[array[1:]]
     repeated |= np.repeat(group.column("copies").to_numpy() > 1, sizes)

@@ -14,14 +14,14 @@ from tarmac.llm import text as tx
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Starts of the suffixes of ``text`` in order; symbols are small whole numbers from 1."""
-    symbols = np.append(text.astype(np.int64), 0)  # the end is smaller than any symbol
+    """Starts of the suffixes of ``text`` in order; symbols are whole numbers from 1 to 65,535."""
+    symbols = np.append(text.astype(np.uint16), np.uint16(0))  # the end is smaller than any symbol
     size = len(symbols)
     # A suffix compares to the next as its first symbol does to the first different one after it.
     change = np.flatnonzero(symbols[1:] != symbols[:-1])
-    following = change[np.minimum(np.searchsorted(change, np.arange(size)), len(change) - 1)] if len(change) else np.zeros(size, np.int64)
-    smaller = symbols[following] < symbols[np.minimum(following + 1, size - 1)]
-    smaller[-1] = True
+    smaller = np.ones(size, dtype=bool)
+    if len(change):
+        smaller[:-1] = np.repeat(symbols[change] < symbols[change + 1], np.diff(change, prepend=-1))
     left = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
     order = left[_leftmost_order(symbols, smaller, left)]
     return _induce(symbols, smaller, order)[1:]
@@ -37,19 +37,26 @@ def _leftmost_order(symbols: np.ndarray, smaller: np.ndarray, left: np.ndarray)
     sums = tx.prefix_hashes(tx.mix(symbols.astype(np.uint64) + np.uint64(1)))
     ends = np.append(left[1:] + 1, len(symbols))
     hashes = tx.range_hashes(sums, left, ends)[sorted_left]
-    names = np.empty(len(left), dtype=np.int64)
-    names[sorted_left] = np.cumsum(np.concatenate([[0], hashes[1:] != hashes[:-1]]))
+    # A name is the number of suffixes whose first substring is smaller.
+    names = np.zeros(len(left) + 1, dtype=np.int64)  # the last one is the end
+    names[sorted_left] = 1 + _group_starts(hashes)
     # Names that repeat are told apart by what follows, over twice the distance each time.
-    step = 1
-    while len(names) and names.max() < len(names) - 1 and step < len(names):
-        after = np.concatenate([names[step:] + 1, np.zeros(step, np.int64)])
-        keys = names * (len(names) + 1) + after
-        order = np.argsort(keys, kind="stable")
-        ranks = np.cumsum(np.concatenate([[0], np.diff(keys[order]) != 0]))
-        names = np.empty_like(names)
-        names[order] = ranks
+    tied, step = np.arange(len(left)), 1
+    while True:
+        tied = tied[np.bincount(names[tied], minlength=1)[names[tied]] > 1]
+        if not len(tied):
+            return np.argsort(names[:-1])
+        keys = names[tied] * len(names) + names[np.minimum(tied + step, len(left))]
+        order = np.argsort(keys)
+        tied, keys = tied[order], keys[order]
+        names[tied] += _group_starts(keys) - _group_starts(names[tied])
         step *= 2
-    return np.argsort(names, kind="stable")
+
+
+def _group_starts(values: np.ndarray) -> np.ndarray:
+    """For each of the sorted values, the place of the first that equals it."""
+    heads = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
+    return np.repeat(heads, np.diff(heads, append=len(values)))
 
 
 def _induce(symbols: np.ndarray, smaller: np.ndarray, left: np.ndarray) -> np.ndarray:
@@ -67,8 +74,10 @@ def _induce(symbols: np.ndarray, smaller: np.ndarray, left: np.ndarray) -> np.nd
         """Put suffixes at the next free places of their symbols, in the order given."""
         own = symbols[found]
         order = np.argsort(own, kind="stable")
-        names, first, number = np.unique(own[order], return_index=True, return_counts=True)
-        offset = np.arange(len(found)) - np.repeat(first, number)
+        number = np.bincount(own)
+        names = np.flatnonzero(number)
+        number = number[names]
+        offset = np.arange(len(found)) - np.repeat(np.cumsum(number) - number, number)
         if forward:
             array[np.repeat(heads[names], number) + offset] = found[order]
             heads[names] += number
@@ -99,27 +108,30 @@ def _induce(symbols: np.ndarray, smaller: np.ndarray, left: np.ndarray) -> np.nd
     return array
 
 
-def common_prefixes(text: np.ndarray, array: np.ndarray, limit: int, among: np.ndarray | None = None) -> np.ndarray:
-    """For each suffix, in text order, what it shares with the one before it in ``array``, up to ``limit``.
+def common_prefixes(text: np.ndarray, array: np.ndarray) -> np.ndarray:
+    """For each suffix, in text order, how many symbols it shares with the one before it in ``array``.
 
-    ``among`` marks the suffixes that matter; 0 stands where either does not.
+    Where the symbols before two neighbours are equal too, their number is one
+    less than that of the suffix before.  Only the others are searched for.
     """
     sums = tx.prefix_hashes(tx.mix(text.astype(np.uint64) + np.uint64(1)))
     scale = tx.powers(tx.BASE_INVERSE, len(sums))
-    shared = np.zeros(len(text), dtype=np.int64)
-    one, two = array[1:], array[:-1]
-    if among is not None:
-        both = among[one] & among[two]
-        one, two = one[both], two[both]
-    low, high = np.zeros(len(one), np.int64), np.minimum(len(text) - np.maximum(one, two), limit)
-    open_pairs = np.arange(len(one))
-    middle = high.copy()  # long repeats are settled by the first comparison
-    while len(open_pairs):
-        a, b, m = one[open_pairs], two[open_pairs], middle[open_pairs]
-        same = (sums[a + m] - sums[a]) * scale[a] == (sums[b + m] - sums[b]) * scale[b]
-        low[open_pairs[same]] = m[same]
-        high[open_pairs[~same]] = m[~same] - 1
-        open_pairs = open_pairs[low[open_pairs] < high[open_pairs]]
-        middle[open_pairs] = (low[open_pairs] + high[open_pairs] + 1) // 2
-    shared[one] = low
-    return shared
+    size = len(text)
+    former = np.full(size, size)  # the smallest suffix shares nothing with the empty one
+    former[array[1:]] = array[:-1]
+    new = (former == size) | (former == 0)
+    new[1:] |= text[:-1] != text[former[1:] - 1]
+    new[:1] = True
+    one = np.flatnonzero(new)
+    two = former[one]
+    low, high = np.zeros(len(one), np.int64), size - np.maximum(one, two)
+    pairs = np.flatnonzero(high)
+    while len(pairs):
+        a, b, least, most = one[pairs], two[pairs], low[pairs], high[pairs]
+        far = np.minimum(2 * least + 8, (least + most + 1) // 2)  # most neighbours share little
+        same = (sums[a + far] - sums[a]) * scale[a] == (sums[b + far] - sums[b]) * scale[b]
+        low[pairs[same]] = far[same]
+        high[pairs[~same]] = far[~same] - 1
+        pairs = pairs[low[pairs] < high[pairs]]
+    gap = np.diff(one, append=size)
+    return np.repeat(low + one, gap) - np.arange(size)

@@ -89,9 +89,9 @@ def test_suffix_arrays():
         order = sorted(range(len(text)), key=lambda i: text[i:])
         array = suffixes.suffix_array(np.array(text))
         assert array.tolist() == order
-        shared = suffixes.common_prefixes(np.array(text), array, 5)
+        shared = suffixes.common_prefixes(np.array(text), array)
         for one, two in zip(order[1:], order):
             same = 0
-            while same < 5 and max(one, two) + same < len(text) and text[one + same] == text[two + same]:
+            while max(one, two) + same < len(text) and text[one + same] == text[two + same]:
                 same += 1
             assert shared[one] == same
