@@ -19,6 +19,29 @@ from tarmac.schema import MODEL_NUMERIC_COLUMNS, REPORT_NAMES
 _NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
+_SUMMARIES = "column int, n bigint, mean double, squares double, least double, most double"
+
+
+def _task_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of one task's rows: number of values, mean, centred sum of squares, minimum and maximum of each column with values."""
+    centres, found = {}, {}
+    with np.errstate(invalid="ignore", over="ignore"):
+        for batch in batches:
+            for i, column in enumerate(batch.columns):
+                values = column.drop_null().to_numpy()
+                if not len(values):
+                    continue
+                # Values are taken about the first one, so that a constant column has no deviation at all.
+                off = values - centres.setdefault(i, values[0] if np.isfinite(values[0]) else 0.0)
+                n, total, squares, least, most = found.get(i, (0, 0.0, 0.0, np.nan, -np.inf))
+                # NaN is above every number: a minimum only if there is nothing else.
+                found[i] = (n + len(values), total + off.sum(), squares + off @ off, np.fmin(least, np.fmin.reduce(values)), np.maximum(most, values.max()))
+        rows = [(i, n, centres[i] + total / n, squares - total * total / n, least, most) for i, (n, total, squares, least, most) in found.items()]
+    if rows:
+        types = [pa.int32(), pa.int64()] + [pa.float64()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["column", "n", "mean", "squares", "least", "most"])
+
+
 def describe_columns(df: DataFrame, columns: list[str] = REPORT_NAMES) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of each column, one row per column.
 
@@ -27,11 +50,9 @@ def describe_columns(df: DataFrame, columns: list[str] = REPORT_NAMES) -> DataFr
     ``text_min``/``text_max`` by byte order; date columns give them as
     ``yyyy-mm-dd``.  A column without values has ``value_count`` 0 and nulls.
 
-    Numeric columns are unpivoted into ``(column_name, value)`` rows and
-    aggregated by name: fixed-width buffers, so a hash aggregate with partial
-    aggregation per task.  Text columns (whose min and max need variable-width
-    buffers, which a grouped aggregate would have to sort) get one global
-    aggregate with no grouping.  The two passes read disjoint columns, so
+    Each task reduces its numbers column by column and returns one row per
+    column; these are merged about a common centre.  Text columns get one
+    aggregate without groups.  The two passes read disjoint columns, so
     together they read each column once.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -41,16 +62,19 @@ def describe_columns(df: DataFrame, columns: list[str] = REPORT_NAMES) -> DataFr
     null_s = F.lit(None).cast("string")
     parts = []
     if numeric:
-        records = F.array(
-            *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in numeric]
-        )
-        nums = df.select(F.inline(records)).groupBy("column_name").agg(
-            F.count("v").alias("value_count"),
-            F.avg("v").alias("mean"),
-            F.stddev_samp("v").alias("stddev"),
-            F.min("v").alias("min_value"),
-            F.max("v").alias("max_value"),
+        numbers = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(numeric)])
+        column = Window.partitionBy("column")
+        off = F.col("mean") - F.min("mean").over(column)
+        merged = numbers.mapInArrow(_task_summaries, _SUMMARIES).withColumn("off", off).groupBy("column").agg(
+            F.sum("n").alias("value_count"),
+            (F.min("mean") + F.sum(F.col("n") * F.col("off")) / F.sum("n")).alias("mean"),
+            (F.sum(F.col("squares") + F.col("n") * F.col("off") ** 2) - F.sum(F.col("n") * F.col("off")) ** 2 / F.sum("n")).alias("squares"),
+            F.min("least").alias("min_value"),
+            F.max("most").alias("max_value"),
         )
+        stddev = F.when(F.col("value_count") > 1, F.sqrt(F.when(F.col("squares") < 0, 0.0).otherwise(F.col("squares")) / (F.col("value_count") - 1)))
+        name = F.element_at(F.array(*[F.lit(c) for c in numeric]), F.col("column") + 1)
+        nums = merged.select(name.alias("column_name"), "value_count", "mean", stddev.alias("stddev"), "min_value", "max_value")
         parts.append(nums.select("*", null_s.alias("text_min"), null_s.alias("text_max")))
     if textual:
 

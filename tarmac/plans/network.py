@@ -90,9 +90,8 @@ AIRPORT_PAGERANK_ALL_ENDPOINTS_SQL = _pagerank_sql("SELECT src AS id FROM e UNIO
 
 
 def top_ranked_airports(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    t = trips(spark, tables_dir)
-    vertices = graph.airport_vertices(t)
-    return graph.top_ranked_airports(graph.pagerank(None, routes.flight_edges(t)), vertices, k)
+    vertices = graph.airport_vertices(trips(spark, tables_dir))
+    return graph.top_ranked_airports(graph.pagerank(None, edges(spark, tables_dir)), vertices, k)
 
 
 TOP_RANKED_AIRPORTS_SQL = f"""

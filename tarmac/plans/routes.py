@@ -7,17 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import rankings, routes
-from tarmac.plans.common import CLEANED_SQL, EDGES_SQL, cleaned, edges
+from tarmac.plans.common import CLEANED_SQL, EDGES_SQL, cleaned, edges, store_edges
 from tarmac.operators.cleaning import trip_table
-from tarmac.session import kept_output, run_dir
+from tarmac.session import run_dir
 from tarmac.sources.tables import read_table
 
 _EDGE_COLS = "delay, src, dst, city_dst, state_dst"
 
 
 def flight_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Edges of all cleaned flights, written once so that route and graph steps can reuse them."""
-    return kept_output(edges(spark, tables_dir), "flight_edges", tables_dir, "edges")
+    """Edges of all cleaned flights, stored by origin; the other route and graph queries read them from there."""
+    return store_edges(spark, tables_dir)
 
 
 FLIGHT_EDGES_SQL = EDGES_SQL

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import graph, route_map, routes
 from tarmac.plans import network
 from tarmac.plans import routes as route_plans
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, rows_of
 
 SQL_QUERIES = [
     (name, getattr(mod, name), getattr(mod, name.upper() + "_SQL"))
@@ -135,3 +135,21 @@ def test_destination_only_airport_has_no_vertex_but_its_edges_are_reported(spark
     assert missing == {"Z": 2}
     size = graph.graph_size(e).first()
     assert (size.vertices, size.edges) == (2, 4)
+
+
+def test_stored_edges_are_read_until_the_flights_change(spark, small_dir, tmp_path):
+    """Route queries read the edges that were stored, and derive them anew after a change of the flights."""
+    flights = spark.read.parquet(f"{small_dir}/ontime.parquet")
+    flights.write.parquet(f"{tmp_path}/ontime.parquet")
+
+    def reads_edges() -> bool:
+        return any("/flight_edges/" in name for name in route_plans.delayed_edges(spark, str(tmp_path)).inputFiles())
+
+    before = rows_of(route_plans.delayed_edges(spark, str(tmp_path)))
+    assert before and not reads_edges()
+    stored = route_plans.flight_edges(spark, str(tmp_path))
+    assert rows_of(stored.where("delay > 0")) == before
+    assert reads_edges() and rows_of(route_plans.delayed_edges(spark, str(tmp_path))) == before
+    flights.write.mode("append").parquet(f"{tmp_path}/ontime.parquet")
+    assert not reads_edges()
+    assert rows_of(route_plans.delayed_edges(spark, str(tmp_path))) == sorted(before * 2, key=repr)
