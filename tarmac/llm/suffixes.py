@@ -108,11 +108,12 @@ def _induce(symbols: np.ndarray, smaller: np.ndarray, left: np.ndarray) -> np.nd
     return array
 
 
-def common_prefixes(text: np.ndarray, array: np.ndarray) -> np.ndarray:
+def common_prefixes(text: np.ndarray, array: np.ndarray, least: int = 1) -> np.ndarray:
     """For each suffix, in text order, how many symbols it shares with the one before it in ``array``.
 
     Where the symbols before two neighbours are equal too, their number is one
     less than that of the suffix before.  Only the others are searched for.
+    Numbers below ``least`` may be given as 0, which saves most of the search.
     """
     sums = tx.prefix_hashes(tx.mix(text.astype(np.uint64) + np.uint64(1)))
     scale = tx.powers(tx.BASE_INVERSE, len(sums))
@@ -125,13 +126,20 @@ def common_prefixes(text: np.ndarray, array: np.ndarray) -> np.ndarray:
     one = np.flatnonzero(new)
     two = former[one]
     low, high = np.zeros(len(one), np.int64), size - np.maximum(one, two)
-    pairs = np.flatnonzero(high)
+
+    def equal(a: np.ndarray, b: np.ndarray, number: np.ndarray | int) -> np.ndarray:
+        return (sums[a + number] - sums[a]) * scale[a] == (sums[b + number] - sums[b]) * scale[b]
+
+    pairs = np.flatnonzero(high >= least)
+    pairs = pairs[equal(one[pairs], two[pairs], least)]
+    low[pairs] = least
+    pairs = pairs[high[pairs] > least]
     while len(pairs):
-        a, b, least, most = one[pairs], two[pairs], low[pairs], high[pairs]
-        far = np.minimum(2 * least + 8, (least + most + 1) // 2)  # most neighbours share little
-        same = (sums[a + far] - sums[a]) * scale[a] == (sums[b + far] - sums[b]) * scale[b]
+        known, most = low[pairs], high[pairs]
+        far = np.minimum(2 * known + 8, (known + most + 1) // 2)  # most neighbours share little
+        same = equal(one[pairs], two[pairs], far)
         low[pairs[same]] = far[same]
         high[pairs[~same]] = far[~same] - 1
         pairs = pairs[low[pairs] < high[pairs]]
     gap = np.diff(one, append=size)
-    return np.repeat(low + one, gap) - np.arange(size)
+    return np.maximum(np.repeat(low + one, gap) - np.arange(size), 0)

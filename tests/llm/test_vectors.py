@@ -90,6 +90,7 @@ def test_suffix_arrays():
         array = suffixes.suffix_array(np.array(text))
         assert array.tolist() == order
         shared = suffixes.common_prefixes(np.array(text), array)
+        assert ((suffixes.common_prefixes(np.array(text), array, 3) >= 3) == (shared >= 3)).all()
         for one, two in zip(order[1:], order):
             same = 0
             while max(one, two) + same < len(text) and text[one + same] == text[two + same]:
