@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.session import ensure_checkpoint_dir
-
 HOUR = 3_600_000_000  # microseconds
 MINUTE = 60_000_000
 
@@ -80,25 +80,57 @@ def missed_connections(flights: DataFrame, shortest: int = 45, longest: int = 24
 def earliest_arrivals(flights: DataFrame, change_minutes: int = 45) -> DataFrame:
     """Per day and pair of airports: the earliest arrival by timetable, and the fewest flights that reach it.
 
-    Round ``k`` adds a flight to the trips that round ``k - 1`` improved, and
-    keeps those that arrive earlier than any trip so far.  The first round to
-    reach the earliest arrival thus has the fewest flights.  It ends when no trip
-    improves, after as many rounds as the longest useful trip has flights.
+    A trip stays within its day, so the timetable is shuffled once, by day, and
+    each day is searched apart from the others.
+    """
+    times = [F.unix_micros(F.col(c).cast("timestamp")) for c in ("SCHED_DEP_UTC", "SCHED_ARR_UTC")]
+    legs = flights.select("FL_DATE", "ORIGIN", "DEST", times[0].alias("dep"), times[1].alias("arr")).dropna()
+
+    def search(day: pa.Table) -> pa.Table:
+        ends = pa.chunked_array([*day["ORIGIN"].chunks, *day["DEST"].chunks]).combine_chunks().dictionary_encode()
+        places = ends.indices.to_numpy()
+        src, dst, arrival, number = earliest_trips(
+            places[: len(day)], places[len(day) :], day["dep"].to_numpy(), day["arr"].to_numpy(), len(ends.dictionary), change_minutes * MINUTE
+        )
+        return pa.table({
+            "FL_DATE": pa.repeat(day["FL_DATE"][0], len(src)), "src": ends.dictionary.take(pa.array(src)), "dst": ends.dictionary.take(pa.array(dst)),
+            "arrival": pa.array(arrival), "flights": pa.array(number, pa.int32()),
+        })
+
+    found = legs.groupBy("FL_DATE").applyInArrow(search, "FL_DATE date, src string, dst string, arrival bigint, flights int")
+    return found.withColumn("arrival", F.timestamp_micros("arrival").cast(flights.schema["SCHED_ARR_UTC"].dataType))
+
+
+def earliest_trips(origin: np.ndarray, dest: np.ndarray, dep: np.ndarray, arr: np.ndarray, airports: int, change: int, block: int = 512) -> tuple[np.ndarray, ...]:
+    """Start, end, earliest arrival and fewest flights of the trips that a timetable allows.
+
+    ``at[a, k, s]`` is the earliest arrival at airport ``a`` from start ``s`` with
+    at most ``k`` flights.  Flights are taken in the order they leave, so one pass
+    knows every trip that can reach a flight before it leaves.  Only flights that
+    arrive early enough to be changed from at their own departure, as in a faulty
+    timetable, call for more passes.  Starts are searched ``block`` at a time.
     """
-    ensure_checkpoint_dir(flights.sparkSession)
-    legs = flights.select("FLIGHT_ID", "FL_DATE", "ORIGIN", "DEST", "SCHED_DEP_UTC", "SCHED_ARR_UTC").dropDuplicates(["FLIGHT_ID"])
-    legs = legs.groupBy("FL_DATE", "ORIGIN", "DEST", F.col("SCHED_DEP_UTC").alias("dep")).agg(F.min("SCHED_ARR_UTC").alias("arr")).checkpoint()
-    best = legs.where("ORIGIN <> DEST").groupBy("FL_DATE", F.col("ORIGIN").alias("src"), F.col("DEST").alias("dst")).agg(F.min("arr").alias("arrival")).withColumn("flights", F.lit(1)).checkpoint()
-    improved, number = best, 1
-    while not improved.isEmpty():
-        number += 1
-        ready = improved.select("FL_DATE", "src", F.col("dst").alias("ORIGIN"), (F.col("arrival") + F.expr(f"INTERVAL {change_minutes} MINUTES")).alias("ready"))
-        onward = ready.join(legs, ["FL_DATE", "ORIGIN"]).where("dep >= ready AND DEST <> src")
-        onward = onward.groupBy("FL_DATE", "src", F.col("DEST").alias("dst")).agg(F.min("arr").alias("found"))
-        compared = best.join(onward, ["FL_DATE", "src", "dst"], "full").withColumn("better", F.expr("found IS NOT NULL AND (arrival IS NULL OR found < arrival)"))
-        best = compared.select(
-            "FL_DATE", "src", "dst", F.when(F.col("better"), F.col("found")).otherwise(F.col("arrival")).alias("arrival"),
-            F.when(F.col("better"), F.lit(number)).otherwise(F.col("flights")).alias("flights"),
-        ).checkpoint()
-        improved = best.where(F.col("flights") == number)
-    return best
+    order = np.argsort(dep, kind="stable")
+    legs = list(zip(origin[order].tolist(), dest[order].tolist(), (dep[order] - change).tolist(), arr[order].tolist()))
+    one_pass = bool((arr + change > dep).all())
+    never, always = np.iinfo(np.int64).max, np.iinfo(np.int64).min
+    parts = []
+    for first in range(0, airports, block):
+        starts = np.arange(first, min(first + block, airports))
+        most = 4
+        while True:
+            at = np.full((airports, most + 1, len(starts)), never)
+            at[starts, :, starts - first] = always
+            settled = False
+            while not settled:
+                before = None if one_pass else at.copy()
+                for a, b, ready, arrival in legs:
+                    np.minimum(at[b, 1:], arrival, out=at[b, 1:], where=at[a, :-1] <= ready)
+                settled = one_pass or np.array_equal(before, at)
+            if np.array_equal(at[:, -1], at[:, -2]):  # one more flight helps no trip
+                break
+            most *= 2
+        best = at[:, -1]
+        dst, src = np.nonzero((best != never) & (best != always))
+        parts.append((src + first, dst, best[dst, src], (at[dst, :, src] > best[dst, src][:, None]).sum(axis=1)))
+    return tuple(np.concatenate(column) for column in zip(*parts))

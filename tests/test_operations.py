@@ -34,6 +34,17 @@ def test_trips_change_planes_only_with_enough_time(spark):
     assert later[("A", "C")] == at(12) and all(later[pair] >= found[pair][0] for pair in later)
 
 
+def test_trips_through_flights_that_land_before_they_leave(spark):
+    day = dt.date(2018, 5, 1)
+    at = lambda h, m=0: dt.datetime(2018, 5, 1, h, m)
+    # Made-up timetable: the flight from B lands hours before it leaves, and six more changes follow from A.
+    rows = [(1, day, "B", "C", at(12), at(6)), (2, day, "A", "B", at(10), at(11)), (3, day, "C", "D", at(7), at(8))]
+    rows += [(10 + i, day, "DEFGHIJ"[i], "DEFGHIJ"[i + 1], at(9 + i), at(9 + i, 10)) for i in range(6)]
+    table = spark.createDataFrame(rows, "FLIGHT_ID long, FL_DATE date, ORIGIN string, DEST string, SCHED_DEP_UTC timestamp, SCHED_ARR_UTC timestamp")
+    found = {(r.src, r.dst): (r.arrival, r.flights) for r in traffic.earliest_arrivals(table).collect()}
+    assert found[("A", "D")] == (at(8), 3) and found[("A", "J")] == (at(14, 10), 9)
+
+
 def test_features_see_only_other_flights_of_the_day_before_the_cutoff(spark):
     at = lambda day, h, m=0: dt.datetime(2018, 5, day, h, m)
     # Made-up flights around the cutoff of flight 1, 10:00 on the 2nd; flight 9 itself left before its own cutoff.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tarmac.operators import versions
-from tarmac.plans import flights, network, routes
+from tarmac.plans import flights, network, operations, routes
 from tarmac.sources.tables import read_flights
 
 
@@ -71,3 +71,7 @@ def test_vertex_spellings_are_deduplicated_before_picking_the_smallest(spark, sm
     plan = _plan(network.airport_vertices(spark, small_dir))
     assert "SortAggregate" not in plan
     assert "HashAggregate(keys=[src" in plan and "Window" in plan
+
+
+def test_trips_shuffle_the_timetable_once(spark, small_dir):
+    assert _plan(operations.earliest_arrivals(spark, small_dir)).count("Exchange") == 1
