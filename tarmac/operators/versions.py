@@ -81,11 +81,13 @@ def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str, key: lis
     incoming = with_flight_month(batch)
     existing = log.read(incoming)
     combined = incoming if existing is None else existing.select(*incoming.columns).unionByName(incoming)
-    # The month is a function of the key, so adding it to the window keeps the groups the flights.
-    merged = latest_versions(combined, [MERGE_PARTITION, *key])
+    # The month is a function of the key, so adding it keeps the groups the flights.  Ranges of
+    # months and flights serve both the choice of versions and the files of each month.
+    arranged = [MERGE_PARTITION, *key]
+    merged = latest_versions(combined.repartitionByRange(*arranged), arranged)
     run = f"r{uuid.uuid4().hex}"
     seq = log.next_seq()
-    written = log.write(merged, run)
+    written = log.write(merged, run, arranged=True)
     log.commit(run, seq, written)
     current = log.read()
     return (written if current is None else current).select(*batch.columns)

@@ -86,15 +86,16 @@ class PartitionLog:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.option("basePath", data).parquet(*paths).drop("run")
 
-    def write(self, rows: DataFrame, run: str) -> DataFrame:
+    def write(self, rows: DataFrame, run: str, arranged: bool = False) -> DataFrame:
         """Write ``rows`` (which hold the partition columns) as run ``run``, not yet visible, and read them back.
 
         Run names are new for every run (a random id, or a stream's batch id);
         writing a name again only replaces an uncommitted earlier attempt of
-        the same run.
+        the same run.  Rows are first gathered by partition, unless they are
+        ``arranged`` so that each task holds few partitions.
         """
         (
-            rows.hint("rebalance", *self.partitions)
+            (rows if arranged else rows.hint("rebalance", *self.partitions))
             .write.mode("overwrite")
             .partitionBy(*self.partitions)
             .parquet(f"{self.table_dir}/data/run={run}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tarmac.operators import versions
 from tarmac.plans import flights, network, operations, routes
@@ -73,5 +74,14 @@ def test_vertex_spellings_are_deduplicated_before_picking_the_smallest(spark, sm
     assert "HashAggregate(keys=[src" in plan and "Window" in plan
 
 
+def test_merge_shuffles_flights_once(spark, small_dir, tmp_path, monkeypatch):
+    plans = []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **k: (plans.append((path, self._df)), write(self, path, *a, **k))[1])
+    versions.merge_latest(spark, read_flights(spark, small_dir), str(tmp_path / "table"))
+    plan = next(_plan(rows) for path, rows in plans if "/data/run=" in path)
+    assert plan.count("Exchange") == 1 and "Exchange rangepartitioning(flight_month" in plan
+
+
 def test_trips_shuffle_the_timetable_once(spark, small_dir):
     assert _plan(operations.earliest_arrivals(spark, small_dir)).count("Exchange") == 1
