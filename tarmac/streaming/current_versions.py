@@ -27,10 +27,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions import causes_recorded
 from tarmac.operators.versions import latest_versions
+from tarmac.schema import CAUSE_COLUMNS, FLIGHT_KEY
 from tarmac.sources.partition_log import PartitionLog
 
 PARTITIONS = ["YEAR", "MONTH"]
 
+# What the aggregates read of a delivery.  The current-version table keeps the columns it is
+# given; a stream that serves only the aggregates needs no others.
+AGGREGATE_COLUMNS = [*PARTITIONS, *FLIGHT_KEY, "loaded_at", "DEP_DELAY", "DEP_DELAY_NEW", "DEP_DEL15", *CAUSE_COLUMNS]
+
 
 def daily_aggregates(current: DataFrame) -> DataFrame:
     """Per day and origin: current flights, departed, delayed (DEP_DEL15 = 1) and total delay."""
@@ -67,7 +72,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: i
     run = f"b{batch_id:012d}"
     existing = logs["current"].read(batch)
     combined = batch if existing is None else existing.select(*batch.columns).unionByName(batch)
-    merged = logs["current"].write(latest_versions(combined), run)
+    # The day leads the key, so ranges of flights also give each task the files of few months.
+    merged = logs["current"].write(latest_versions(combined.repartitionByRange(*FLIGHT_KEY)), run, arranged=True)
     logs["daily"].write(daily_aggregates(merged), run)
     logs["carrier"].write(carrier_partials(merged), run)
     logs["current"].commit(run, batch_id, merged.select(*PARTITIONS))
