@@ -105,9 +105,10 @@ def latest_deliveries(candidates: DataFrame, key: list[str] = FLIGHT_KEY) -> Dat
     """One row per flight out of several kinds of delivery: the one delivered last.
 
     Ties go to the greatest ``source``, ``source_file`` and ``line_no``.  Rows
-    with a null in ``key`` belong to no flight and are left out.  As in
-    ``latest_versions``, each task keeps one row per flight before the shuffle.
+    with a null in ``key`` belong to no flight and are left out.  Flights are
+    dealt to tasks by ranges of ``key``, before any sorting, so a task holds
+    flights of neighbouring days.
     """
     order = [F.desc_nulls_last(c) for c in ("delivered_at", "source", "source_file", "line_no")]
-    numbered = candidates.dropna(subset=key).withColumn("_v", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    numbered = candidates.dropna(subset=key).repartitionByRange(*key).withColumn("_v", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
     return numbered.where("_v = 1").drop("_v")
