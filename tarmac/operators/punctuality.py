@@ -18,7 +18,7 @@ def delay_dashboard(flights: DataFrame) -> DataFrame:
     a group comes from a short list of values with their numbers.
     """
     delay = F.when((F.col("DEP_DELAY_NEW") > 0) & ~F.isnan("DEP_DELAY_NEW"), F.col("DEP_DELAY_NEW"))
-    counted = flights.groupBy("YEAR", "MONTH", "OP_UNIQUE_CARRIER", "ORIGIN", F.struct("ORIGIN", "DEST").alias("route"), delay.alias("delay")).agg(F.count("*").alias("n"))
+    counted = flights.groupBy("YEAR", "MONTH", "OP_UNIQUE_CARRIER", "ORIGIN", "DEST", delay.alias("delay")).agg(F.count("*").alias("n")).withColumn("route", F.struct("ORIGIN", "DEST"))
     sets = [[*month, *carrier, *origin] for month in (["YEAR", "MONTH"], []) for carrier in (["OP_UNIQUE_CARRIER"], []) for origin in (["ORIGIN"], [])]
     columns = [F.col(c) for c in ("YEAR", "MONTH", "OP_UNIQUE_CARRIER", "ORIGIN")]
     grouped = counted.groupingSets([[F.col(c) for c in own] for own in sets], *columns)
