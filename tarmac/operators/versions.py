@@ -32,11 +32,14 @@ def latest_versions(flights: DataFrame, key: list[str] = FLIGHT_KEY, version: st
 def revision_audit(flights: DataFrame, key: list[str] = FLIGHT_KEY) -> DataFrame:
     """Flights delivered in at least two versions, with first/last arrival and the ARR_DELAY change.
 
-    Two aggregation levels, each with map-side partial aggregation: per
-    (flight, version), which collapses exact repeats inside each task before
-    the shuffle, then per flight over at most one row per version.
+    Few flights are ever revised.  The rows are brought together by flight once
+    and sorted, which can spill, and flights with one version are dropped there,
+    so that only revised flights take up memory in the two aggregates that follow.
     """
-    per_version = flights.groupBy(*key, "loaded_at").agg(
+    flight = Window.partitionBy(*key)
+    delivered = flights.select(*key, "loaded_at", "ARR_DELAY").repartition(*key)
+    revised = delivered.withColumn("_first", F.min("loaded_at").over(flight)).withColumn("_last", F.max("loaded_at").over(flight)).where("_first < _last")
+    per_version = revised.groupBy(*key, "loaded_at").agg(
         F.count(F.lit(1)).alias("n"),
         F.max("ARR_DELAY").alias("arr_delay"),
     )
