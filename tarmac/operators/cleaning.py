@@ -85,8 +85,13 @@ def trip_table(cleaned: DataFrame, country: str = "USA") -> DataFrame:
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct row, comparing every column (null equals null, NaN equals NaN)."""
-    return df.distinct()
+    """One row per distinct row, comparing every column (null equals null, NaN equals NaN).
+
+    Equal rows are brought together before they are compared, so a task holds
+    the rows of one shuffle partition and not those of a whole input split.
+    """
+    exact = [name for name, kind in df.dtypes if kind not in ("float", "double")]
+    return (df.repartition(*exact) if exact else df).distinct()
 
 
 def preview_rows(df: DataFrame, n: int = 50, order: list[str] = FLIGHT_KEY + ["loaded_at"]) -> DataFrame:

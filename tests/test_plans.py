@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from tarmac.operators import versions
+from tarmac.operators import cleaning, versions
 from tarmac.plans import flights, network, operations, routes
 from tarmac.sources.tables import read_flights
 
@@ -74,6 +75,16 @@ def test_vertex_spellings_are_deduplicated_before_picking_the_smallest(spark, sm
     assert "HashAggregate(keys=[src" in plan and "Window" in plan
 
 
+def test_whole_rows_are_shuffled_before_tasks_gather_them(spark, small_dir):
+    """Sorting or hashing an input split first would take memory, or spill, by the size of the split."""
+    table = read_flights(spark, small_dir)
+    named = table.withColumnRenamed("loaded_at", "delivered_at").withColumn("source", F.lit("ontime")).withColumn("line_no", F.lit(1))
+    for found in (cleaning.dedupe_rows(table), versions.latest_deliveries(named), versions.revision_audit(table)):
+        plan = _plan(found)
+        assert plan.count("Exchange") == 1
+        assert plan.index("Exchange") > max(plan.rfind("HashAggregate"), plan.rfind("Sort ["))
+
+
 def test_merge_shuffles_flights_once(spark, small_dir, tmp_path, monkeypatch):
     plans = []
     write = DataFrameWriter.parquet
