@@ -29,6 +29,7 @@ BLOCK_WORDS = 1 << 20  # words of one row of hashed text, whose repeated phrases
 
 LONGEST = 5
 SLOT_SHIFT = np.uint64(65 - FILTER_SLOTS.bit_length())
+SPELLING_SHIFTS = (44, 22)  # two tables of independent bits, since most phrases of a text are rare and must not pass
 
 BREAKS = np.zeros(256, dtype=bool)
 BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -165,34 +166,54 @@ def _count_phrases(streams: DataFrame, growth: Growth, size: int, min_count: int
     return written(sent.groupBy("part").applyInArrow(add, "phrase bigint, n bigint, at bigint"), f"phrases-of-{size}")
 
 
+def block_ranks(blocks: np.ndarray) -> np.ndarray:
+    """The place of blocks in their order, from 1 to 65536; close blocks may tie."""
+    return (blocks >> 48) + 32769
+
+
+def _latest_first_blocks(counted: DataFrame, shift: int) -> np.ndarray:
+    """For each slot, the highest rank among the first blocks of its phrases; 0 without any.
+
+    The slot of a phrase is made of the bits of its hash from ``shift`` on.
+    """
+    slot = F.shiftrightunsigned("phrase", shift).bitwiseAND(F.lit(FILTER_SLOTS - 1)).cast("int")
+    rank = (F.shiftright("at", 48) + 32769).cast("int")
+    found = counted.groupBy(slot.alias("slot")).agg(F.max(rank).alias("rank")).toArrow()
+    ranks = np.zeros(FILTER_SLOTS, dtype=np.int32)
+    ranks[found.column("slot").to_numpy()] = found.column("rank").to_numpy()
+    return ranks
+
+
 def _parts_of_phrases(streams: DataFrame, counted: DataFrame) -> DataFrame:
-    """(phrase, n, words, heads, tails): each phrase's words, its first 1, 2, ... words, and what follows each of those."""
-    # A stored table has a known size, so Spark need not shuffle the text while this one is small.
-    wanted = written(counted.groupBy("at").agg(F.collect_list(F.struct("phrase", "n")).alias("wanted")), "phrases-of-blocks")
+    """(phrase, n, words, heads, tails): each phrase's words, its first 1, 2, ... words, and what follows each of those.
+
+    Each phrase is spelled by the first block that has it, so the text itself is never shuffled.  Tables of a
+    fixed size tell tasks which phrases those may be; the join with the counted ones is exact.
+    """
+    latest = [(np.uint64(shift), _latest_first_blocks(counted, shift)) for shift in SPELLING_SHIFTS]
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, own in zip(batch.column("words"), batch.column("wanted")):
+            for rank, row in zip(block_ranks(batch.column("block").to_numpy()), batch.column("words")):
                 words = np.frombuffer(row.as_buffer(), dtype=np.uint64)
                 sums = tx.prefix_hashes(words)
-                names = own.values.field("phrase").to_numpy().view(np.uint64)
-                order = np.argsort(names)
-                names, numbers = names[order], own.values.field("n").to_numpy()[order]
                 for size in range(2, LONGEST + 1):
                     phrases = phrase_hashes(sums, np.arange(max(len(words) - size + 1, 0)), size)
-                    place = np.minimum(np.searchsorted(names, phrases), len(names) - 1)
-                    at = np.flatnonzero(names[place] == phrases)
-                    found, which = np.unique(place[at], return_index=True)
+                    at = np.arange(len(phrases))
+                    for shift, ranks in latest:
+                        slots = (phrases[at] >> shift & np.uint64(FILTER_SLOTS - 1)).astype(np.int64)
+                        at = at[ranks[slots] >= rank]
+                    names, which = np.unique(phrases[at], return_index=True)
                     at = at[which]
                     cuts = {"words": [(k, 1) for k in range(size)], "heads": [(0, k) for k in range(1, size)], "tails": [(k, size - k) for k in range(1, size)]}
                     lists = []
                     for own_cuts in cuts.values():
                         parts = np.stack([phrase_hashes(sums, at + first, length) for first, length in own_cuts], axis=1)
                         lists.append(pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * len(own_cuts), pa.int32()), pa.array(parts.ravel().view(np.int64))))
-                    yield pa.RecordBatch.from_arrays([pa.array(names[found].view(np.int64)), pa.array(numbers[found]), *lists], names=["phrase", "n", *cuts])
+                    yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), *lists], names=["spelled", *cuts])
 
-    joined = streams.join(wanted, F.col("block") == F.col("at")).select("words", "wanted")
-    return joined.mapInArrow(spell, "phrase bigint, n bigint, words array<bigint>, heads array<bigint>, tails array<bigint>")
+    spelled = streams.mapInArrow(spell, "spelled bigint, words array<bigint>, heads array<bigint>, tails array<bigint>")
+    return counted.join(spelled, F.col("phrase") == F.col("spelled")).select("phrase", "n", "words", "heads", "tails")
 
 
 def _scored_phrases(streams: DataFrame, words: DataFrame, totals: DataFrame, limits: DataFrame, min_count: int, parts: int) -> DataFrame:

@@ -57,3 +57,15 @@ def test_nothing_to_find(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     assert phrases.collocations(docs.limit(0)).collect() == []
     assert phrases.collocations(docs, min_count=10**6).collect() == []
+
+
+def test_text_is_not_shuffled_to_spell_phrases(spark):
+    """However many phrases are found, only they are shuffled; the hashed text here is made up."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        streams = spark.createDataFrame([(1, bytearray(64))], "block bigint, words binary")
+        counted = spark.createDataFrame([(5, 100, 1)], "phrase bigint, n bigint, at bigint")
+        plan = phrases._parts_of_phrases(streams, counted)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange" not in plan.split("MapInArrow")[1]
