@@ -106,7 +106,8 @@ def test_repeated_lines(docs, rows, empty):
 def test_only_later_matches_go(spark):
     """The third line is like both others, which are unlike each other, so the second stays."""
     words = [f"w{i}" for i in range(80)]
-    made = [" ".join(words[:60]), " ".join(words[14:74]), " ".join(words[6:68])]
+    made = [" ".join(words[:60]), " ".join(words[10:70]), " ".join(words[5:65])]
+    assert later_matches(sets_of_lines(enumerate(made))) == {(2, 0)}
     found = lines.repeated_lines(spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string"))
     assert [tuple(r) for r in found.collect()] == [(2, 0)]
 

@@ -18,6 +18,13 @@ def full_scan_metadata(spark):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
+@pytest.fixture
+def small_dir(small_dir, tmp_path) -> str:
+    """The tables under a path of their own, for which no other test has stored edges."""
+    (tmp_path / "tables").symlink_to(small_dir)
+    return str(tmp_path / "tables")
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
