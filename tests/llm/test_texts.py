@@ -163,6 +163,19 @@ def test_frequent_lines_are_compared_once(spark, monkeypatch):
     assert tables["shingles-of-lines"].count() == 2
 
 
+def test_sets_of_lines_are_compared_with_each_other_only_if_ids_repeat(spark, monkeypatch):
+    plans, write = {}, lines.written
+    monkeypatch.setattr(lines, "written", lambda df, name: (plans.setdefault(name, df._jdf.queryExecution().executedPlan().toString()), write(df, name))[1])
+    line = " ".join(map(str, range(40)))
+    for ids, repeated in (([0, 1, 2], False), ([0, 0, 1], True)):
+        plans.clear()
+        made = [spark.createDataFrame([(i, t)], "doc_id bigint, text string") for i, t in zip(ids, [line, line, line + " b"])]
+        found = lines.repeated_lines(made[0].union(made[1]).union(made[2]))
+        assert sorted(map(tuple, found.collect())) == [(i, 0) for i in sorted(set(ids) - {0})]
+        assert "Aggregate" not in plans["shingles-of-lines"]
+        assert ("distinct-shingles-of-lines" in plans) == repeated
+
+
 def test_repeated_passages(docs, rows, empty):
     first = {}
     for i, t, *_ in rows:
